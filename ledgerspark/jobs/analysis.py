@@ -161,20 +161,3 @@ def revenue_ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     loaded = t.revenue.filter(F.col("loaded_at") <= F.lit(AS_OF_CUTOFF))
     return revenue.revenue_ledger(loaded, t.accounts, t.calendar, REV)
-
-
-def current_revenue_lines(revenue_rows: DataFrame) -> DataFrame:
-    """The latest loaded version of each revenue line.
-
-    ``max_by`` aggregates partially on the map side, so a line loaded many
-    times is reduced before the shuffle.
-    """
-    latest = revenue_rows.groupBy("line_id").agg(
-        F.max_by(F.struct(*[c for c in revenue_rows.columns if c != "line_id"]), "loaded_at").alias("__v"))
-    return latest.select("line_id", "__v.*").select(*revenue_rows.columns)
-
-
-def revenue_ledger_current(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue ledger over the current version of each line."""
-    t = _tables(spark, folder)
-    return revenue.revenue_ledger(current_revenue_lines(t.revenue), t.accounts, t.calendar, REV)

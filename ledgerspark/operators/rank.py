@@ -6,6 +6,8 @@ Here rows are range-partitioned on the full sort key instead, so a large
 group is split over many tasks by the sampled range boundaries. Each task
 sorts its slice and numbers it locally; a small table of per-slice counts
 (at most one row per slice and group) then gives each slice its offset.
+Unlike ``row_number()``, this also works for groups larger than one task's
+memory.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.columns import quoted
+from ledgerspark.session import use_shared_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -44,6 +47,11 @@ def ordinal_rank(
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(partition_by)
     keys = [quoted(g).asc_nulls_first() for g in groups] + [_order(c, descending) for c in order_by]
+    use_shared_checkpoint_dir(spark)
+    # The slices are materialized once (a reliable checkpoint in the shared
+    # checkpoint folder): the per-slice counts and the numbered rows must see
+    # the same range boundaries and row positions, even if upstream stages
+    # would produce rows in another order when recomputed after a lost task.
     sliced = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
@@ -51,6 +59,7 @@ def ordinal_rank(
         .withColumn("__slice", F.shiftright(F.col("__id"), 33))
         .withColumn("__pos", F.col("__id").bitwiseAND(F.lit(_LOW_BITS)))
         .drop("__id")
+        .checkpoint(eager=True)
     )
     per_slice = sliced.groupBy("__slice", *[quoted(g) for g in groups]).agg(
         F.count(F.lit(1)).alias("__cnt"), F.min("__pos").alias("__start"))

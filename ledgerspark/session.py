@@ -41,3 +41,10 @@ def ensure_ansi(spark: SparkSession) -> None:
     instead of wrapping around."""
     if spark.conf.get("spark.sql.ansi.enabled", "true").lower() != "true":
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def use_shared_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write below ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(posixpath.join(checkpoint_root(spark), APP_FOLDER, "checkpoints"))
