@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import ledger
 from ledgerspark.jobs.ledger import _tables
-from ledgerspark.plans import allocation, audit, cost, revenue, summaries
+from ledgerspark.plans import allocation, audit, cost, planning, revenue, summaries
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as REV
 
 AS_OF_CUTOFF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -161,3 +161,14 @@ def revenue_ledger_as_of(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     loaded = t.revenue.filter(F.col("loaded_at") <= F.lit(AS_OF_CUTOFF))
     return revenue.revenue_ledger(loaded, t.accounts, t.calendar, REV)
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Six-month revenue forecast per functional unit."""
+    return planning.monthly_revenue_forecast(ledger.revenue_ledger(spark, folder), horizon=6)
+
+
+def reciprocal_overhead_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Support-centre costs distributed to care centres by repeated allocation."""
+    t = _tables(spark, folder)
+    return planning.reciprocal_overhead_allocation(ledger.pool_costs(spark, folder), t.centers)
