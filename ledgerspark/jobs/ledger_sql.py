@@ -27,8 +27,8 @@ def _text_list(values) -> str:
 
 _MEASURES = ", ".join(COST_MEASURES)
 _SUBTOTALS = _text_list(EXCLUDED_CENTERS)
-_POOLED = _text_list(POOLED_CONCEPTS)
-_CAP = f"'{CAPITATION_ACCOUNT}'"
+POOLED_LIST = _text_list(POOLED_CONCEPTS)
+CAP_LITERAL = f"'{CAPITATION_ACCOUNT}'"
 
 WEIGHTS_CTE = "weights(target_account, weight) AS (VALUES\n  " + ",\n  ".join(
     f"('{a}', CAST('{w!r}' AS DOUBLE))" for a, w in CAPITATION_WEIGHTS) + ")"
@@ -47,11 +47,11 @@ lines AS (
 POOLED_CTE = f"""{LINES_CTE},
 pooled AS (
   SELECT period, position, cost_center, concept, amount FROM lines
-  WHERE concept NOT IN ({_POOLED})
+  WHERE concept NOT IN ({POOLED_LIST})
   UNION ALL
   SELECT period, CAST({POOL_TARGET_POSITION} AS BIGINT), '{POOL_TARGET_CENTER}', '{POOL_TARGET_CONCEPT}',
          CAST(sum(amount) AS BIGINT)
-  FROM lines WHERE concept IN ({_POOLED}) GROUP BY period)"""
+  FROM lines WHERE concept IN ({POOLED_LIST}) GROUP BY period)"""
 
 CLASSIFIED_COSTS_CTE = f"""{POOLED_CTE},
 classified_costs AS (
@@ -71,11 +71,11 @@ cost_ledger AS (
 
 ALLOCATED_CTE = f"""{WEIGHTS_CTE},
 allocated AS (
-  SELECT period_id, account, carried, amount FROM revenue WHERE account <> {_CAP}
+  SELECT period_id, account, carried, amount FROM revenue WHERE account <> {CAP_LITERAL}
   UNION ALL
   SELECT r.period_id, w.target_account, r.carried,
          CAST(trunc(CAST(r.amount AS DOUBLE) * w.weight) AS BIGINT)
-  FROM revenue r CROSS JOIN weights w WHERE r.account = {_CAP})"""
+  FROM revenue r CROSS JOIN weights w WHERE r.account = {CAP_LITERAL})"""
 
 WITH_ACCOUNTS_CTE = f"""{ALLOCATED_CTE},
 with_accounts AS (
@@ -112,10 +112,10 @@ STRICT_CAST_SQL = ("SELECT period, position, cost_center, "
 
 NORMALIZED_COST_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines"
 
-POOL_INPUT_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE concept IN ({_POOLED})"
+POOL_INPUT_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines WHERE concept IN ({POOLED_LIST})"
 
 POOL_TOTALS_SQL = (f"WITH {LINES_CTE} SELECT period, CAST(sum(amount) AS BIGINT) AS amount "
-                   f"FROM lines WHERE concept IN ({_POOLED}) GROUP BY period")
+                   f"FROM lines WHERE concept IN ({POOLED_LIST}) GROUP BY period")
 
 POOLED_COST_LINES_SQL = f"WITH {POOLED_CTE} SELECT * FROM pooled"
 
@@ -128,22 +128,22 @@ COST_LEDGER_SQL = f"WITH {COST_LEDGER_CTE} SELECT * FROM cost_ledger"
 
 REVENUE_SHEET_COLUMNS_SQL = "SELECT period_id, account, carried, amount FROM revenue"
 
-CAPITATION_ROWS_SQL = f"SELECT * FROM revenue WHERE account = {_CAP}"
+CAPITATION_ROWS_SQL = f"SELECT * FROM revenue WHERE account = {CAP_LITERAL}"
 
-OTHER_REVENUE_ROWS_SQL = f"SELECT * FROM revenue WHERE account <> {_CAP}"
+OTHER_REVENUE_ROWS_SQL = f"SELECT * FROM revenue WHERE account <> {CAP_LITERAL}"
 
 CAPITATION_WEIGHT_PAIRS_SQL = f"""WITH {WEIGHTS_CTE}
 SELECT r.line_id, r.period_id, r.account, r.carried, r.amount, w.target_account, w.weight
-FROM revenue r CROSS JOIN weights w WHERE r.account = {_CAP}"""
+FROM revenue r CROSS JOIN weights w WHERE r.account = {CAP_LITERAL}"""
 
 CAPITATION_SHARES_SQL = f"""WITH {WEIGHTS_CTE}
 SELECT r.line_id, w.target_account, CAST(trunc(CAST(r.amount AS DOUBLE) * w.weight) AS BIGINT) AS share
-FROM revenue r CROSS JOIN weights w WHERE r.account = {_CAP}"""
+FROM revenue r CROSS JOIN weights w WHERE r.account = {CAP_LITERAL}"""
 
 CAPITATION_ROW_NUMBERS_SQL = f"""SELECT *, row_number() OVER (ORDER BY
   line_id ASC NULLS FIRST, period_id ASC NULLS FIRST, account ASC NULLS FIRST,
   carried ASC NULLS FIRST, amount ASC NULLS FIRST, loaded_at ASC NULLS FIRST) AS rank
-FROM revenue WHERE account = {_CAP}"""
+FROM revenue WHERE account = {CAP_LITERAL}"""
 
 ALLOCATED_REVENUE_SQL = f"WITH {ALLOCATED_CTE} SELECT * FROM allocated"
 
