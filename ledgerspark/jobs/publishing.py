@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from ledgerspark.jobs import analysis, ledger
 from ledgerspark.jobs.ledger import _tables
 from ledgerspark.plans import report as report_plan
+from ledgerspark.plans import revenue as rev_plan
+from ledgerspark.rules import DEFAULT_REVENUE_RULES as rules
 from ledgerspark.session import new_run_path, work_path
 from ledgerspark.sources.store import PublishedTable
 
@@ -88,3 +91,18 @@ def report_period_refresh(spark: SparkSession, folder: str) -> DataFrame:
     report_plan.refresh_report_periods(tables, root)
     report_plan.refresh_report_periods(tables, root)
     return report_plan.report_tables(spark, root).report.read()
+
+
+def revenue_only_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue run on its own: stores the capitation shares, the
+    recombined revenue lines and the exception list for inspection, and
+    returns the revenue ledger. No cost input is read."""
+    t = _tables(spark, folder)
+    root = output_root(spark, "revenue_only_report", folder)
+    weights = rev_plan.inline_weights(spark, rules)
+    shares = rev_plan.capitation_shares(rev_plan.capitation_rows(t.revenue, rules), weights)
+    allocated = rev_plan.allocate_by_weights(t.revenue, rules, weights)
+    PublishedTable(spark, posixpath.join(root, "capitation_shares")).publish(shares)
+    PublishedTable(spark, posixpath.join(root, "recombined_lines")).publish(allocated)
+    PublishedTable(spark, posixpath.join(root, "exceptions")).publish(rev_plan.unclassified_accounts(allocated, t.accounts))
+    return rev_plan.revenue_ledger(t.revenue, t.accounts, t.calendar, rules)
