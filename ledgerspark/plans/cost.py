@@ -61,16 +61,19 @@ def truncate_measures(wide: DataFrame, rules: CostRules = DEFAULT_COST_RULES) ->
                        *[strict_long(quoted(m), f"cost cell {m}").alias(m) for m in rules.measures])
 
 
-def normalize_cost_matrix(wide: DataFrame, rules: CostRules = DEFAULT_COST_RULES) -> DataFrame:
+def normalize_cost_matrix(wide: DataFrame, rules: CostRules = DEFAULT_COST_RULES,
+                          measures: tuple[str, ...] | None = None) -> DataFrame:
     """One line per non-null, non-zero measure cell of a detail row.
 
     The zero test runs on the raw value, so a cell of 0.4 gives a line with
-    amount 0; the amount is then truncated toward zero.
+    amount 0; the amount is then truncated toward zero. ``measures`` limits
+    the lines to some measure columns, so the scan reads only those.
     """
     check_sheet_columns(wide, rules)
+    chosen = tuple(measures) if measures is not None else rules.measures
     long = unpivot_measures(detail_rows(wide, rules).select(
-        *[quoted(c) for c in rules.ids], *[quoted(m) for m in rules.measures]),
-        rules.ids, rules.measures, "concept", "value")
+        *[quoted(c) for c in rules.ids], *[quoted(m) for m in chosen]),
+        rules.ids, chosen, "concept", "value")
     return long.filter(F.col("value") != 0).select(
         F.col("period").cast("string").alias("period"),
         F.col("position").cast("long").alias("position"),
@@ -147,7 +150,18 @@ def to_report_columns(df: DataFrame) -> DataFrame:
 def cost_ledger(wide: DataFrame, calendar: DataFrame, centers: DataFrame, concepts: DataFrame,
                 rules: CostRules = DEFAULT_COST_RULES,
                 broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Signed, classified cost lines in the report schema."""
-    lines = pool_costs(normalize_cost_matrix(wide, rules), rules)
+    """Signed, classified cost lines in the report schema.
+
+    Same lines as ``pool_costs(normalize_cost_matrix(wide))``, but the two
+    branches unpivot only their own measures: the pooled branch reads just
+    the period, the centre and the pooled columns from the sheet.
+    """
+    pooled = tuple(m for m in rules.measures if m in rules.pooled_concepts)
+    others = tuple(m for m in rules.measures if m not in rules.pooled_concepts)
+    kept = normalize_cost_matrix(wide, rules, others)
+    pool = pool_totals(normalize_cost_matrix(wide, rules, pooled)).select(
+        "period", F.lit(rules.pool_position).cast("long").alias("position"),
+        F.lit(rules.pool_center).alias("cost_center"), F.lit(rules.pool_concept).alias("concept"), "amount")
+    lines = union_all(kept.select(*LINE_COLUMNS), pool.select(*LINE_COLUMNS))
     classified = classify_costs(lines, calendar, centers, concepts, broadcast_max_rows)
     return to_report_columns(with_signed_amount(classified, -1))
