@@ -61,8 +61,7 @@ def _by_period(state: DataFrame, per_period: DataFrame, broadcast: bool) -> Data
 
 def reciprocal_overhead_allocation(lines: DataFrame, centers: DataFrame,
                                    support_units: tuple[str, ...] = ("APOYO",),
-                                   tolerance: float = 0.5, max_rounds: int = 100,
-                                   checkpoint_every: int = 5) -> DataFrame:
+                                   tolerance: float = 0.5, max_rounds: int = 100) -> DataFrame:
     """Distribute support-centre costs to care centres by repeated allocation.
 
     ``lines`` holds cost lines (period, cost_center, amount); ``centers``
@@ -71,16 +70,18 @@ def reciprocal_overhead_allocation(lines: DataFrame, centers: DataFrame,
     support centre passes what it holds to all other centres of the month in
     proportion to their positive direct cost; support centres receive from
     each other, so rounds repeat until every month holds less than
-    ``tolerance`` pesos with support centres (or ``max_rounds``).
+    ``tolerance`` pesos with support centres (or ``max_rounds``). In a
+    month where no care centre has a positive cost, support costs cannot
+    reach care and are left out of the result.
 
     A round needs one sum per month, not one row per pair of centres:
     centre k receives w_k * R - [k is support] * w_k * h_k / (T - w_k), where
     R is the sum over support centres j of h_j / (T - w_j), h the amount held
-    and T the month's total weight. The state is checkpointed every few
-    rounds to keep the plan short.
+    and T the month's total weight.
 
     Returns the care centres with direct cost, overhead received and total;
-    per month, the totals add up to the month's direct cost.
+    per month, the totals add up to the month's direct cost whenever the
+    support cost could be passed on.
     """
     spark = lines.sparkSession
     use_shared_checkpoint_dir(spark)
@@ -90,29 +91,35 @@ def reciprocal_overhead_allocation(lines: DataFrame, centers: DataFrame,
     per_center = per_center.join(maybe_broadcast(support), "cost_center", "left").select(
         "period", "cost_center", "direct", F.coalesce("is_support", F.lit(False)).alias("is_support"),
         F.greatest(F.col("direct").cast("double"), F.lit(0.0)).alias("weight"))
-    totals = per_center.groupBy("period").agg(F.sum("weight").alias("month_weight"))
+    totals = per_center.groupBy("period").agg(
+        F.sum("weight").alias("month_weight"),
+        F.sum(F.when(~F.col("is_support"), F.col("weight")).otherwise(F.lit(0.0))).alias("care_weight"))
     # Per-month tables have one row per month; decide once whether they broadcast.
     small = fits_broadcast(totals)
     state = _by_period(per_center, totals, small).withColumns({
         "held": F.when(F.col("is_support"), F.col("direct").cast("double")).otherwise(F.lit(0.0)),
         "received": F.lit(0.0)})
+    # A support centre can pass its cost on only if other centres have weight
+    # and some of it reaches care centres; otherwise the cost stays with it.
+    room = F.col("month_weight") - F.col("weight")
+    passes = F.col("is_support") & (room > 0) & (F.col("care_weight") > 0)
     state = state.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        remaining = state.filter("is_support").agg(F.max(F.abs("held"))).first()[0]
+    for _ in range(max_rounds):
+        remaining = state.filter(passes).agg(F.max(F.abs("held"))).first()[0]
         if remaining is None or remaining < tolerance:
             break
-        room = F.col("month_weight") - F.col("weight")
-        passes = F.col("is_support") & (room > 0)
         rate = state.groupBy("period").agg(
             F.coalesce(F.sum(F.when(passes, F.col("held") / room)), F.lit(0.0)).alias("rate"))
         inflow = F.col("weight") * F.col("rate") - F.when(passes, F.col("weight") * F.col("held") / room
                                                          ).otherwise(F.lit(0.0))
         stuck = F.when(F.col("is_support") & ~passes, F.col("held")).otherwise(F.lit(0.0))
         nxt = _by_period(state, rate, small).select(
-            "period", "cost_center", "direct", "is_support", "weight", "month_weight",
+            "period", "cost_center", "direct", "is_support", "weight", "month_weight", "care_weight",
             F.when(F.col("is_support"), inflow + stuck).otherwise(F.lit(0.0)).alias("held"),
             (F.col("received") + F.when(~F.col("is_support"), inflow).otherwise(F.lit(0.0))).alias("received"))
-        state = nxt.checkpoint(eager=True) if round_no % checkpoint_every == 0 else nxt
+        # The state has one row per month and centre; checkpointing it every
+        # round keeps each round's plan one step long.
+        state = nxt.checkpoint(eager=True)
     care = state.filter(~F.col("is_support"))
     return care.select("period", "cost_center", "direct", F.col("received").alias("overhead"),
                        (F.col("direct") + F.col("received")).alias("total"))
