@@ -34,12 +34,24 @@ def strict_long(c: Column | str, what: str = "value") -> Column:
     )
 
 
-def weighted_share(amount: Column | str, weight: Column | str) -> Column:
+def weighted_share(amount: Column | str, weight: Column | str, weight_at_most_one: bool = False) -> Column:
     """Share of an integer amount under a double weight, truncated toward zero.
 
     The amount is turned into a double before multiplying, as the finance
-    office's spreadsheet does, so 1000 x 0.546802357534043 gives 546."""
-    return strict_long(_col(amount).cast("double") * _col(weight).cast("double"), "share")
+    office's spreadsheet does, so 1000 x 0.546802357534043 gives 546. When
+    every weight is known to lie in [-1, 1] the product cannot leave the
+    64-bit range, so the plain truncating cast is exact and keeps the
+    generated code small; otherwise the checked cast is used.
+    """
+    product = _col(amount).cast("double") * _col(weight).cast("double")
+    if weight_at_most_one:
+        return product.cast("long")
+    return strict_long(product, "share")
+
+
+def weights_at_most_one(weights) -> bool:
+    """True when every (account, weight) pair has |weight| <= 1."""
+    return all(abs(float(w)) <= 1.0 for _, w in weights)
 
 
 def negate(c: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import weighted_share
+from ledgerspark.functions.money import weighted_share, weights_at_most_one
 from ledgerspark.operators.columns import drop_columns
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.rank import ordinal_rank as rank_rows
@@ -119,7 +119,8 @@ def cross_join(spark: SparkSession, folder: str) -> DataFrame:
 def weighted_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Each capitation share, truncated to whole pesos."""
     return cross_join(spark, folder).select(
-        "line_id", "target_account", weighted_share("amount", "weight").alias("share"))
+        "line_id", "target_account",
+        weighted_share("amount", "weight", weights_at_most_one(REV.weights)).alias("share"))
 
 
 def ordinal_rank(spark: SparkSession, folder: str) -> DataFrame:

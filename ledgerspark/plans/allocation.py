@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import strict_long, sum_or_zero, weighted_share
+from ledgerspark.functions.money import strict_long, sum_or_zero, weighted_share, weights_at_most_one
 from ledgerspark.plans.revenue import capitation_shares, inline_weights
 from ledgerspark.rules import DEFAULT_REVENUE_RULES, RevenueRules
 
@@ -18,8 +18,9 @@ from ledgerspark.rules import DEFAULT_REVENUE_RULES, RevenueRules
 def allocated_total(amount: Column, weights: tuple[tuple[str, float], ...]) -> Column:
     """Sum of the truncated shares of ``amount`` (null for a null amount)."""
     total = None
+    bounded = weights_at_most_one(weights)
     for _, w in weights:
-        share = weighted_share(amount, F.lit(float(w)))
+        share = weighted_share(amount, F.lit(float(w)), bounded)
         total = share if total is None else total + share
     return total
 
@@ -47,7 +48,8 @@ def capitation_by_period(capitation: DataFrame, rules: RevenueRules = DEFAULT_RE
 
 def capitation_by_target(capitation: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RULES) -> DataFrame:
     """Allocated capitation per month and target account."""
-    shares = capitation_shares(capitation, inline_weights(capitation.sparkSession, rules))
+    shares = capitation_shares(capitation, inline_weights(capitation.sparkSession, rules),
+                               weights_at_most_one(rules.weights))
     return shares.groupBy("period_id", "target_account").agg(
         sum_or_zero("share").alias("allocated"), F.count(F.lit(1)).alias("rows"))
 
@@ -64,10 +66,11 @@ def largest_remainder_allocation(capitation: DataFrame,
     """
     rows = capitation.filter(F.col("amount").isNotNull())
     amount = F.col("amount").cast("double")
+    bounded = weights_at_most_one(rules.weights)
     parts = []
     for account, w in rules.weights:
         exact = amount * F.lit(float(w))
-        base = strict_long(exact, "share")
+        base = exact.cast("long") if bounded else strict_long(exact, "share")
         parts.append(F.struct(
             (-F.abs(exact - base.cast("double"))).alias("neg_frac"),
             F.lit(account).alias("account"),

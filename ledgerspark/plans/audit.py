@@ -133,12 +133,14 @@ def late_revenue_lines(revenue: DataFrame, close_days: int = 45,
 def restated_periods(revenue: DataFrame) -> DataFrame:
     """Per month of the current version: lines corrected after their first
     load, and the first, current and changed amounts."""
+    # Structs led by loaded_at pick the first and the current version; rows
+    # equal in (line_id, loaded_at) are copies, so ties do not matter.
     per_line = revenue.groupBy("line_id").agg(
-        F.min("loaded_at").alias("__first"), F.max("loaded_at").alias("__last"),
-        F.min_by("amount", "loaded_at").alias("first_amount"),
-        F.max_by("amount", "loaded_at").alias("current_amount"),
-        F.max_by("period_id", "loaded_at").alias("period_id"))
-    restated = per_line.filter(F.col("__first") < F.col("__last"))
+        F.min(F.struct("loaded_at", "amount")).alias("__first"),
+        F.max(F.struct("loaded_at", "amount", "period_id")).alias("__last"))
+    restated = per_line.filter(F.col("__first.loaded_at") < F.col("__last.loaded_at")).select(
+        F.col("__first.amount").alias("first_amount"), F.col("__last.amount").alias("current_amount"),
+        F.col("__last.period_id").alias("period_id"))
     return restated.groupBy("period_id").agg(
         F.count(F.lit(1)).alias("lines"),
         sum_or_zero("first_amount").alias("first_amount"),

@@ -36,13 +36,15 @@ DEFAULT_BUCKETS = 64
 def latest_versions(rows: DataFrame) -> DataFrame:
     """One row per ``line_id``: the version with the greatest ``loaded_at``.
 
-    ``max_by`` is combined on the map side, so a line loaded many times is
-    reduced before the shuffle. Rows equal in (line_id, loaded_at) are
-    copies, so ties do not matter.
+    The maximum of a struct led by ``loaded_at`` picks that version; it is
+    combined on the map side, so a line loaded many times is reduced before
+    the shuffle. Rows equal in (line_id, loaded_at) are copies, so ties
+    between them do not matter.
     """
-    others = [c for c in rows.columns if c != "line_id"]
-    latest = rows.groupBy("line_id").agg(F.max_by(F.struct(*others), "loaded_at").alias("__v"))
-    return latest.select("line_id", *[F.col(f"__v.{c}").alias(c) for c in others]).select(*rows.columns)
+    others = [c for c in rows.columns if c not in ("line_id", "loaded_at")]
+    latest = rows.groupBy("line_id").agg(F.max(F.struct("loaded_at", *others)).alias("__v"))
+    return latest.select("line_id", *[F.col(f"__v.{c}").alias(c) for c in ["loaded_at", *others]]).select(
+        *rows.columns)
 
 
 def version_history(rows: DataFrame) -> DataFrame:

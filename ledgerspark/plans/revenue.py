@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import weighted_share
+from ledgerspark.functions.money import weighted_share, weights_at_most_one
 from ledgerspark.operators.columns import select_columns
 from ledgerspark.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join
 from ledgerspark.operators.setops import union_all
@@ -48,10 +48,12 @@ def pair_with_weights(capitation: DataFrame, weights: DataFrame) -> DataFrame:
     return capitation.crossJoin(F.broadcast(weights.select("target_account", "weight")))
 
 
-def capitation_shares(capitation: DataFrame, weights: DataFrame) -> DataFrame:
-    """``pair_with_weights`` plus ``share``, the truncated weighted amount."""
+def capitation_shares(capitation: DataFrame, weights: DataFrame, weight_at_most_one: bool = False) -> DataFrame:
+    """``pair_with_weights`` plus ``share``, the truncated weighted amount.
+
+    Pass ``weight_at_most_one`` when every weight is known to lie in [-1, 1]."""
     return pair_with_weights(capitation, weights).withColumn(
-        "share", weighted_share("amount", "weight"))
+        "share", weighted_share("amount", "weight", weight_at_most_one))
 
 
 def allocate_by_weights(revenue: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RULES,
@@ -62,9 +64,11 @@ def allocate_by_weights(revenue: DataFrame, rules: RevenueRules = DEFAULT_REVENU
     Allocation runs once: the share kept by the capitation account itself is
     not split again. Remainders of the truncation are lost.
     """
+    bounded = False
     if weights is None:
         weights = inline_weights(revenue.sparkSession, rules)
-    shares = capitation_shares(capitation_rows(revenue, rules), weights).select(
+        bounded = weights_at_most_one(rules.weights)
+    shares = capitation_shares(capitation_rows(revenue, rules), weights, bounded).select(
         "period_id", F.col("target_account").alias("account"), "carried",
         F.col("share").alias("amount"))
     return union_all(sheet_columns(other_rows(revenue, rules)), shares.select(*SHEET_COLUMNS))
