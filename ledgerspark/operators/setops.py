@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerspark.operators.joins import maybe_broadcast
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -37,3 +40,20 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     collapsed on the map side and never concentrates in one task.
     """
     return df.distinct()
+
+
+def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
+    """Each distinct row that occurs two or more times, with its count.
+
+    Rows are first counted by a 64-bit hash of all columns, which shuffles
+    only (hash, count) pairs combined on the map side; only rows whose hash
+    occurs twice or more are then grouped by their full value, so wide rows
+    cross the network only when they may be repeats. Hash collisions only
+    add candidates; the exact grouping decides.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("__h", F.xxhash64(*cols))
+    candidates = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
+                  .filter(F.col("__n") >= 2).select("__h"))
+    maybe = hashed.join(maybe_broadcast(candidates), "__h", "left_semi").drop("__h")
+    return maybe.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) >= 2)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.money import sum_or_zero
 from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.operators.rank import ordinal_rank
+from ledgerspark.operators.setops import repeated_rows
 from ledgerspark.plans.allocation import allocated_total
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
 
@@ -58,8 +59,10 @@ def cost_matrix_validation(wide: DataFrame, calendar: DataFrame,
     """Cost-sheet rows the ledger cannot use, each with its first failing check.
 
     Of k identical rows that pass the other checks, k - 1 are reported as
-    repeated; the count is taken with a grouped aggregate, combined on the
-    map side, so a row repeated a million times is never gathered in one task.
+    repeated. Repeats are found through a row hash first (see
+    ``repeated_rows``), so full sheet rows are shuffled only when they may
+    be repeats, and a row repeated a million times is combined on the map
+    side instead of being gathered in one task.
     """
     known = maybe_broadcast(calendar.select(F.col("period").alias("__p")).distinct())
     flagged = wide.join(known, wide["period"] == known["__p"], "left").withColumn(
@@ -77,7 +80,7 @@ def cost_matrix_validation(wide: DataFrame, calendar: DataFrame,
     checked = flagged.withColumn("reason", reason)
     failed = checked.filter(F.col("reason").isNotNull()).select("period", "position", "cost_center", "reason")
     passing = checked.filter(F.col("reason").isNull()).drop("reason", "__known")
-    repeats = passing.groupBy(*passing.columns).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1)
+    repeats = repeated_rows(passing, "__n")
     repeated = repeats.select("period", "position", "cost_center",
                               F.explode(F.sequence(F.lit(2), F.col("__n"))).alias("__i")).select(
         "period", "position", "cost_center", F.lit("repeated").alias("reason"))
@@ -103,8 +106,7 @@ def revenue_validation(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def duplicate_revenue_lines(revenue: DataFrame) -> DataFrame:
     """Revenue rows loaded two or more times unchanged, with their count."""
-    return revenue.groupBy(*revenue.columns).agg(F.count(F.lit(1)).alias("copies")).filter(
-        F.col("copies") >= 2)
+    return repeated_rows(revenue, "copies")
 
 
 def late_revenue_lines(revenue: DataFrame, close_days: int = 45,

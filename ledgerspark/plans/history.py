@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.operators.rank import ordinal_rank
+from ledgerspark.session import as_utc
 from ledgerspark.sources.store import PublishedTable
 
 REVENUE_COLUMNS = ("line_id", "period_id", "account", "carried", "amount", "loaded_at")
@@ -195,12 +196,13 @@ class IncrementalLedger:
         stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).first()
         if stats["n"] == 0:
             return 0
-        hi = stats["hi"].isoformat()
+        hi_at = as_utc(stats["hi"])
+        hi = hi_at.isoformat()
         slice_id = self._slice_id(state["mark"], hi)
         path = posixpath.join(self.root, "lines", slice_id)
         to_ledger(rows).write.mode("overwrite").parquet(path)
         if commit:
-            marker = self.spark.createDataFrame([(stats["hi"],)], "loaded_at timestamp")
+            marker = self.spark.createDataFrame([(hi_at,)], "loaded_at timestamp")
             note = json.dumps({"mark": hi, "slices": state["slices"] + [path]})
             if self.state.current() is None:
                 self.state.publish(marker, note=note)

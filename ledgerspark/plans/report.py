@@ -15,6 +15,7 @@ from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.operators.setops import union_all
 from ledgerspark.plans import cost, revenue
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
+from ledgerspark.session import as_utc
 from ledgerspark.sources.store import PublishedTable
 from ledgerspark.sources.tables import Tables
 
@@ -58,7 +59,7 @@ def build_report(tables: Tables, revenue_rows: DataFrame | None = None,
 
 
 def _high_water_mark(rows: DataFrame) -> dt.datetime | None:
-    return rows.agg(F.max("loaded_at")).first()[0]
+    return as_utc(rows.agg(F.max("loaded_at")).first()[0])
 
 
 def _read_mark(out: ReportTables) -> dt.datetime | None:
@@ -86,8 +87,8 @@ def publish_financial_report(tables: Tables, root: str, loaded_before: dt.dateti
     rv, rpath = out.report.write_version(report, PARTITION_COLUMNS)
     ev, epath = out.exceptions.write_version(exceptions)
     mark = _high_water_mark(rev)
-    out.report._commit(rv, rpath, report.schema, PARTITION_COLUMNS, None)
-    out.exceptions._commit(ev, epath, exceptions.schema, (), None)
+    out.report.commit(rv, rpath, report.schema, PARTITION_COLUMNS, None)
+    out.exceptions.commit(ev, epath, exceptions.schema, (), None)
     marker = spark.createDataFrame([(mark,)], "loaded_at timestamp")
     out.state.publish(marker, note=mark.isoformat() if mark else None)
     return out
@@ -111,7 +112,8 @@ def refresh_report_periods(tables: Tables, root: str,
     stats = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("mark")).first()
     if stats["n"] == 0:
         return 0
-    upto = rev.filter(F.col("loaded_at") <= F.lit(stats["mark"]))
+    new_mark = as_utc(stats["mark"])
+    upto = rev.filter(F.col("loaded_at") <= F.lit(new_mark))
     calendar = maybe_broadcast(tables.calendar.select("period_id", "period"))
     touched = (new_rows.select("period_id").distinct()
                .join(calendar, "period_id", "left").select(F.col("period").alias("__touched")).distinct())
@@ -120,6 +122,6 @@ def refresh_report_periods(tables: Tables, root: str,
                           "left_semi")
     out.report.overwrite_partitions(changed)
     out.exceptions.publish(exceptions)
-    out.state.publish(spark.createDataFrame([(stats["mark"],)], "loaded_at timestamp"),
-                      note=stats["mark"].isoformat())
+    out.state.publish(spark.createDataFrame([(new_mark,)], "loaded_at timestamp"),
+                      note=new_mark.isoformat())
     return stats["n"]

@@ -8,6 +8,7 @@ files and nothing lands on a machine-local disk.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 import uuid
 
@@ -48,3 +49,14 @@ def use_shared_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(posixpath.join(checkpoint_root(spark), APP_FOLDER, "checkpoints"))
+
+
+def as_utc(ts: dt.datetime | None) -> dt.datetime | None:
+    """A collected timestamp as an explicit UTC instant.
+
+    Spark hands timestamps to Python as naive local times; marking them as
+    UTC keeps stored high-water marks independent of the process time zone.
+    """
+    if ts is None or ts.tzinfo is not None:
+        return ts
+    return ts.astimezone(dt.timezone.utc)

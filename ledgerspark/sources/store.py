@@ -93,10 +93,11 @@ class PublishedTable:
     def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns its id."""
         version, path = self.write_version(df, partition_by)
-        self._commit(version, path, df.schema, partition_by, note)
+        self.commit(version, path, df.schema, partition_by, note)
         return version
 
-    def _commit(self, version: str, path: str, schema: T.StructType, partition_by, note) -> None:
+    def commit(self, version: str, path: str, schema: T.StructType, partition_by, note) -> None:
+        """Make a written version current by adding its commit record."""
         record = [(version, path, schema.json(), ",".join(partition_by) or None, note,
                    int(time.time() * 1000))]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
@@ -108,7 +109,7 @@ class PublishedTable:
         if cur is None:
             raise RuntimeError(f"nothing published at {self.root}")
         version = new_version_id()
-        self._commit(version, cur["path"], T.StructType.fromJson(json.loads(cur["schema_json"])),
+        self.commit(version, cur["path"], T.StructType.fromJson(json.loads(cur["schema_json"])),
                      tuple(filter(None, (cur["partition_by"] or "").split(","))), note)
         return version
 
