@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import ledger
 from ledgerspark.jobs.ledger import _tables
-from ledgerspark.plans import allocation, audit, cost, planning, revenue, summaries
+from ledgerspark.plans import allocation, audit, cost, history, planning, revenue, summaries
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as REV
 
 AS_OF_CUTOFF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -172,3 +172,10 @@ def reciprocal_overhead_allocation(spark: SparkSession, folder: str) -> DataFram
     """Support-centre costs distributed to care centres by repeated allocation."""
     t = _tables(spark, folder)
     return planning.reciprocal_overhead_allocation(ledger.pool_costs(spark, folder), t.centers)
+
+
+def capitation_cost_per_enrolee(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost and capitation per enrolled patient."""
+    t = _tables(spark, folder)
+    return summaries.capitation_cost_per_enrolee(
+        history.latest_versions(t.revenue), ledger.cost_ledger(spark, folder), t.calendar, REV.source_account)

@@ -254,3 +254,19 @@ SELECT *, valid_to IS NULL AS is_current FROM h"""
 MONTHLY_REVENUE_STREAM_SQL = f"""WITH {REVENUE_LEDGER_CTE}
 SELECT period, functional_unit, CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount, count(*) AS lines
 FROM revenue_ledger GROUP BY period, functional_unit"""
+
+CAPITATION_COST_PER_ENROLEE_SQL = f"""WITH {COST_LEDGER_CTE},
+cur AS (SELECT * FROM revenue QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1),
+cap AS (SELECT period_id, CAST(coalesce(sum(carried), 0) AS BIGINT) AS enrolees,
+          CAST(coalesce(sum(amount), 0) AS BIGINT) AS capitation
+        FROM cur WHERE account = {CAP_LITERAL} GROUP BY period_id),
+dated AS (SELECT c.period_date, cap.enrolees, cap.capitation FROM cap JOIN calendar c ON c.period_id = cap.period_id),
+costs AS (SELECT period_date, CAST(sum(amount) AS BIGINT) AS cost FROM cost_ledger
+          WHERE period_date IS NOT NULL GROUP BY period_date),
+j AS (SELECT d.period_date, d.enrolees, d.capitation, coalesce(k.cost, 0) AS cost
+      FROM dated d LEFT JOIN costs k ON k.period_date = d.period_date)
+SELECT period_date, enrolees, capitation, cost,
+  CASE WHEN enrolees <> 0 THEN CAST(cost AS DOUBLE) / CAST(enrolees AS DOUBLE) END AS cost_per_enrolee,
+  CASE WHEN enrolees <> 0 THEN CAST(capitation AS DOUBLE) / CAST(enrolees AS DOUBLE) END
+    AS capitation_per_enrolee
+FROM j"""

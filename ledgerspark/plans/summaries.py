@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import sum_or_zero
+from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.rules import REVENUE_CATEGORY
 
 
@@ -146,3 +147,27 @@ def heavy_accounts(revenue: DataFrame, min_share: float = 0.01) -> DataFrame:
     total = F.sum("__n").over(Window.partitionBy("period_id"))
     share = (F.col("__n").cast("double") / total.cast("double"))
     return counted.select("period_id", "account", share.alias("share")).filter(F.col("share") >= min_share)
+
+
+def capitation_cost_per_enrolee(current_revenue: DataFrame, cost_ledger: DataFrame, calendar: DataFrame,
+                                source_account: str) -> DataFrame:
+    """Per month: enrolled patients, capitation received, total cost, and
+    both per enrolee.
+
+    ``current_revenue`` should hold one current version per revenue line;
+    on capitation lines ``carried`` counts enrolees. Months come from the
+    calendar (capitation by ``period_id``, costs by ``period_date``); both
+    sides are aggregated per month before they meet.
+    """
+    cap = current_revenue.filter(F.col("account") == F.lit(source_account)).groupBy("period_id").agg(
+        sum_or_zero("carried").alias("enrolees"), sum_or_zero("amount").alias("capitation"))
+    dated = cap.join(maybe_broadcast(calendar.select("period_id", "period_date")), "period_id")
+    costs = cost_ledger.filter(F.col("period_date").isNotNull()).groupBy("period_date").agg(
+        F.sum("amount").cast("long").alias("cost"))
+    joined = dated.join(costs, "period_date", "left")
+    per = F.col("enrolees").cast("double")
+    cost = F.coalesce(F.col("cost"), F.lit(0).cast("long"))
+    return joined.select(
+        "period_date", "enrolees", "capitation", cost.alias("cost"),
+        F.when(F.col("enrolees") != 0, cost.cast("double") / per).alias("cost_per_enrolee"),
+        F.when(F.col("enrolees") != 0, F.col("capitation").cast("double") / per).alias("capitation_per_enrolee"))
