@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import weighted_share, weights_at_most_one
 from ledgerspark.operators.columns import select_columns
-from ledgerspark.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join
+from ledgerspark.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join, maybe_broadcast
 from ledgerspark.operators.setops import union_all
 from ledgerspark.plans.cost import to_report_columns
 from ledgerspark.rules import DEFAULT_REVENUE_RULES, RevenueRules
@@ -43,9 +43,12 @@ def other_rows(revenue: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RULES)
 
 
 def pair_with_weights(capitation: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each capitation row paired with each weight (weights broadcast: the
-    table has one row per target account)."""
-    return capitation.crossJoin(F.broadcast(weights.select("target_account", "weight")))
+    """Each capitation row paired with each weight.
+
+    The weight table has one row per target account; it is broadcast after
+    its size is checked, so the pairing is a map-side nested loop with no
+    shuffle of the capitation rows."""
+    return capitation.crossJoin(maybe_broadcast(weights.select("target_account", "weight")))
 
 
 def capitation_shares(capitation: DataFrame, weights: DataFrame, weight_at_most_one: bool = False) -> DataFrame:
