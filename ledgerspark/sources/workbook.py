@@ -211,13 +211,21 @@ def write_workbooks(df: DataFrame, root: str, by: Sequence[str], headers: Sequen
     parted = df.repartition(n, *by).sortWithinPartitions(*by)
 
     def encode(batches):
-        state = {"key": None, "writer": None, "stream": None, "path": None}
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "local"
+        state = {"key": None, "writer": None, "stream": None, "path": None, "tmp": None, "fs": None}
         done = []
 
         def finish():
+            # Each workbook is written under a name of this task attempt and
+            # moved into place only once complete, so a retried or duplicate
+            # attempt never leaves a half-written file behind.
             if state["writer"] is not None:
                 sheets = state["writer"].close()
                 state["stream"].close()
+                state["fs"].move(state["tmp"], _fs(state["path"])[1])
                 done.append({"path": state["path"], "rows": state["writer"].rows, "sheets": sheets})
                 state["writer"] = None
 
@@ -230,8 +238,8 @@ def write_workbooks(df: DataFrame, root: str, by: Sequence[str], headers: Sequen
                     path = posixpath.join(folder, "workbook.xlsx")
                     fs, inner_folder = _fs(folder)
                     fs.create_dir(inner_folder, recursive=True)
-                    _, inner = _fs(path)
-                    state.update(key=key, path=path, stream=fs.open_output_stream(inner))
+                    tmp = posixpath.join(inner_folder, f"_workbook.xlsx.{attempt}.tmp")
+                    state.update(key=key, path=path, fs=fs, tmp=tmp, stream=fs.open_output_stream(tmp))
                     state["writer"] = xlsx.WorkbookWriter(state["stream"], heads, sheet, max_rows)
                 state["writer"].write([row[c] for c in cols])
         finish()
