@@ -179,3 +179,12 @@ def capitation_cost_per_enrolee(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return summaries.capitation_cost_per_enrolee(
         history.latest_versions(t.revenue), ledger.cost_ledger(spark, folder), t.calendar, REV.source_account)
+
+
+def unit_cost_per_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cost per service rendered, per cost centre."""
+    t = _tables(spark, folder)
+    lines = t.revenue.select("line_id", "loaded_at", "period_id", "account", "carried")
+    return summaries.unit_cost_per_service(
+        history.latest_versions(lines), ledger.cost_ledger(spark, folder), t.accounts, t.calendar,
+        REV.source_account)

@@ -270,3 +270,21 @@ SELECT period_date, enrolees, capitation, cost,
   CASE WHEN enrolees <> 0 THEN CAST(capitation AS DOUBLE) / CAST(enrolees AS DOUBLE) END
     AS capitation_per_enrolee
 FROM j"""
+
+UNIT_COST_PER_SERVICE_SQL = f"""WITH {COST_LEDGER_CTE},
+cur AS (SELECT * FROM revenue QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1),
+chart AS (SELECT DISTINCT account, cost_center FROM accounts
+          WHERE functional_unit IS NOT NULL AND cost_center IS NOT NULL),
+svc AS (SELECT k.period_date, ch.cost_center, CAST(coalesce(sum(r.carried), 0) AS BIGINT) AS services
+        FROM cur r JOIN chart ch ON ch.account = r.account JOIN calendar k ON k.period_id = r.period_id
+        WHERE r.account <> {CAP_LITERAL}
+        GROUP BY k.period_date, ch.cost_center),
+costs AS (SELECT period_date, cost_center, CAST(sum(amount) AS BIGINT) AS cost FROM cost_ledger
+          WHERE period_date IS NOT NULL AND cost_center IS NOT NULL GROUP BY period_date, cost_center),
+j AS (SELECT coalesce(s.period_date, c.period_date) AS period_date,
+        coalesce(s.cost_center, c.cost_center) AS cost_center,
+        coalesce(s.services, 0) AS services, coalesce(c.cost, 0) AS cost
+      FROM svc s FULL JOIN costs c ON c.period_date = s.period_date AND c.cost_center = s.cost_center)
+SELECT period_date, cost_center, services, cost,
+  CASE WHEN services <> 0 THEN CAST(cost AS DOUBLE) / CAST(services AS DOUBLE) END AS cost_per_service
+FROM j"""

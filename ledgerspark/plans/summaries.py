@@ -171,3 +171,35 @@ def capitation_cost_per_enrolee(current_revenue: DataFrame, cost_ledger: DataFra
         "period_date", "enrolees", "capitation", cost.alias("cost"),
         F.when(F.col("enrolees") != 0, cost.cast("double") / per).alias("cost_per_enrolee"),
         F.when(F.col("enrolees") != 0, F.col("capitation").cast("double") / per).alias("capitation_per_enrolee"))
+
+
+def unit_cost_per_service(current_revenue: DataFrame, cost_ledger: DataFrame, accounts: DataFrame,
+                          calendar: DataFrame, source_account: str) -> DataFrame:
+    """Per month and cost centre: services rendered, total cost, and cost
+    per service.
+
+    ``current_revenue`` should hold one current version per revenue line;
+    ``carried`` counts the services of a line, except on the capitation
+    account, where it counts enrolees, so that account is left out. A line
+    reaches the centre the chart of accounts gives it (only entries with a
+    unit and a centre, as in the revenue ledger); an account listed twice
+    under the same centre counts once. Both sides are reduced to one row
+    per (month, centre) before the outer join, so a centre with cost and no
+    services keeps its cost and has no unit cost.
+    """
+    per_account = (current_revenue
+                   .filter(F.col("account").isNotNull() & (F.col("account") != F.lit(source_account)))
+                   .groupBy("period_id", "account").agg(sum_or_zero("carried").alias("__services")))
+    chart = (accounts.filter(F.col("functional_unit").isNotNull() & F.col("cost_center").isNotNull())
+             .select("account", "cost_center").distinct())
+    dated = (per_account.join(maybe_broadcast(chart), "account")
+             .join(maybe_broadcast(calendar.select("period_id", "period_date")), "period_id"))
+    services = dated.groupBy("period_date", "cost_center").agg(F.sum("__services").alias("services"))
+    costs = (cost_ledger.filter(F.col("period_date").isNotNull() & F.col("cost_center").isNotNull())
+             .groupBy("period_date", "cost_center").agg(F.sum("amount").cast("long").alias("cost")))
+    joined = services.join(costs, ["period_date", "cost_center"], "full")
+    n = F.coalesce(F.col("services"), F.lit(0).cast("long"))
+    cost = F.coalesce(F.col("cost"), F.lit(0).cast("long"))
+    return joined.select(
+        "period_date", "cost_center", n.alias("services"), cost.alias("cost"),
+        F.when(n != 0, cost.cast("double") / n.cast("double")).alias("cost_per_service"))
