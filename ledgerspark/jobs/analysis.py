@@ -188,3 +188,10 @@ def unit_cost_per_service(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.unit_cost_per_service(
         history.latest_versions(lines), ledger.cost_ledger(spark, folder), t.accounts, t.calendar,
         REV.source_account)
+
+
+def capitation_weight_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed capitation weights against each target's actual revenue share per year."""
+    t = _tables(spark, folder)
+    lines = t.revenue.select("line_id", "loaded_at", "period_id", "account", "amount")
+    return allocation.capitation_weight_drift(history.latest_versions(lines), t.calendar, REV)

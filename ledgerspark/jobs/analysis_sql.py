@@ -288,3 +288,20 @@ j AS (SELECT coalesce(s.period_date, c.period_date) AS period_date,
 SELECT period_date, cost_center, services, cost,
   CASE WHEN services <> 0 THEN CAST(cost AS DOUBLE) / CAST(services AS DOUBLE) END AS cost_per_service
 FROM j"""
+
+CAPITATION_WEIGHT_DRIFT_SQL = f"""WITH {WEIGHTS_CTE},
+cur AS (SELECT * FROM revenue QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1),
+t AS (SELECT target_account AS account, weight / (SELECT sum(weight) FROM weights WHERE target_account <> {CAP_LITERAL})
+        AS weight FROM weights WHERE target_account <> {CAP_LITERAL}),
+m AS (SELECT period_id, year(period_date) AS year FROM calendar),
+grid AS (SELECT y.year, t.account, t.weight FROM (SELECT DISTINCT year FROM m) y, t),
+earned AS (SELECT m.year, r.account, CAST(coalesce(sum(r.amount), 0) AS BIGINT) AS revenue
+           FROM cur r JOIN m ON m.period_id = r.period_id
+           WHERE r.account IN (SELECT account FROM t) GROUP BY m.year, r.account),
+j AS (SELECT g.year, g.account, g.weight, coalesce(e.revenue, 0) AS revenue,
+        sum(coalesce(e.revenue, 0)) OVER (PARTITION BY g.year) AS total
+      FROM grid g LEFT JOIN earned e ON e.year = g.year AND e.account = g.account)
+SELECT year, account, weight, revenue,
+  CASE WHEN total <> 0 THEN CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS actual_share,
+  CASE WHEN total <> 0 THEN CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) END - weight AS drift
+FROM j"""

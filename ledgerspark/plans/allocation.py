@@ -7,10 +7,11 @@ per-target views expand rows, through a broadcast of the weight table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import strict_long, sum_or_zero, weighted_share, weights_at_most_one
+from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.plans.revenue import capitation_shares, inline_weights
 from ledgerspark.rules import DEFAULT_REVENUE_RULES, RevenueRules
 
@@ -84,3 +85,38 @@ def largest_remainder_allocation(capitation: DataFrame,
         F.lit(0).cast("long"))
     return exploded.select("line_id", "period_id", F.col("part.account").alias("account"),
                            (F.col("part.base") + bump).alias("share"))
+
+
+def capitation_weight_drift(current_revenue: DataFrame, calendar: DataFrame,
+                            rules: RevenueRules = DEFAULT_REVENUE_RULES) -> DataFrame:
+    """Per calendar year and target account: the fixed allocation weight
+    against the account's actual share of the targets' own revenue.
+
+    The capitation account is one of its own targets but has no revenue of
+    its own besides capitation, so it is left out and the other weights are
+    rescaled to sum to one. Actual revenue is the amount of the current
+    lines of calendar months on each target account; every target appears
+    in every calendar year, with 0 revenue when it has no lines, and the
+    share is null when the targets took nothing that year. ``drift`` is the
+    share minus the weight: positive when the account earns more on its own
+    than its weight gives it.
+    """
+    targets = [(a, float(w)) for a, w in rules.weights if a != rules.source_account]
+    scale = sum(w for _, w in targets)
+    months = calendar.select("period_id", F.year("period_date").alias("year"))
+    # One row per calendar year and target: the weights are a literal array,
+    # so the grid grows with the calendar only.
+    grid = (months.select("year").distinct()
+            .select("year", F.explode(F.array(*[
+                F.struct(F.lit(a).alias("account"), F.lit(w / scale).alias("weight")) for a, w in targets
+            ])).alias("__t"))
+            .select("year", "__t.account", "__t.weight"))
+    earned = (current_revenue.filter(F.col("account").isin([a for a, _ in targets]))
+              .join(maybe_broadcast(months), "period_id")
+              .groupBy("year", "account").agg(sum_or_zero("amount").alias("revenue")))
+    joined = grid.join(earned, ["year", "account"], "left").withColumn(
+        "revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("long")))
+    total = F.sum("revenue").over(Window.partitionBy("year"))
+    share = F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    return joined.select("year", "account", "weight", "revenue", share.alias("actual_share")).withColumn(
+        "drift", F.col("actual_share") - F.col("weight"))

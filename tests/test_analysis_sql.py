@@ -36,6 +36,7 @@ CASES = [
     (analysis.revenue_ledger_as_of, asql.REVENUE_LEDGER_AS_OF_SQL),
     (analysis.capitation_cost_per_enrolee, asql.CAPITATION_COST_PER_ENROLEE_SQL),
     (analysis.unit_cost_per_service, asql.UNIT_COST_PER_SERVICE_SQL),
+    (analysis.capitation_weight_drift, asql.CAPITATION_WEIGHT_DRIFT_SQL),
     (versions.revenue_ledger_current, asql.REVENUE_LEDGER_CURRENT_SQL),
     (publishing.dropped_cost_lines, asql.DROPPED_COST_LINES_SQL),
     (publishing.cost_matrix_validation, asql.COST_MATRIX_VALIDATION_SQL),
