@@ -44,3 +44,24 @@ def test_exception_list_aggregates_before_shuffle(spark, folder):
     plan = _plan(ledger.unclassified_accounts(spark, folder))
     assert "partial_" in plan or plan.count("HashAggregate") >= 2
     assert "SortMergeJoin" not in plan
+
+
+def test_cost_per_service_reads_only_needed_revenue_columns(spark, folder):
+    from ledgerspark.jobs import analysis
+
+    plan = _plan(analysis.unit_cost_per_service(spark, folder))
+    revenue_scans = [s for s in plan.splitlines() if s.startswith("ReadSchema") and "line_id" in s]
+    assert revenue_scans and all("amount" not in s for s in revenue_scans)
+    for banned in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "SinglePartition"):
+        assert banned not in plan
+
+
+def test_weight_drift_builds_its_grid_without_a_join(spark, folder):
+    from ledgerspark.jobs import analysis
+
+    plan = _plan(analysis.capitation_weight_drift(spark, folder))
+    assert "Generate" in plan
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+        assert banned not in plan
+    revenue_scans = [s for s in plan.splitlines() if s.startswith("ReadSchema") and "line_id" in s]
+    assert revenue_scans and all("carried" not in s for s in revenue_scans)
