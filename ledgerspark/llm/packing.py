@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -28,22 +29,27 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens lo
                 "sequence_id long, offset long")
 ID_BYTES = 4
 SHORTEST_CLASS = 64  # shorter ends of documents form one class per length
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_200_000
 ROWS_PER_BATCH = 20_000
 
-# White space followed by a space: the only place where cutting a text before
-# its spaces could change how a byte-level tokenizer splits it.
-_SPACE_RUN = re.compile(r"[\s᠎]\x20")
+# A word with the white space before it. A byte-level tokenizer never joins a
+# word with white space after it, so these units can be encoded one by one.
+_UNIT = re.compile(r"\s*\S+|\s+")
+_DOUBTFUL = r"[\0\x1c-\x1f\x85\u180e]"  # not white space to everyone
+_UNUSUAL = re.compile(r"\s\s|" + _DOUBTFUL)
 _MARKS = ".,;:!?#$%&*|<>()\"-+=/"
 
 
-class WordIds(dict):
-    """Token ids (little-endian 32-bit) of space-led words, encoded once each.
+def _byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in byte-level vocabularies:
+    printable bytes stand for themselves, the others follow from U+0100."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
 
-    Byte-level BPE encodes the words of a text independently, so a text's ids
-    are the ids of its words in order. Texts with runs of white space are
-    encoded as a whole instead.
-    """
+
+class WordIds(dict):
+    """Token ids (little-endian 32-bit) of a text's units, encoded once each."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -51,27 +57,35 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(ID_BYTES, "little") for i in ids)
-
-    def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalnum():
-            ids = self[stem] + self[word[len(stem):]]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def __missing__(self, unit: str) -> bytes:
+        if unit.removeprefix(" ").isalpha():  # letters alone are never split before merging
+            letters = unit.encode().decode("latin-1").translate(self.letters)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        elif unit[0:1] == "\n" and unit[1:2].isalpha():
+            ids = self["\n"] + self[unit[1:]]
+        elif (stem := unit.rstrip(_MARKS)) != unit and stem[-1:].isalnum():
+            ids = self[stem] + self[unit[len(stem):]]
         else:
-            ids = self.encode(word)
-        self[word] = ids
+            ids = self.encode(unit)
+        self[unit] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        if _SPACE_RUN.search(text):
-            return self.encode(text)
         if len(self) > CACHED_WORDS:
             self.clear()
-        first, *rest = text.split(" ")
-        return (self[first] if first else b"") + b"".join([self[" " + w] for w in rest])
+        if not _UNUSUAL.search(text):
+            units = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        elif not re.search(_DOUBTFUL, text):
+            units = _UNIT.findall(text)
+        else:
+            return self.encode(text)
+        return b"".join(map(self.__getitem__, units))
 
 
 @functools.cache
