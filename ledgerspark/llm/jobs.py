@@ -67,7 +67,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    return toxicity.train(toxicity.training_rows(docs, labels, held_out()))
+    return toxicity.train(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

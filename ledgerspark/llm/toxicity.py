@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.ngrams import ngram_codes
+from ledgerspark.session import use_shared_checkpoint_dir
 
 LENGTHS = (3, 4, 5, 6)
 BITS = 20
@@ -61,11 +62,12 @@ def _fitted(values: np.ndarray, features: np.ndarray, rows: np.ndarray, labels:
     return w[:-1], float(w[-1])
 
 
-def train(labelled: DataFrame, max_texts: int = 12_000, max_features: int = 4_000,
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, max_features: int = 4_000,
           min_texts: int = 4, penalty: float = 1.0, steps: int = 300) -> ToxicityModel:
-    """Fit a model on ``labelled`` (doc_id, text, toxic 0 or 1).
+    """Fit a model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``max_texts`` texts are used, those whose hashed ids come first.
+    At most ``max_texts`` labels are used, those whose hashed ids come first,
+    each with one text.
     The ``max_features`` n-grams with the strongest evidence are kept, among
     those in at least ``min_texts`` texts. Labels other than 0 and 1 are
     ignored. With no usable rows, or one class only, every text gets the
@@ -76,10 +78,12 @@ def train(labelled: DataFrame, max_texts: int = 12_000, max_features: int = 4_00
     def ngrams(texts: pa.Array) -> pa.Array:
         return pa.array([codes_of(t).astype(np.int32) for t in texts.to_pylist()], pa.list_(pa.int32()))
 
-    sample = (labelled.where(F.col("toxic").isin(0, 1))
-              .orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(max_texts)
-              .select(F.col("toxic").cast("int").alias("toxic"), "text"))
-    found = sample.select("toxic", ngrams("text").alias("codes")).checkpoint()
+    use_shared_checkpoint_dir(docs.sparkSession)
+    sample = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
+    # The sample is sent to the documents: its size is bounded, theirs is not.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
+    found = texts.select("toxic", ngrams("text").alias("codes")).checkpoint()
     n_toxic, n_clean = found.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     blank = ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((n_toxic + 1) / (n_clean + 1))))
     if not n_toxic or not n_clean:
@@ -117,8 +121,3 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
         return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)
-
-
-def training_rows(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
-    """The labelled texts a model may learn from: ``held_out`` is false."""
-    return docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
