@@ -81,9 +81,15 @@ def _notice_score(words: Column, notice: str, phrase: str, weights: dict[str, fl
                          for i, w in enumerate(template)])
     key, key_at = phrase.split(), len(notice[:notice.index(phrase)].split())
     looked_up = F.slice(F.filter(F.lit(rarest), lambda w: F.array_contains(words, w)), 1, LOOKED_UP)
-    starts = F.flatten(F.transform(words, lambda w, i: F.when(
-        F.array_contains(looked_up, w),
-        F.transform(F.filter(postings, lambda p: p.word == w), lambda p: i - p.place)).otherwise(F.array().cast("array<int>"))))
+
+    def starts_by(chosen: Column) -> Column:
+        return F.flatten(F.transform(
+            F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: F.array_contains(chosen, x.word)),
+            lambda x: F.transform(F.filter(postings, lambda p: p.word == x.word), lambda p: x.at - p.place)))
+
+    # One transform over a single value: the words to look up are chosen once
+    # for a file and not again for each of its words.
+    starts = F.flatten(F.transform(F.array(looked_up), starts_by))
 
     def agreement(start: Column) -> Column:
         complete = F.slice(words, F.greatest(start + key_at + 1, F.lit(1)), len(key)) == F.lit(key)
