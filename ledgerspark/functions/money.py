@@ -61,15 +61,6 @@ def negate(c: Column | str) -> Column:
                   ).otherwise(-x)
 
 
-def signed(c: Column | str, sign: int) -> Column:
-    """Amount with the report sign: -1 for costs, +1 for revenue."""
-    if sign == 1:
-        return _col(c).cast("long")
-    if sign == -1:
-        return negate(c)
-    raise ValueError("sign must be 1 or -1")
-
-
 def sum_or_zero(c: Column | str) -> Column:
     """Sum of the non-null values, 0 when there are none."""
     return F.coalesce(F.sum(_col(c)), F.lit(0).cast("long"))

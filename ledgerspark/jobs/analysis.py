@@ -171,7 +171,7 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def reciprocal_overhead_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Support-centre costs distributed to care centres by repeated allocation."""
     t = _tables(spark, folder)
-    return planning.reciprocal_overhead_allocation(ledger.pool_costs(spark, folder), t.centers)
+    return planning.overhead_allocation(ledger.pool_costs(spark, folder), t.centers)
 
 
 def capitation_cost_per_enrolee(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,23 +10,24 @@ from ledgerspark.jobs.ledger import _tables
 from ledgerspark.jobs.publishing import output_root
 from ledgerspark.plans import report as report_plan
 from ledgerspark.rules import MAX_SHEET_ROWS, REPORT_COLUMNS, REPORT_HEADERS
-from ledgerspark.sources.store import PublishedTable, new_version_id
+from ledgerspark.sources.store import PublishedSet, PublishedTable, new_version_id
 from ledgerspark.sources.workbook import write_workbooks
 
 
-def export_report(report: DataFrame, root: str, max_rows: int = MAX_SHEET_ROWS) -> tuple[PublishedTable, PublishedTable]:
+def export_report(report: DataFrame, root: str, max_rows: int = MAX_SHEET_ROWS) -> tuple[DataFrame, PublishedTable]:
     """Publish ``report`` partitioned by period below ``root``, then write one
     workbook per (period, functional_unit) from the published copy, with the
     report's spreadsheet headers.
 
-    Returns the report table and the workbook index (path, rows, sheets of
+    Returns the published report and the workbook index (path, rows, sheets of
     each workbook). The index is stored, so the workbooks are written once.
     """
     spark = report.sparkSession
-    table = PublishedTable(spark, posixpath.join(root, "table"))
-    table.publish(report.select(*REPORT_COLUMNS), report_plan.PARTITION_COLUMNS)
+    store = PublishedSet(spark, posixpath.join(root, "table"))
+    store.commit({"report": [store.write_split(report.select(*REPORT_COLUMNS), "period")]})
+    table = store.read("report")
     folder = posixpath.join(root, "workbooks", new_version_id())
-    summary = write_workbooks(table.read(), folder, ["period", "functional_unit"],
+    summary = write_workbooks(table, folder, ["period", "functional_unit"],
                               headers=REPORT_HEADERS, sheet="Informe", max_rows=max_rows)
     index = PublishedTable(spark, posixpath.join(root, "workbook_index"))
     index.publish(summary)
@@ -38,4 +39,4 @@ def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     tables = _tables(spark, folder)
     report, _ = report_plan.build_report(tables)
     table, _ = export_report(report, output_root(spark, "report_sink", folder))
-    return table.read()
+    return table

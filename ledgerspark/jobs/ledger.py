@@ -194,8 +194,3 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
 def report_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the financial report (cost lines then revenue lines)."""
     return union_all(spark, folder)
-
-
-def with_year(df: DataFrame) -> DataFrame:
-    """Add ``year``, the calendar year of ``period_date``."""
-    return df.withColumn("year", F.year("period_date"))

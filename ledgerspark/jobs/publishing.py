@@ -20,7 +20,7 @@ from ledgerspark.plans import report as report_plan
 from ledgerspark.plans import revenue as rev_plan
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as rules
 from ledgerspark.session import new_run_path, work_path
-from ledgerspark.sources.store import PublishedTable
+from ledgerspark.sources.store import PublishedSet, PublishedTable
 
 
 def output_root(spark: SparkSession, job: str, folder: str) -> str:
@@ -35,7 +35,7 @@ def financial_report(spark: SparkSession, folder: str) -> DataFrame:
     root = output_root(spark, "financial_report", folder)
     tables = _tables(spark, folder)
     out = report_plan.publish_financial_report(tables, root)
-    return out.report.read()
+    return out.read("report")
 
 
 def financial_report_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,12 +43,11 @@ def financial_report_restart(spark: SparkSession, folder: str) -> DataFrame:
     same run again and once more: the published report is one complete copy."""
     root = new_run_path(spark, "financial_report_restart")
     tables = _tables(spark, folder)
-    stopped = report_plan.report_tables(spark, root)
     # The stopped run had written its cost lines but never committed them.
-    stopped.report.write_version(ledger.cost_ledger(spark, folder), ("period",))
+    PublishedSet(spark, root).write_split(ledger.cost_ledger(spark, folder), "period")
     report_plan.publish_financial_report(tables, root)
     again = report_plan.publish_financial_report(tables, root)
-    return again.report.read()
+    return again.read("report")
 
 
 def exception_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +83,15 @@ REFRESH_CUTOFF = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
 
 def report_period_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the report over revenue loaded before a cutoff, then refresh it
-    with the later loads, rewriting only the periods they touch."""
-    root = new_run_path(spark, "report_period_refresh")
+    with the later loads, writing only the periods they touch. Later calls
+    refresh the report stored by the first one."""
+    root = output_root(spark, "report_period_refresh", folder)
     tables = _tables(spark, folder)
-    report_plan.publish_financial_report(tables, root, loaded_before=REFRESH_CUTOFF)
+    stored = PublishedSet(spark, root)
+    if not stored.parts("report"):
+        report_plan.publish_financial_report(tables, root, loaded_before=REFRESH_CUTOFF)
     report_plan.refresh_report_periods(tables, root)
-    report_plan.refresh_report_periods(tables, root)
-    return report_plan.report_tables(spark, root).report.read()
+    return stored.read("report")
 
 
 def revenue_only_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 The revenue rows are taken in load-time slices, as they would arrive run
 after run; one slice is merged twice to show that a repeated run changes
-nothing. Tables live in a fresh folder of the shared work area.
+nothing. Tables live in the shared work area.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs.ledger import _tables
+from ledgerspark.jobs.publishing import output_root
 from ledgerspark.plans import history, revenue
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as REV
 from ledgerspark.session import new_run_path
@@ -37,45 +37,36 @@ def _slices(rows: DataFrame) -> list[DataFrame]:
     return out
 
 
+def _merged(spark: SparkSession, folder: str, job: str) -> history.StoredLoads:
+    loads = history.StoredLoads(spark, new_run_path(spark, job))
+    parts = _slices(_tables(spark, folder).revenue)
+    for part in [*parts, parts[1]]:
+        loads.merge(part)
+    return loads
+
+
 def revenue_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Current table of revenue lines, merged slice by slice."""
-    rows = _tables(spark, folder).revenue
-    table = history.CurrentLines(spark, posixpath.join(new_run_path(spark, "revenue_lines_upsert"), "current"))
-    parts = _slices(rows)
-    for part in parts:
-        table.merge(part)
-    table.merge(parts[1])
-    return table.read()
+    return _merged(spark, folder, "revenue_lines_upsert").current()
 
 
 def revenue_line_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every revenue line, merged slice by slice."""
-    rows = _tables(spark, folder).revenue
-    table = history.LineHistory(spark, posixpath.join(new_run_path(spark, "revenue_line_history"), "history"))
-    parts = _slices(rows)
-    for part in parts:
-        table.merge(part)
-    table.merge(parts[-1])
-    return table.read()
+    return _merged(spark, folder, "revenue_line_history").history()
 
 
 def revenue_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue ledger extended run by run with newly loaded rows."""
+    """Revenue ledger extended with the rows loaded since the last call; the
+    first call takes the rows in several runs."""
     t = _tables(spark, folder)
-    ledger = history.IncrementalLedger(spark, new_run_path(spark, "revenue_ledger_incremental"))
+    ledger = history.IncrementalLedger(spark, output_root(spark, "revenue_ledger_incremental", folder))
 
     def to_ledger(rows: DataFrame) -> DataFrame:
         return revenue.revenue_ledger(rows, t.accounts, t.calendar, REV)
 
-    ledger.run(t.revenue, to_ledger, upto=LOAD_SLICES[0])
-    # A run that stops after writing its lines but before committing them.
-    ledger.run(t.revenue, to_ledger, upto=LOAD_SLICES[1], commit=False)
-    ledger.run(t.revenue, to_ledger, upto=LOAD_SLICES[1])
-    ledger.run(t.revenue, to_ledger, upto=LOAD_SLICES[2])
-    ledger.run(t.revenue, to_ledger)
-    ledger.run(t.revenue, to_ledger)
-    schema = to_ledger(t.revenue).schema
-    return ledger.read(schema)
+    for upto in (*LOAD_SLICES, None):
+        ledger.run(t.revenue, to_ledger, upto=upto)
+    return ledger.read()
 
 
 def revenue_ledger_current(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,21 +22,15 @@ from ledgerspark.operators.columns import quoted, require_columns
 # default 8 GB broadcast limit and the memory of any executor.
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
 
-_checked: dict[int, bool] = {}
-
 
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows.
 
-    The count stops early (``limit``) and is remembered per logical plan, so
-    a lookup reused by several joins is counted once per session.
+    Every call counts anew (up to the limit), because a stored lookup may have
+    grown since. Meant for stored lookups only: counting a computed frame
+    would run its whole input while the plan is built.
     """
-    key = (dim.semanticHash(), max_rows)
-    hit = _checked.get(key)
-    if hit is None:
-        hit = dim.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = hit
-    return hit
+    return dim.limit(max_rows + 1).count() <= max_rows
 
 
 def maybe_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import maybe_broadcast
-
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, keeping every row.
@@ -55,5 +53,5 @@ def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
     hashed = df.withColumn("__h", F.xxhash64(*cols))
     candidates = (hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n"))
                   .filter(F.col("__n") >= 2).select("__h"))
-    maybe = hashed.join(maybe_broadcast(candidates), "__h", "left_semi").drop("__h")
+    maybe = hashed.join(candidates, "__h", "left_semi").drop("__h")
     return maybe.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) >= 2)

@@ -81,8 +81,12 @@ def largest_remainder_allocation(capitation: DataFrame,
     rest = F.col("amount") - F.aggregate("parts", F.lit(0).cast("long"), lambda acc, p: acc + p["base"])
     exploded = with_parts.select("line_id", "period_id", rest.alias("rest"),
                                  F.posexplode("parts").alias("pos", "part"))
-    bump = F.when(F.col("pos") < F.abs(F.col("rest")), F.signum(F.col("rest")).cast("long")).otherwise(
-        F.lit(0).cast("long"))
+    # The rest is below the number of targets unless the amount is too large
+    # for exact double products; then every target takes its part of it.
+    targets = len(rules.weights)
+    over = F.abs(F.col("rest")) % targets
+    each = ((F.abs(F.col("rest")) - over) / targets).cast("long") + (F.col("pos") < over).cast("long")
+    bump = F.signum(F.col("rest")).cast("long") * each
     return exploded.select("line_id", "period_id", F.col("part.account").alias("account"),
                            (F.col("part.base") + bump).alias("share"))
 

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import sum_or_zero
 from ledgerspark.operators.joins import maybe_broadcast
-from ledgerspark.operators.rank import ordinal_rank
 from ledgerspark.operators.setops import repeated_rows
 from ledgerspark.plans.allocation import allocated_total
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
@@ -95,7 +94,7 @@ def revenue_validation(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
     account = F.col("account")
     reason = _first_reason([
         ("null_account", account.isNull()),
-        ("malformed_account", ~account.rlike("^[0-9]{10}$")),
+        ("malformed_account", ~account.rlike(r"^[0-9]{10}\z")),
         ("null_period", F.col("period_id").isNull()),
         ("unknown_period", F.col("__pid").isNull()),
         ("null_amount", F.col("amount").isNull()),
@@ -176,32 +175,28 @@ def revenue_reconciliation(revenue: DataFrame, with_accounts: DataFrame,
         (allocated - reported - unclassified).alias("diff"))
 
 
-def _lower_median(lines: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
-    """Per group: n and the value at position ceil(n/2) in ascending order.
-
-    Positions come from the range-partitioned ordinal rank, so a group holding
-    a third of all lines is still spread over many tasks.
-    """
-    counts = lines.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    ranked = ordinal_rank(lines.select(*groups, value), [value], "__pos", partition_by=groups)
-    joined = ranked.join(counts, groups)
-    return joined.filter(F.col("__pos") == F.ceil(F.col("n") / 2)).select(
-        *groups, F.col(value).alias(out), "n")
-
-
 def cost_outlier_lines(lines: DataFrame, min_lines: int = 6, threshold: float = 5.0) -> DataFrame:
     """Cost lines far from their centre and concept's median (robust z-test).
 
     A line is flagged when |amount - median| > threshold x MAD in groups of
     at least ``min_lines`` lines with a non-zero MAD (lower medians).
+
+    Both medians come from running counts over the distinct amounts of a
+    group, so lines with equal amounts are combined before they move; all
+    lines are read once more only to be matched with the outlying amounts.
     """
     groups = ["cost_center", "concept"]
-    med = _lower_median(lines, groups, "amount", "median")
-    with_med = lines.join(med, groups)
-    dev = with_med.withColumn("__dev", F.abs(F.col("amount") - F.col("median")))
-    mad = _lower_median(dev, groups, "__dev", "mad").drop("n")
-    flagged = dev.join(mad, groups)
-    keep = (F.col("n") >= min_lines) & (F.col("mad") > 0) & (F.col("__dev") > F.lit(threshold) * F.col("mad"))
-    return flagged.filter(keep).select("period", "position", "cost_center", "concept", "amount",
-                                       F.col("median").cast("long"), F.col("mad").cast("long"),
-                                       F.col("n").cast("long"))
+    group = Window.partitionBy(*groups)
+    up_to_here = (Window.unboundedPreceding, Window.currentRow)
+    middle = F.ceil(F.col("n") / 2)
+    counted = (lines.groupBy(*groups, "amount").agg(F.count(F.lit(1)).alias("copies"))
+               .withColumn("n", F.sum("copies").over(group))
+               .withColumn("below", F.sum("copies").over(group.orderBy("amount").rowsBetween(*up_to_here)))
+               .withColumn("median", F.min(F.when(F.col("below") >= middle, F.col("amount"))).over(group))
+               .withColumn("distance", F.abs(F.col("amount") - F.col("median")))
+               .withColumn("nearer", F.sum("copies").over(group.orderBy("distance").rowsBetween(*up_to_here)))
+               .withColumn("mad", F.min(F.when(F.col("nearer") >= middle, F.col("distance"))).over(group)))
+    far = (F.col("n") >= min_lines) & (F.col("mad") > 0) & (F.col("distance") > F.lit(threshold) * F.col("mad"))
+    outlying = counted.where(far).select(*groups, "amount", "median", "mad", "n")
+    return lines.join(outlying, [*groups, "amount"]).select(
+        "period", "position", "cost_center", "concept", "amount", "median", "mad", "n")

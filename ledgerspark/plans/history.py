@@ -4,34 +4,27 @@ A revenue line (``line_id``) can be loaded several times: exact repeats,
 and corrections loaded later with another amount. These stored tables merge
 new loads batch by batch:
 
-* ``CurrentLines`` keeps the latest version of each line;
-* ``LineHistory`` keeps every version with its validity interval;
+* ``StoredLoads`` keeps all loaded rows and gives the latest version of each
+  line, or every version with its validity interval;
 * ``IncrementalLedger`` appends the ledger lines of newly loaded rows.
 
-The first two are stored partitioned by a hash bucket of ``line_id``. A
-merge reads and rewrites only the buckets that the batch touches (dynamic
-partition overwrite), so a small batch does not rewrite the whole table;
-every bucket is recomputed from its old rows plus the batch, so merging the
-same batch again, or again after a stop, gives the same table.
+A merge writes only its own batch and then commits it. Versions are told apart
+when the table is read, so merging a batch again, or again after a stop, gives
+the same result, and a stopped merge loses nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import posixpath
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerspark.operators.rank import ordinal_rank
 from ledgerspark.session import as_utc
-from ledgerspark.sources.store import PublishedTable
+from ledgerspark.sources.store import PublishedSet
 
 REVENUE_COLUMNS = ("line_id", "period_id", "account", "carried", "amount", "loaded_at")
-DEFAULT_BUCKETS = 64
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -52,166 +45,68 @@ def version_history(rows: DataFrame) -> DataFrame:
     """Every distinct (line_id, loaded_at) version with its number and
     validity interval [valid_from, valid_to); the latest is current.
 
-    Versions are numbered with the range-partitioned ordinal rank, and each
-    version finds its successor by an equi-join on (line_id, version + 1),
-    so even a line with a very large number of versions is spread over tasks.
+    Exact copies are collapsed first, combined before they move; what is left
+    of a line is one row for each of its load times.
     """
-    versions = rows.dropDuplicates(["line_id", "loaded_at"])
-    numbered = ordinal_rank(versions, ["loaded_at"], "version", partition_by=["line_id"])
-    nxt = numbered.select(F.col("line_id").alias("__line"), (F.col("version") - 1).alias("__prev"),
-                          F.col("loaded_at").alias("valid_to"))
-    joined = numbered.join(nxt, (numbered["line_id"] == nxt["__line"]) & (numbered["version"] == nxt["__prev"]),
-                           "left")
-    return joined.select(
-        "line_id", F.col("version").cast("int").alias("version"), "period_id", "account", "carried", "amount",
-        F.col("loaded_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    by_load = Window.partitionBy("line_id").orderBy("loaded_at")
+    return (rows.dropDuplicates(["line_id", "loaded_at"])
+            .withColumn("version", F.row_number().over(by_load))
+            .withColumn("valid_to", F.lead("loaded_at").over(by_load))
+            .select("line_id", "version", "period_id", "account", "carried", "amount",
+                    F.col("loaded_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current")))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("line_id"), F.lit(buckets)).cast("int")
+class StoredLoads:
+    """All loaded revenue rows, batch by batch, as one stored table."""
 
-
-class _BucketedTable:
-    """A table partitioned by ``bucket`` = hash(line_id) mod ``buckets``."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.buckets = buckets
-
-    @property
-    def data_path(self) -> str:
-        return posixpath.join(self.root, "data")
-
-    def _stored(self) -> DataFrame | None:
-        full = T.StructType(list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())])
-        try:
-            return self.spark.read.schema(full).parquet(self.data_path)
-        except AnalysisException:
-            return None
-
-    def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.schema.names)
-
-    def _merge(self, batch: DataFrame, combine) -> None:
-        batch = batch.select(*REVENUE_COLUMNS).withColumn("bucket", _bucket(self.buckets))
-        touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self._stored()
-        old = None if stored is None else stored.filter(F.col("bucket").isin(touched))
-        merged = combine(old, batch).withColumn("bucket", _bucket(self.buckets))
-        (merged.hint("rebalance", "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.data_path))
-
-
-REVENUE_SCHEMA_FIELDS = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("period_id", T.LongType()),
-    T.StructField("account", T.StringType()), T.StructField("carried", T.LongType()),
-    T.StructField("amount", T.LongType()), T.StructField("loaded_at", T.TimestampType()),
-])
-
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()), T.StructField("version", T.IntegerType()),
-    T.StructField("period_id", T.LongType()), T.StructField("account", T.StringType()),
-    T.StructField("carried", T.LongType()), T.StructField("amount", T.LongType()),
-    T.StructField("valid_from", T.TimestampType()), T.StructField("valid_to", T.TimestampType()),
-    T.StructField("is_current", T.BooleanType()),
-])
-
-
-class CurrentLines(_BucketedTable):
-    """Stored table of the latest version of each revenue line."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, REVENUE_SCHEMA_FIELDS, buckets)
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = PublishedSet(spark, root)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge a batch of loaded rows; newer ``loaded_at`` wins per line."""
-        def combine(old, new):
-            rows = new.drop("bucket") if old is None else old.drop("bucket").unionByName(new.drop("bucket"))
-            return latest_versions(rows)
-        self._merge(batch, combine)
-
+        """Add a batch of loaded rows. Only the batch is written; until its
+        commit no reader sees it, so a stopped merge is simply run again."""
+        part = self.store.write(batch.select(*REVENUE_COLUMNS))
+        self.store.commit({"loads": [*self.store.parts("loads"), part]})
 
-class LineHistory(_BucketedTable):
-    """Stored history of every version of each revenue line."""
+    def compact(self) -> None:
+        """Write the stored rows as one part, without exact copies."""
+        rows = self.store.read("loads").dropDuplicates(["line_id", "loaded_at"])
+        self.store.commit({"loads": [self.store.write(rows)]})
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, HISTORY_SCHEMA, buckets)
+    def current(self) -> DataFrame:
+        """The latest version of each line."""
+        return latest_versions(self.store.read("loads"))
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge a batch of loaded rows: new versions are added and the
-        previous current version of a reloaded line is closed."""
-        def combine(old, new):
-            rows = new.drop("bucket")
-            if old is not None:
-                prior = old.select("line_id", "period_id", "account", "carried", "amount",
-                                   F.col("valid_from").alias("loaded_at"))
-                rows = prior.unionByName(rows)
-            return version_history(rows)
-        self._merge(batch, combine)
+    def history(self) -> DataFrame:
+        """Every version of each line with its validity interval."""
+        return version_history(self.store.read("loads"))
 
 
 class IncrementalLedger:
     """Ledger lines appended run by run for rows loaded after a high-water mark.
 
-    Each run writes its lines to a slice folder named after its load
-    interval and then commits, in one record, the new mark and the list of
-    slices. Readers read only committed slices, so a run stopped before its
-    commit leaves nothing visible, and repeating it rewrites the same slice.
+    A run writes its lines as a new part and then commits, in one record, that
+    part and the new mark. A run stopped before its commit leaves nothing
+    visible and is simply run again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.state = PublishedTable(spark, posixpath.join(self.root, "state"))
-
-    def _state(self) -> dict:
-        cur = self.state.current()
-        if cur is None or not cur["note"]:
-            return {"mark": None, "slices": []}
-        return json.loads(cur["note"])
-
-    @staticmethod
-    def _slice_id(lo: str | None, hi: str) -> str:
-        def clean(text: str | None) -> str:
-            return "".join(ch for ch in (text or "start") if ch.isalnum())
-        return f"{clean(lo)}_{clean(hi)}"
-
-    def run(self, revenue: DataFrame, to_ledger, upto: dt.datetime | None = None,
-            commit: bool = True) -> int:
+        self.store = PublishedSet(spark, root)
+
+    def run(self, revenue: DataFrame, to_ledger, upto: dt.datetime | None = None) -> int:
         """Process rows with mark < loaded_at <= ``upto`` (all newer rows
         when None); returns how many rows the run took."""
-        state = self._state()
-        rows = revenue
-        if state["mark"] is not None:
-            rows = rows.filter(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(state["mark"])))
+        rows, mark = revenue, self.store.note
+        if mark is not None:
+            rows = rows.filter(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(mark)))
         if upto is not None:
             rows = rows.filter(F.col("loaded_at") <= F.lit(upto))
-        stats = rows.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("hi")).first()
-        if stats["n"] == 0:
-            return 0
-        hi_at = as_utc(stats["hi"])
-        hi = hi_at.isoformat()
-        slice_id = self._slice_id(state["mark"], hi)
-        path = posixpath.join(self.root, "lines", slice_id)
-        to_ledger(rows).write.mode("overwrite").parquet(path)
-        if commit:
-            marker = self.spark.createDataFrame([(hi_at,)], "loaded_at timestamp")
-            note = json.dumps({"mark": hi, "slices": state["slices"] + [path]})
-            if self.state.current() is None:
-                self.state.publish(marker, note=note)
-            else:
-                self.state.recommit(note)
-        return stats["n"]
-
-    def read(self, schema: T.StructType) -> DataFrame:
-        slices = self._state()["slices"]
-        if not slices:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*slices)
+        taken, newest = rows.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+        if taken or mark is None:
+            part = self.store.write(to_ledger(rows))
+            note = as_utc(newest).isoformat() if newest else None
+            self.store.commit({"lines": [*self.store.parts("lines"), part]}, note)
+        return taken
+
+    def read(self) -> DataFrame:
+        return self.store.read("lines")

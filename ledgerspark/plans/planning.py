@@ -1,13 +1,10 @@
-"""Budgeting views: revenue forecast and reciprocal overhead allocation."""
+"""Budgeting views: revenue forecast and overhead allocation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import fits_broadcast, maybe_broadcast
-from ledgerspark.session import use_shared_checkpoint_dir
-
 
 def monthly_revenue_forecast(revenue_ledger: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast monthly revenue per functional unit for the ``horizon``
@@ -32,7 +29,6 @@ def monthly_revenue_forecast(revenue_ledger: DataFrame, horizon: int = 6) -> Dat
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fit = fit.filter(F.col("n") >= 2).withColumn("slope", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    fit = maybe_broadcast(fit)
     resid = monthly.join(fit.select("functional_unit", "slope", "intercept"), "functional_unit").withColumn(
         "r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t")))
     seasonal = resid.groupBy("functional_unit", "moy").agg(F.avg("r").alias("seasonal"))
@@ -51,75 +47,37 @@ def monthly_revenue_forecast(revenue_ledger: DataFrame, horizon: int = 6) -> Dat
         trend.alias("trend"), season.alias("seasonal"), F.col("n").cast("long").alias("months"))
 
 
-def _by_period(state: DataFrame, per_period: DataFrame, broadcast: bool) -> DataFrame:
-    """Attach per-month values to ``state``; null months match each other."""
-    right = per_period.withColumnRenamed("period", "__period")
-    right = F.broadcast(right) if broadcast else right
-    joined = state.join(right, state["period"].eqNullSafe(right["__period"]), "inner")
-    return joined.drop("__period")
-
-
-def reciprocal_overhead_allocation(lines: DataFrame, centers: DataFrame,
-                                   support_units: tuple[str, ...] = ("APOYO",),
-                                   tolerance: float = 0.5, max_rounds: int = 100) -> DataFrame:
-    """Distribute support-centre costs to care centres by repeated allocation.
+def overhead_allocation(lines: DataFrame, centers: DataFrame,
+                        support_units: tuple[str, ...] = ("APOYO",)) -> DataFrame:
+    """Distribute each month's support-centre costs to its care centres.
 
     ``lines`` holds cost lines (period, cost_center, amount); ``centers``
     maps centres to functional units. A centre is a support centre when a
-    centers row gives it a unit in ``support_units``. In each round every
-    support centre passes what it holds to all other centres of the month in
-    proportion to their positive direct cost; support centres receive from
-    each other, so rounds repeat until every month holds less than
-    ``tolerance`` pesos with support centres (or ``max_rounds``). In a
-    month where no care centre has a positive cost, support costs cannot
-    reach care and are left out of the result.
-
-    A round needs one sum per month, not one row per pair of centres:
-    centre k receives w_k * R - [k is support] * w_k * h_k / (T - w_k), where
-    R is the sum over support centres j of h_j / (T - w_j), h the amount held
-    and T the month's total weight.
+    centers row gives it a unit in ``support_units``. Support centres pass
+    their cost to all other centres, each other included, in proportion to
+    the centres' positive direct cost, again and again until nothing is left
+    with them. What reaches care centre k in the end has a closed form: the
+    month's support cost times k's share of the care centres' weight.
 
-    Returns the care centres with direct cost, overhead received and total;
-    per month, the totals add up to the month's direct cost whenever the
-    support cost could be passed on.
+    Returns the care centres with direct cost, overhead received and total.
+    Support cost of a month without any positive care cost cannot be placed:
+    it is a row of its own with a null ``cost_center``. So the totals of a
+    month always add up to its direct cost.
     """
-    spark = lines.sparkSession
-    use_shared_checkpoint_dir(spark)
     support = centers.groupBy("cost_center").agg(
         F.max(F.coalesce(F.col("functional_unit").isin(*support_units), F.lit(False))).alias("is_support"))
-    per_center = lines.groupBy("period", "cost_center").agg(F.sum("amount").cast("long").alias("direct"))
-    per_center = per_center.join(maybe_broadcast(support), "cost_center", "left").select(
+    direct = lines.groupBy("period", "cost_center").agg(F.sum("amount").cast("long").alias("direct"))
+    costs = direct.join(support, "cost_center", "left").select(
         "period", "cost_center", "direct", F.coalesce("is_support", F.lit(False)).alias("is_support"),
         F.greatest(F.col("direct").cast("double"), F.lit(0.0)).alias("weight"))
-    totals = per_center.groupBy("period").agg(
-        F.sum("weight").alias("month_weight"),
-        F.sum(F.when(~F.col("is_support"), F.col("weight")).otherwise(F.lit(0.0))).alias("care_weight"))
-    # Per-month tables have one row per month; decide once whether they broadcast.
-    small = fits_broadcast(totals)
-    state = _by_period(per_center, totals, small).withColumns({
-        "held": F.when(F.col("is_support"), F.col("direct").cast("double")).otherwise(F.lit(0.0)),
-        "received": F.lit(0.0)})
-    # A support centre can pass its cost on only if other centres have weight
-    # and some of it reaches care centres; otherwise the cost stays with it.
-    room = F.col("month_weight") - F.col("weight")
-    passes = F.col("is_support") & (room > 0) & (F.col("care_weight") > 0)
-    state = state.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        remaining = state.filter(passes).agg(F.max(F.abs("held"))).first()[0]
-        if remaining is None or remaining < tolerance:
-            break
-        rate = state.groupBy("period").agg(
-            F.coalesce(F.sum(F.when(passes, F.col("held") / room)), F.lit(0.0)).alias("rate"))
-        inflow = F.col("weight") * F.col("rate") - F.when(passes, F.col("weight") * F.col("held") / room
-                                                         ).otherwise(F.lit(0.0))
-        stuck = F.when(F.col("is_support") & ~passes, F.col("held")).otherwise(F.lit(0.0))
-        nxt = _by_period(state, rate, small).select(
-            "period", "cost_center", "direct", "is_support", "weight", "month_weight", "care_weight",
-            F.when(F.col("is_support"), inflow + stuck).otherwise(F.lit(0.0)).alias("held"),
-            (F.col("received") + F.when(~F.col("is_support"), inflow).otherwise(F.lit(0.0))).alias("received"))
-        # The state has one row per month and centre; checkpointing it every
-        # round keeps each round's plan one step long.
-        state = nxt.checkpoint(eager=True)
-    care = state.filter(~F.col("is_support"))
-    return care.select("period", "cost_center", "direct", F.col("received").alias("overhead"),
-                       (F.col("direct") + F.col("received")).alias("total"))
+    months = costs.groupBy(F.col("period").alias("__period")).agg(
+        F.coalesce(F.sum(F.when(F.col("is_support"), F.col("direct"))), F.lit(0)).cast("double").alias("support_cost"),
+        F.sum(F.when(F.col("is_support"), 0.0).otherwise(F.col("weight"))).alias("care_weight"))
+    care = costs.where(~F.col("is_support"))
+    overhead = F.when(F.col("care_weight") > 0, F.col("support_cost") * F.col("weight") / F.col("care_weight"))
+    placed = care.join(months, care["period"].eqNullSafe(months["__period"])).select(
+        "period", "cost_center", "direct", F.coalesce(overhead, F.lit(0.0)).alias("overhead"))
+    unplaced = months.where((F.col("care_weight") == 0) & (F.col("support_cost") != 0)).select(
+        F.col("__period").alias("period"), F.lit(None).cast("string").alias("cost_center"),
+        F.lit(0).cast("long").alias("direct"), F.col("support_cost").alias("overhead"))
+    return placed.unionByName(unplaced).withColumn("total", F.col("direct") + F.col("overhead"))

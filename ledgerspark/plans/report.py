@@ -5,92 +5,54 @@ exception list, and refreshed period by period as revenue keeps loading.
 from __future__ import annotations
 
 import datetime as dt
-import posixpath
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.operators.setops import union_all
 from ledgerspark.plans import cost, revenue
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
 from ledgerspark.session import as_utc
-from ledgerspark.sources.store import PublishedTable
+from ledgerspark.sources.store import PublishedSet, split_value_in, without_values
 from ledgerspark.sources.tables import Tables
 
-PARTITION_COLUMNS = ("period",)
-
-
-@dataclass
-class ReportTables:
-    """The stored outputs of the report below one root folder."""
-
-    report: PublishedTable
-    exceptions: PublishedTable
-    state: PublishedTable
-
-
-def report_tables(spark: SparkSession, root: str) -> ReportTables:
-    return ReportTables(
-        report=PublishedTable(spark, posixpath.join(root, "report")),
-        exceptions=PublishedTable(spark, posixpath.join(root, "exceptions")),
-        state=PublishedTable(spark, posixpath.join(root, "state")),
-    )
-
-
 def financial_report(cost_ledger: DataFrame, revenue_ledger: DataFrame) -> DataFrame:
     """Cost lines and revenue lines stacked, no aggregation or order."""
     return union_all(cost_ledger, revenue_ledger)
 
 
-def build_report(tables: Tables, revenue_rows: DataFrame | None = None,
+def build_report(tables: Tables, revenue_rows: DataFrame | None = None, cost_rows: DataFrame | None = None,
                  cost_rules: CostRules = DEFAULT_COST_RULES,
                  revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> tuple[DataFrame, DataFrame]:
     """The report rows and the exception list over ``tables`` (optionally
-    over other revenue rows, such as those loaded before a cutoff)."""
+    over other revenue or cost rows, such as those loaded before a cutoff)."""
     rev = tables.revenue if revenue_rows is None else revenue_rows
+    wide = tables.cost_matrix if cost_rows is None else cost_rows
     calendar, accounts = tables.calendar, tables.accounts
-    costs = cost.cost_ledger(tables.cost_matrix, calendar, tables.centers, tables.concepts, cost_rules)
+    costs = cost.cost_ledger(wide, calendar, tables.centers, tables.concepts, cost_rules)
     revenues = revenue.revenue_ledger(rev, accounts, calendar, revenue_rules)
     allocated = revenue.allocate_by_weights(rev, revenue_rules)
     exceptions = revenue.unclassified_accounts(allocated, accounts)
     return financial_report(costs, revenues), exceptions
 
 
-def _high_water_mark(rows: DataFrame) -> dt.datetime | None:
-    return as_utc(rows.agg(F.max("loaded_at")).first()[0])
-
-
-def _read_mark(out: ReportTables) -> dt.datetime | None:
-    cur = out.state.current()
-    if cur is None or not cur["note"]:
-        return None
-    return dt.datetime.fromisoformat(cur["note"])
-
-
 def publish_financial_report(tables: Tables, root: str, loaded_before: dt.datetime | None = None,
                              cost_rules: CostRules = DEFAULT_COST_RULES,
-                             revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> ReportTables:
-    """Write the report partitioned by period and the exception list, then
-    make both current. Nothing becomes visible unless both were written.
+                             revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> PublishedSet:
+    """Write the report split by period and the exception list, then make both
+    current in one step: tables ``report`` and ``exceptions`` of the result.
 
     ``loaded_before`` restricts revenue to rows loaded before that instant;
     the newest load time used is kept as the high-water mark for refreshes.
     """
-    spark = tables.spark
-    out = report_tables(spark, root)
+    out = PublishedSet(tables.spark, root)
     rev = tables.revenue
     if loaded_before is not None:
         rev = rev.filter(F.col("loaded_at") < F.lit(loaded_before))
-    report, exceptions = build_report(tables, rev, cost_rules, revenue_rules)
-    rv, rpath = out.report.write_version(report, PARTITION_COLUMNS)
-    ev, epath = out.exceptions.write_version(exceptions)
-    mark = _high_water_mark(rev)
-    out.report.commit(rv, rpath, report.schema, PARTITION_COLUMNS, None)
-    out.exceptions.commit(ev, epath, exceptions.schema, (), None)
-    marker = spark.createDataFrame([(mark,)], "loaded_at timestamp")
-    out.state.publish(marker, note=mark.isoformat() if mark else None)
+    report, exceptions = build_report(tables, rev, None, cost_rules, revenue_rules)
+    parts = {"report": [out.write_split(report, "period")], "exceptions": [out.write(exceptions)]}
+    mark = as_utc(rev.agg(F.max("loaded_at")).first()[0])
+    out.commit(parts, mark.isoformat() if mark else None)
     return out
 
 
@@ -98,30 +60,35 @@ def refresh_report_periods(tables: Tables, root: str,
                            cost_rules: CostRules = DEFAULT_COST_RULES,
                            revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> int:
     """Bring the stored report up to date with revenue loaded after its
-    high-water mark, rewriting only the period partitions those loads touch.
+    high-water mark, writing only the periods that those loads touch.
 
     A new row touches the period its period_id maps to through the calendar,
-    or the null period when it maps to none. Returns the number of new rows;
-    with none, nothing is written.
+    or the null period when it maps to none. Report, exception list and mark
+    change in one step. Returns the number of new rows; with none, nothing is
+    written.
     """
-    spark = tables.spark
-    out = report_tables(spark, root)
-    mark = _read_mark(out)
+    out = PublishedSet(tables.spark, root)
+    mark = out.note
     rev = tables.revenue
-    new_rows = rev if mark is None else rev.filter(F.col("loaded_at") > F.lit(mark))
-    stats = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("mark")).first()
-    if stats["n"] == 0:
+    new_rows = rev if mark is None else rev.filter(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(mark)))
+    count, newest = new_rows.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+    if not count:
         return 0
-    new_mark = as_utc(stats["mark"])
-    upto = rev.filter(F.col("loaded_at") <= F.lit(new_mark))
-    calendar = maybe_broadcast(tables.calendar.select("period_id", "period"))
-    touched = (new_rows.select("period_id").distinct()
-               .join(calendar, "period_id", "left").select(F.col("period").alias("__touched")).distinct())
-    report, exceptions = build_report(tables, upto, cost_rules, revenue_rules)
-    changed = report.join(maybe_broadcast(touched), report["period"].eqNullSafe(touched["__touched"]),
-                          "left_semi")
-    out.report.overwrite_partitions(changed)
-    out.exceptions.publish(exceptions)
-    out.state.publish(spark.createDataFrame([(new_mark,)], "loaded_at timestamp"),
-                      note=new_mark.isoformat())
-    return stats["n"]
+    new_mark = as_utc(newest)
+    upto = rev if new_mark is None else rev.filter(F.coalesce(F.col("loaded_at") <= F.lit(new_mark), F.lit(True)))
+    months = tables.calendar.select("period_id", "period")
+    # At most one entry for each month of the calendar, and the null period.
+    touched = {r[0] or None for r in
+               new_rows.select("period_id").distinct().join(months, "period_id", "left").select("period").distinct().collect()}
+    of_touched = months.where(split_value_in("period", touched)).select("period_id").distinct()
+    rows = upto.join(of_touched, "period_id", "left_semi")
+    if None in touched:
+        rows = rows.unionByName(upto.join(months, "period_id", "left_anti"))
+    costs = tables.cost_matrix.where(split_value_in("period", touched))
+    report, _ = build_report(tables, rows, costs, cost_rules, revenue_rules)
+    _, exceptions = build_report(tables, upto, None, cost_rules, revenue_rules)
+    changed = out.write_split(report.where(split_value_in("period", touched)), "period")
+    kept = without_values(out.parts("report"), touched)
+    out.commit({"report": [*kept, changed], "exceptions": [out.write(exceptions)]},
+               new_mark.isoformat() if new_mark else None)
+    return count

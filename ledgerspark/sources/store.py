@@ -8,8 +8,10 @@ that stops mid-write leaves an uncommitted folder that nobody reads, and
 running it again writes a fresh folder and commits that. Earlier versions
 stay in place for audit and roll-back; the library never deletes them.
 
-The same commit records carry small pieces of run state, such as the load
-high-water mark of an incremental job.
+A ``PublishedSet`` holds several tables that change together: one commit
+record names the files of all of them and carries run state, such as the load
+high-water mark of an incremental job. Runs can add to a table, or replace some
+of its partitions, without writing the rest anew.
 """
 
 from __future__ import annotations
@@ -18,9 +20,11 @@ import json
 import posixpath
 import time
 import uuid
+from collections.abc import Collection
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +32,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("path", T.StringType(), False),
     T.StructField("schema_json", T.StringType(), False),
-    T.StructField("partition_by", T.StringType(), True),
     T.StructField("note", T.StringType(), True),
     T.StructField("committed_ms", T.LongType(), False),
 ])
@@ -39,17 +42,8 @@ def new_version_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _clustered(df: DataFrame, partition_by) -> DataFrame:
-    """Cluster rows by the output partition columns before a partitioned write.
-
-    The rebalance hint lets adaptive execution size the write tasks from the
-    real data: small partitions are merged and a hot partition value is split
-    over several tasks, so each output partition gets a few well-sized files
-    instead of one file per task and value.
-    """
-    if not partition_by:
-        return df
-    return df.hint("rebalance", *partition_by)
+def _never_written(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 class PublishedTable:
@@ -66,8 +60,10 @@ class PublishedTable:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(posixpath.join(self.commits_path, "*"))
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if _never_written(error):
+                return None
+            raise
 
     def current(self) -> dict | None:
         """The newest commit record, or None before the first publication."""
@@ -77,64 +73,129 @@ class PublishedTable:
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
-    def write_version(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> tuple[str, str]:
+    def write_version(self, df: DataFrame) -> tuple[str, str]:
         """Write ``df`` into a fresh version folder without making it current.
 
         Returns ``(version, path)``. Until committed, no reader sees it.
         """
         version = new_version_id()
         path = posixpath.join(self.root, "versions", version)
-        writer = _clustered(df, partition_by).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return version, path
 
-    def publish(self, df: DataFrame, partition_by: tuple[str, ...] = (), note: str | None = None) -> str:
+    def publish(self, df: DataFrame, note: str | None = None) -> str:
         """Write ``df`` as a new version and make it current; returns its id."""
-        version, path = self.write_version(df, partition_by)
-        self.commit(version, path, df.schema, partition_by, note)
+        version, path = self.write_version(df)
+        self.commit(version, path, df.schema, note)
         return version
 
-    def commit(self, version: str, path: str, schema: T.StructType, partition_by, note) -> None:
+    def commit(self, version: str, path: str, schema: T.StructType, note: str | None) -> None:
         """Make a written version current by adding its commit record."""
-        record = [(version, path, schema.json(), ",".join(partition_by) or None, note,
-                   int(time.time() * 1000))]
+        record = [(version, path, schema.json(), note, int(time.time() * 1000))]
         (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("errorifexists")
          .parquet(posixpath.join(self.commits_path, version)))
 
-    def recommit(self, note: str | None) -> str:
-        """Commit the current version again with a new note (for run state)."""
-        cur = self.current()
-        if cur is None:
-            raise RuntimeError(f"nothing published at {self.root}")
-        version = new_version_id()
-        self.commit(version, cur["path"], T.StructType.fromJson(json.loads(cur["schema_json"])),
-                     tuple(filter(None, (cur["partition_by"] or "").split(","))), note)
-        return version
-
     def read(self) -> DataFrame:
         """The current version, with its columns in their written order."""
         cur = self.current()
         if cur is None:
             raise FileNotFoundError(f"nothing published at {self.root}")
-        return self._read(cur)
+        return self.spark.read.schema(T.StructType.fromJson(json.loads(cur["schema_json"]))).parquet(cur["path"])
 
-    def _read(self, cur: dict) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(cur["schema_json"]))
-        try:
-            df = self.spark.read.schema(schema).parquet(cur["path"])
-        except AnalysisException:
-            # An empty frame written with partitions may leave no data files.
-            return self.spark.createDataFrame([], schema)
-        return df.select(*[f.name for f in schema.fields])
-
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace, inside the current version, exactly the partitions that
-        ``df`` has rows for; all other partitions keep their files."""
-        cur = self.current()
-        if cur is None or not cur["partition_by"]:
-            raise RuntimeError("overwrite_partitions needs a published, partitioned table")
-        parts = cur["partition_by"].split(",")
-        (_clustered(df, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(cur["path"]))
+
+class PublishedSet:
+    """Tables below ``root`` that become current together.
+
+    A table is a list of parts, each written by one run. ``write`` and
+    ``write_split`` store a part that no reader sees yet; ``commit`` names the
+    parts of every table in one record. Parts of earlier commits keep their
+    files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._log = PublishedTable(spark, root)
+
+    def _state(self) -> dict:
+        current = self._log.current()
+        return json.loads(current["note"]) if current else {"tables": {}, "note": None}
+
+    @property
+    def note(self) -> str | None:
+        """The run state kept by the last commit."""
+        return self._state()["note"]
+
+    def parts(self, name: str) -> list[dict]:
+        """The parts of table ``name``, none before its first commit."""
+        return self._state()["tables"].get(name, [])
+
+    def _new_path(self) -> str:
+        return posixpath.join(self.root, "parts", new_version_id())
+
+    def write(self, df: DataFrame) -> dict:
+        """Store ``df`` as one part."""
+        path = self._new_path()
+        df.write.mode("errorifexists").parquet(path)
+        return {"path": path, "schema": df.schema.jsonValue()}
+
+    def write_split(self, df: DataFrame, column: str) -> dict:
+        """Store ``df`` as one part with a folder for each value of the text
+        column ``column``, which must have few of them.
+
+        Adaptive execution sizes the write tasks, so a value with many rows is
+        split over several of them. Folder names cannot tell empty text from
+        null, so the rows keep the column itself too.
+        """
+        path = self._new_path()
+        (df.withColumn(_kept(column), F.col(column)).hint("rebalance", column)
+         .write.mode("errorifexists").partitionBy(column).parquet(path))
+        part = {"path": path, "schema": df.schema.jsonValue(), "split_by": column, "values": []}
+        part["values"] = [r[0] for r in self._stored(part).select(column).distinct().collect()]
+        return part
+
+    def _stored(self, part: dict) -> DataFrame:
+        """The rows of a part as they lie in its files."""
+        schema, column = T.StructType.fromJson(part["schema"]), part.get("split_by")
+        if column:
+            schema = schema.add(_kept(column), T.StringType())
+        return self.spark.read.schema(schema).parquet(part["path"])
+
+    def commit(self, tables: dict[str, list[dict]], note: str | None = None) -> None:
+        """Make ``tables`` (name: parts) current, all in one step. Tables that
+        are not named stay as they are."""
+        state = {"tables": self._state()["tables"] | tables, "note": note}
+        self._log.commit(new_version_id(), self.root, T.StructType(), json.dumps(state))
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of table ``name``."""
+        parts = self.parts(name)
+        if not parts:
+            raise FileNotFoundError(f"no table {name!r} published at {self.root}")
+        schema = T.StructType.fromJson(parts[0]["schema"])
+        whole = [p["path"] for p in parts if "split_by" not in p]
+        frames = [self.spark.read.schema(schema).parquet(*whole)] if whole else []
+        for part in parts:
+            if column := part.get("split_by"):
+                rows = self._stored(part).where(split_value_in(column, part["values"]))
+                frames.append(rows.select(*[F.col(_kept(column) if c == column else c).alias(c) for c in schema.names]))
+        return reduce(DataFrame.unionByName, frames)
+
+
+def _kept(column: str) -> str:
+    return f"_{column}"
+
+
+def split_value_in(column: str, values: Collection[str | None]) -> Column:
+    """True where text ``column`` belongs to one of the folders ``values``;
+    None stands for null and empty text alike."""
+    named = [v for v in values if v]
+    found = F.coalesce(F.col(column).isin(named), F.lit(False)) if named else F.lit(False)
+    return found | F.col(column).isNull() | (F.col(column) == "") if len(named) < len(values) else found
+
+
+def without_values(parts: list[dict], values: Collection[str | None]) -> list[dict]:
+    """``parts`` of a split table without the folders ``values``."""
+    gone = set(values)
+    left = [p | {"values": [v for v in p["values"] if v not in gone]} for p in parts]
+    return [p for p in left if p["values"]] or left[:1]

@@ -77,10 +77,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table with its declared schema.
 
     A column stored with another type than declared makes the scan fail
-    instead of silently converting it.
+    instead of silently converting it. Only declared columns that the files
+    really hold, under exactly that name, are there: a job that needs an
+    absent one fails instead of reading nulls.
     """
-    schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    stored = set(spark.read.parquet(path).columns)
+    return spark.read.schema(T.StructType([f for f in SCHEMAS[name] if f.name in stored])).parquet(path)
 
 
 class Tables:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import posixpath
+import re
 import urllib.parse
 import zipfile
 from collections.abc import Sequence
@@ -63,10 +64,9 @@ def _to_long(v):
             raise CellTypeError(f"{v!r} is not a whole number")
         out = int(v)
     elif isinstance(v, str):
-        try:
-            out = int(v)
-        except ValueError:
-            raise CellTypeError(f"text {v!r} is not an integer") from None
+        if not re.fullmatch(r"[+-]?[0-9]+", v.strip()):
+            raise CellTypeError(f"text {v!r} is not an integer")
+        out = int(v)
     else:
         raise CellTypeError(f"{v!r} is not an integer")
     if not _LONG_MIN <= out <= _LONG_MAX:
@@ -169,6 +169,8 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.Struc
                                 out[name] = None
                                 continue
                             try:
+                                if isinstance(v, xlsx.ErrorCell):
+                                    raise CellTypeError(f"error value {v}")
                                 out[name] = conv(v)
                             except CellTypeError as err:
                                 raise CellTypeError(f"{path} sheet {sheet!r} row {n} column {name!r}: {err}") \

@@ -258,6 +258,10 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return {i for i, fmt in enumerate(xfs) if is_date(fmt)}
 
 
+class ErrorCell(str):
+    """An error value such as ``#N/A``: it has no type and fits no column."""
+
+
 def serial_to_datetime(serial: float) -> dt.datetime:
     """Spreadsheet date serial number -> datetime, to the microsecond."""
     return _EPOCH + dt.timedelta(microseconds=round(serial * 86_400_000_000))
@@ -290,7 +294,7 @@ def read_sheet(zf: zipfile.ZipFile, sheet: str) -> Iterator[list]:
                 elif kind == "inlineStr":
                     value = _untext("".join(t.text or "" for t in el.iter(f"{_NS}t")))
                 elif kind in ("str", "e"):
-                    value = raw if kind == "str" else None
+                    value = ErrorCell(raw) if kind == "e" and raw else raw
                 elif kind == "b":
                     value = None if raw is None else raw.strip() == "1"
                 elif raw is None:

@@ -24,15 +24,14 @@ from ledgerspark.sources.store import PublishedTable
 from ledgerspark.sources.tables import COST_MATRIX_SCHEMA, REVENUE_SCHEMA
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                      glob: str | None = None) -> DataFrame:
-    """Stream the files of table ``name`` from ``folder`` (files whose name
-    matches ``glob``, by default ``<name>.parquet`` and ``<name>-*.parquet``)."""
+def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` of ``folder``: ``<name>.parquet`` and
+    ``<name>-*.parquet``, each a file or a folder of part files."""
     schema = {"revenue": REVENUE_SCHEMA, "cost_matrix": COST_MATRIX_SCHEMA}[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob or f"{name}{{,-*}}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(posixpath.join(folder, f"{name}{{,-*}}.parquet"))
 
 
 # ---- transformations of a revenue or cost stream ------------------------
@@ -139,7 +138,3 @@ def classify_pool(pool: DataFrame, calendar: DataFrame, centers: DataFrame, conc
                         F.lit(rules.pool_concept).alias("concept"), "amount")
     classified = cost.classify_costs(lines, calendar, centers, concepts)
     return cost.to_report_columns(cost.with_signed_amount(classified, -1))
-
-
-def checkpoint_dirs(root: str, *names: str) -> list[str]:
-    return [posixpath.join(root, "checkpoints", n) for n in names]

@@ -6,12 +6,13 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs import ledger
 from ledgerspark.plans import report as report_plan
 from ledgerspark.sources import xlsx
-from ledgerspark.sources.store import PublishedTable
+from ledgerspark.sources.store import PublishedSet, PublishedTable, without_values
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workbook import read_workbooks, write_workbooks
 from tests.conftest import data_root
@@ -73,16 +74,49 @@ def test_published_table_shows_only_committed_versions(spark):
     assert [r.x for r in table.read().collect()] == [1]
     table.publish(spark.createDataFrame([(3,)], "x long"))
     assert [r.x for r in table.read().collect()] == [3]
-    table.publish(spark.createDataFrame([], "x long, p string"), partition_by=("p",))
+    table.publish(spark.createDataFrame([], "x long, p string"))
     assert table.read().count() == 0 and table.read().columns == ["x", "p"]
 
 
-def _partition_files(path):
-    out = {}
-    for folder in sorted(os.listdir(path)):
-        if folder.startswith("period="):
-            out[folder] = sorted(f for f in os.listdir(os.path.join(path, folder)) if f.endswith(".parquet"))
-    return out
+def test_tables_of_a_set_change_together(spark):
+    store = PublishedSet(spark, tempfile.mkdtemp(prefix="set-"))
+    first = spark.createDataFrame([(1, "a"), (2, ""), (3, None), (4, "b")], "x long, p string")
+    store.commit({"rows": [store.write_split(first, "p")], "list": [store.write(first.limit(1))]}, "first")
+    assert spark_rows(store.read("rows")) == spark_rows(first)  # empty text and null stay apart
+    newer = store.write_split(spark.createDataFrame([(5, "a"), (6, None)], "x long, p string"), "p")
+    assert store.note == "first" and store.read("rows").count() == 4  # written, but not committed
+    store.commit({"rows": [*without_values(store.parts("rows"), ["a", None]), newer]}, "second")
+    assert {r.x for r in store.read("rows").collect()} == {4, 5, 6}
+    assert store.read("list").count() == 1 and store.note == "second"
+
+
+def test_lost_files_of_a_committed_version_are_an_error(spark):
+    table = PublishedTable(spark, tempfile.mkdtemp(prefix="pub-"))
+    rows = spark.createDataFrame([(1,)], "x long")
+    table.commit("1", os.path.join(table.root, "never-written"), rows.schema, None)
+    with pytest.raises(AnalysisException):
+        table.read().collect()
+
+
+def test_absent_sheet_columns_are_noticed_in_files(spark):
+    folder = tempfile.mkdtemp(prefix="sheet-")
+    wide = Tables(spark, os.path.join(data_root(), "sf0.001")).cost_matrix
+    wide.drop("honorarios", "pct").write.parquet(os.path.join(folder, "cost_matrix.parquet"))
+    absent = {r.column for r in ledger.sheet_schema_check(spark, folder).collect() if not r.present}
+    assert absent == {"honorarios", "pct"}
+    with pytest.raises(Exception, match="honorarios"):
+        ledger.normalize_cost_matrix(spark, folder)
+    with pytest.raises(Exception, match="pct"):
+        ledger.drop_columns_job(spark, folder)
+
+
+def test_error_cells_and_loose_integers_fail():
+    from ledgerspark.sources import workbook
+
+    for text in ("1_000", "12a", "", "1.5"):
+        with pytest.raises(workbook.CellTypeError):
+            workbook._to_long(text)
+    assert workbook._to_long(" -12 ") == -12
 
 
 def test_refresh_rewrites_only_touched_periods(spark):
@@ -91,17 +125,14 @@ def test_refresh_rewrites_only_touched_periods(spark):
     root = tempfile.mkdtemp(prefix="refresh-")
     cutoff = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
     out = report_plan.publish_financial_report(tables, root, loaded_before=cutoff)
-    path = out.report.current()["path"]
-    before = _partition_files(path)
+    before = out.parts("report")[0]
     new_rows = tables.revenue.filter(F.col("loaded_at") >= F.lit(cutoff))
-    touched_ids = {r.period_id for r in new_rows.select("period_id").distinct().collect()}
-    known = {r.period_id: r.period for r in tables.calendar.collect()}
-    touched = {known.get(p) for p in touched_ids}
+    months = {r.period_id: r.period for r in tables.calendar.collect()}
+    touched = {months.get(r.period_id) for r in new_rows.select("period_id").distinct().collect()}
     assert report_plan.refresh_report_periods(tables, root) == new_rows.count()
-    after = _partition_files(path)
-    untouched = [p for p in before if p.split("=", 1)[1] not in {t for t in touched if t}
-                 and not (None in touched and p.endswith("__HIVE_DEFAULT_PARTITION__"))]
-    assert untouched
-    assert all(before[p] == after[p] for p in untouched)
+    kept, changed = out.parts("report")
+    assert kept["path"] == before["path"] and set(kept["values"]) == set(before["values"]) - touched
+    assert set(changed["values"]) <= touched
     assert report_plan.refresh_report_periods(tables, root) == 0
-    assert spark_rows(out.report.read()) == spark_rows(ledger.report_rows(spark, folder))
+    assert spark_rows(out.read("report")) == spark_rows(ledger.report_rows(spark, folder))
+    assert spark_rows(out.read("exceptions")) == spark_rows(ledger.unclassified_accounts(spark, folder))

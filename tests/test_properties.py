@@ -1,5 +1,6 @@
 """Laws the jobs must keep, and the error bounds of the approximate views."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -9,8 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs import analysis, ledger
+from ledgerspark.operators.joins import fits_broadcast
 from ledgerspark.operators.rank import ordinal_rank
-from ledgerspark.plans import planning
+from ledgerspark.plans import history, planning
+from ledgerspark.plans.allocation import largest_remainder_allocation
+from ledgerspark.plans.audit import cost_outlier_lines, revenue_validation
 from tests.conftest import data_root
 from tests.oracle import spark_rows
 
@@ -116,23 +120,70 @@ def test_heavy_accounts_meet_their_bounds(spark, folder):
 
 
 def test_overhead_allocation_keeps_monthly_cost(spark):
-    # Made-up month: two care centres and two support centres that serve each other.
-    lines = spark.createDataFrame([("2025-01", "A", 600), ("2025-01", "B", 300), ("2025-01", "S1", 100),
-                                   ("2025-01", "S2", 50), (None, "A", 10), (None, "S1", 5)],
+    # Made-up months: support centres that cost far more than care, a month
+    # without a named period, and one without any care centre.
+    lines = spark.createDataFrame([("2025-01", "A", 600), ("2025-01", "B", 400), ("2025-01", "S1", 1_000_000),
+                                   ("2025-01", "S2", 1_000_000), (None, "A", 10), (None, "S1", 5),
+                                   ("2025-02", "S1", 70), ("2025-02", "B", -5)],
                                   "period string, cost_center string, amount long")
     centers = spark.createDataFrame([("A", "QUIRURGICO"), ("B", "URGENCIAS"), ("S1", "APOYO"), ("S2", "APOYO")],
                                     "cost_center string, functional_unit string")
-    out = planning.reciprocal_overhead_allocation(lines, centers, tolerance=1e-6)
-    totals = {(r.period, r.cost_center): r.total for r in out.collect()}
-    assert set(totals) == {("2025-01", "A"), ("2025-01", "B"), (None, "A")}
-    assert abs(totals[("2025-01", "A")] + totals[("2025-01", "B")] - 1050) < 1e-4
-    assert abs(totals[(None, "A")] - 15) < 1e-4
-    assert totals[("2025-01", "A")] > totals[("2025-01", "B")]
+    out = planning.overhead_allocation(lines, centers)
+    assert {(r.period, r.cost_center): (r.direct, r.overhead, r.total) for r in out.collect()} == {
+        ("2025-01", "A"): (600, 1_200_000, 1_200_600), ("2025-01", "B"): (400, 800_000, 800_400),
+        (None, "A"): (10, 5, 15), ("2025-02", "B"): (-5, 0, -5), ("2025-02", None): (0, 70, 70)}
 
 
-def test_forecast_follows_a_linear_trend(spark):
-    import datetime as dt
+def test_outliers_with_many_equal_amounts(spark):
+    # Made-up lines: median 10 and MAD 1 in A; no spread in B; too few lines in C.
+    amounts = {"A": [10] * 5 + [9] * 4 + [11] * 4 + [16, 15, 4, 4], "B": [7] * 9 + [900], "C": [1, 2, 3, 4, 500]}
+    rows = [("2025-01", i, c, "x", a) for c, values in amounts.items() for i, a in enumerate(values)]
+    lines = spark.createDataFrame(rows, "period string, position long, cost_center string, concept string, amount long")
+    got = sorted((r.cost_center, r.amount, r.median, r.mad, r.n) for r in cost_outlier_lines(lines).collect())
+    assert got == [("A", 4, 10, 1, 17), ("A", 4, 10, 1, 17), ("A", 16, 10, 1, 17)]
+
+
+def test_shares_of_very_large_amounts_add_up(spark):
+    amounts = [2**56 + 12_345, -(2**57) - 7, 1, 0, 99]
+    rows = spark.createDataFrame([(i, 202501, a) for i, a in enumerate(amounts)], "line_id long, period_id long, amount long")
+    sums = {r.line_id: r.total for r in largest_remainder_allocation(rows).groupBy("line_id").agg(F.sum("share").alias("total")).collect()}
+    assert sums == dict(enumerate(amounts))
+
+
+def test_accounts_with_a_line_break_are_malformed(spark):
+    rows = spark.createDataFrame([(1, "4110102102\n", 202501, 5), (2, "4110102102", 202501, 5)],
+                                 "line_id long, account string, period_id long, amount long").withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    calendar = spark.createDataFrame([(202501,)], "period_id long")
+    assert [(r.line_id, r.reason) for r in revenue_validation(rows, calendar).collect()] == [(1, "malformed_account")]
+
 
+def test_stored_loads_survive_a_stopped_merge(spark, tmp_path):
+    # Made-up loads: line 1 is corrected twice, the middle version arrives last.
+    def batch(*rows):
+        return spark.createDataFrame([(i, 202501, "a", 1, amount, dt.datetime(2025, 1, day)) for i, day, amount in rows],
+                                     "line_id long, period_id long, account string, carried long, amount long, loaded_at timestamp")
+
+    loads = history.StoredLoads(spark, str(tmp_path))
+    loads.merge(batch((1, 1, 10), (2, 1, 20), (2, 1, 20)))
+    loads.store.write(batch((1, 9, 30)))  # stopped before the commit
+    assert sorted((r.line_id, r.amount) for r in loads.current().collect()) == [(1, 10), (2, 20)]
+    for rows in ([(1, 9, 30)], [(1, 9, 30)], [(1, 5, 25)]):
+        loads.merge(batch(*rows))
+    for _ in range(2):
+        assert sorted((r.line_id, r.amount) for r in loads.current().collect()) == [(1, 30), (2, 20)]
+        assert sorted((r.line_id, r.version, r.amount, r.valid_to and r.valid_to.day, r.is_current) for r in loads.history().collect()) == [
+            (1, 1, 10, 5, False), (1, 2, 25, 9, False), (1, 3, 30, None, True), (2, 1, 20, None, True)]
+        loads.compact()
+
+
+def test_a_lookup_that_grew_is_checked_again(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "t"))
+    assert fits_broadcast(spark.read.schema("id long").parquet(str(tmp_path / "t")), 100)
+    spark.range(1000).write.mode("append").parquet(str(tmp_path / "t"))
+    assert not fits_broadcast(spark.read.schema("id long").parquet(str(tmp_path / "t")), 100)
+
+
+def test_forecast_follows_a_linear_trend(spark):
     # Made-up ledger: revenue grows by 10 every month, so the forecast continues the line.
     rows = [(dt.date(2024, m, 1), "UNIT", 1000 + 10 * (m - 1)) for m in range(1, 13)]
     ledger_rows = spark.createDataFrame(rows, "period_date date, functional_unit string, amount long")

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerspark.jobs import ledger
+from ledgerspark.jobs import ledger, streams
 from ledgerspark.plans import revenue
 from ledgerspark.sources.store import PublishedTable
 from ledgerspark.sources.tables import Tables
@@ -82,3 +82,19 @@ def test_monthly_totals_stream_matches_batch(spark, arriving):
         ls.run_upserts(totals, table, ["period", "functional_unit"], os.path.join(work, "ck")).awaitTermination()
     batch = ls.monthly_revenue_totals(t.revenue, t.accounts, t.calendar)
     assert spark_rows(table.read()) == spark_rows(batch)
+
+
+@pytest.mark.parametrize("job, batch, table", [
+    (streams.revenue_ledger_stream, ledger.revenue_ledger, "revenue"), (streams.cost_ledger_stream, ledger.cost_ledger, "cost_matrix"),
+    (streams.exception_stream, ledger.unclassified_accounts, "revenue")])
+def test_stream_jobs_read_part_files_and_go_on_where_they_ended(spark, tmp_path, job, batch, table):
+    source, folder = os.path.join(data_root(), "sf0.001"), str(tmp_path)
+    for name in ("calendar", "centers", "concepts", "accounts"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    rows = getattr(Tables(spark, source), table)
+    early, late = rows.where("hash(period_id) % 2 = 0" if table == "revenue" else "position % 2 = 0"), None
+    late = rows.exceptAll(early)
+    target = os.path.join(folder, f"{table}.parquet")
+    for part in (early, late):
+        part.repartition(2).write.mode("append").parquet(target)
+        assert spark_rows(job(spark, folder)) == spark_rows(batch(spark, folder))
