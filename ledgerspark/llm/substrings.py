@@ -34,7 +34,6 @@ ANCHOR_WORDS = 8
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _ROW = ["id", "digest"]
-_RUN = ["anchor", "run"]
 
 
 class WordHashes:
@@ -93,19 +92,19 @@ def _runs(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(rows: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """The single windows (anchor, run, at, hash) of ``runs``, read from their texts."""
-    part = "struct<anchor:long,run:long,at:int,hash:long>"
+    """(run, hashes): the hash of every window of ``runs``, read from their texts."""
+    part = pa.struct([("run", pa.int64()), ("hashes", pa.list_(pa.int64()))])
 
-    @F.arrow_udf(f"array<{part}>")
+    @F.arrow_udf("array<struct<run:long,hashes:array<long>>>")
     def hashed(texts: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
-        for text, wanted in zip(texts, runs.to_pylist()):
+        for text, wanted in zip(texts, runs):
             hashes = WordHashes(text.as_py().encode().split())
-            out.append([{"anchor": r["anchor"], "run": r["run"], "at": at, "hash": h} for r in wanted
-                        for at, h in enumerate(hashes.of(r["start"] + np.arange(r["windows"]), window).view(np.int64).tolist())])
-        return pa.array(out, pa.list_(pa.struct([("anchor", pa.int64()), ("run", pa.int64()), ("at", pa.int32()), ("hash", pa.int64())])))
+            out.append([{"run": r["run"], "hashes": hashes.of(r["start"] + np.arange(r["windows"]), window).view(np.int64)}
+                        for r in wanted.as_py()])
+        return pa.array(out, pa.list_(part))
 
-    wanted = runs.groupBy(*_ROW).agg(F.collect_list(F.struct(*_RUN, "start", "windows")).alias("wanted"))
+    wanted = runs.groupBy(*_ROW).agg(F.collect_list(F.struct("run", "start", "windows")).alias("wanted"))
     # Rows with the same key hold the same text: one of them is enough.
     texts = rows.join(wanted, _ROW).select(*_ROW, "text", "wanted").dropDuplicates(_ROW)
     return texts.select(F.explode(hashed("text", "wanted")).alias("w")).select("w.*")
@@ -117,18 +116,18 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     runs = _runs(rows, window)
     repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
     runs = runs.join(repeated, "anchor", "left_semi").checkpoint()
-    first = F.min(F.struct(*_ROW, "start")).alias("first")
-    distinct = runs.groupBy(*_RUN, "windows").agg(F.count(F.lit(1)).alias("copies"), first)
+    # Equal runs hold the same words, so any place of theirs will do.
+    anyone = [F.first(c).alias(c) for c in ("anchor", *_ROW, "start", "windows")]
+    distinct = runs.groupBy("run").agg(F.count(F.lit(1)).alias("copies"), *anyone)
     single = distinct.where("copies = 1").select("anchor").distinct()
-    unsettled = distinct.join(single, "anchor", "left_semi").select(*_RUN, "windows", "first.*")
-    windows = _windows(rows, unsettled, window).checkpoint()
-    twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("runs")).where("runs > 1").select("hash")
-    parts = windows.join(twice, "hash", "left_semi").groupBy(*_RUN).agg(F.collect_list("at").alias("parts"))
-    whole = distinct.where("copies > 1").select(*_RUN, F.lit(True).alias("whole"))
-    settled = whole.join(parts, _RUN, "full")
+    unsettled = distinct.join(single, "anchor", "left_semi")
+    windows = _windows(rows, unsettled, window).checkpoint().select("run", F.posexplode("hashes").alias("at", "hash"))
+    twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("hash")
+    parts = windows.join(twice, "hash", "left_semi").groupBy("run").agg(F.collect_list("at").alias("parts"))
+    whole = distinct.where("copies > 1").select("run", F.lit(True).alias("whole"))
     spans = F.when(F.col("whole"), F.array(F.struct("start", "windows"))).otherwise(
         F.transform("parts", lambda at: F.struct((F.col("start") + at).alias("start"), F.lit(1).alias("windows"))))
-    return (runs.join(settled, _RUN).select(*_ROW, F.explode(spans).alias("span")).distinct()
+    return (runs.join(whole.join(parts, "run", "full"), "run").select(*_ROW, F.explode(spans).alias("span")).distinct()
             .groupBy(*_ROW).agg(F.collect_list("span").alias("spans")))
 
 
