@@ -51,10 +51,17 @@ def spans_of(text: str, vocabulary_path: str) -> list[tuple[int, int, int]]:
     known = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     known += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     known += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    covered = sorted((start, end) for start, _, end in known)
-    found = []
+    covered: list[list[int]] = []  # ascending and apart, so that one pass over the text is enough
+    for start, _, end in sorted(known):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(end, covered[-1][1])
+        else:
+            covered.append([start, end])
+    found, at = [], 0
     for m in _LONG_STRING.finditer(text):
-        if _KNOWN.fullmatch(m[0]) or any(start < m.end() and m.start() < end for start, end in covered):
+        while at < len(covered) and covered[at][1] <= m.start():
+            at += 1
+        if at < len(covered) and covered[at][0] < m.end() or _KNOWN.fullmatch(m[0]):
             continue
         # Vocabularies hold few words in capitals: those are judged in lower case.
         string = m[0].lower() if m[0].isupper() and m[0].isalpha() else m[0]
