@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import ledger
 from ledgerspark.jobs.ledger import _tables
-from ledgerspark.plans import allocation, audit, cost, history, planning, revenue, summaries
+from ledgerspark.plans import allocation, audit, cost, history, labels, planning, revenue, summaries
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as REV
 
 AS_OF_CUTOFF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -195,3 +195,29 @@ def capitation_weight_drift(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     lines = t.revenue.select("line_id", "loaded_at", "period_id", "account", "amount")
     return allocation.capitation_weight_drift(history.latest_versions(lines), t.calendar, REV)
+
+
+def budget_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual cost against budget per month, unit and category."""
+    return summaries.budget_variance(ledger.cost_ledger(spark, folder), _tables(spark, folder).budget)
+
+
+def income_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly income statement with the months side by side and subtotals."""
+    return summaries.income_statement(ledger.report_rows(spark, folder))
+
+
+def revenue_price_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly change of each account's monthly revenue, by volume and price."""
+    t = _tables(spark, folder)
+    return summaries.revenue_price_volume(history.latest_versions(t.revenue), t.calendar)
+
+
+def label_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely lookup entries for cost centres and accounts that no lookup knows."""
+    t = _tables(spark, folder)
+    centers = labels.label_suggestions(ledger.cost_ledger(spark, folder), "cost_center", t.centers, "cost_center")
+    accounts = labels.label_suggestions(ledger.allocate_by_weights(spark, folder), "account", t.accounts, "account",
+                                        number_text=True)
+    return (centers.select(F.lit("center").alias("kind"), "*")
+            .unionByName(accounts.select(F.lit("account").alias("kind"), "*")))

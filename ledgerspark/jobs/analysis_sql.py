@@ -305,3 +305,79 @@ SELECT year, account, weight, revenue,
   CASE WHEN total <> 0 THEN CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) END AS actual_share,
   CASE WHEN total <> 0 THEN CAST(revenue AS DOUBLE) / CAST(total AS DOUBLE) END - weight AS drift
 FROM j"""
+
+BUDGET_VARIANCE_SQL = f"""WITH {COST_LEDGER_CTE},
+a AS (SELECT period, functional_unit, category, CAST(coalesce(sum(amount), 0) AS BIGINT) AS actual
+      FROM cost_ledger GROUP BY ALL),
+b AS (SELECT period, functional_unit, category, CAST(coalesce(sum(amount), 0) AS BIGINT) AS budget
+      FROM budget GROUP BY ALL),
+j AS (SELECT CASE WHEN actual IS NULL THEN b.period ELSE a.period END AS period,
+        CASE WHEN actual IS NULL THEN b.functional_unit ELSE a.functional_unit END AS functional_unit,
+        CASE WHEN actual IS NULL THEN b.category ELSE a.category END AS category,
+        coalesce(actual, 0) AS actual, coalesce(b.budget, 0) AS budget
+      FROM a FULL JOIN b ON a.period IS NOT DISTINCT FROM b.period
+        AND a.functional_unit IS NOT DISTINCT FROM b.functional_unit AND a.category IS NOT DISTINCT FROM b.category)
+SELECT *, actual - budget AS variance,
+  CASE WHEN budget <> 0 THEN CAST(actual - budget AS DOUBLE) / CAST(budget AS DOUBLE) END AS variance_ratio
+FROM j"""
+
+_STATEMENT_SUMS = ",\n  ".join(
+    [f"CAST(coalesce(sum(signed_amount) FILTER (month(period_date) = {m}), 0) AS BIGINT) AS m{m:02}" for m in range(1, 13)]
+    + ["CAST(coalesce(sum(signed_amount), 0) AS BIGINT) AS total"])
+
+
+def _statement_level(level: str, keys: int) -> str:
+    columns = ["functional_unit", "category", "concept"]
+    shown = ", ".join([c if i < keys else f"NULL AS {c}" for i, c in enumerate(columns)])
+    return (f"SELECT CAST(year(period_date) AS INTEGER) AS year, '{level}' AS level, {shown},\n  {_STATEMENT_SUMS}\n"
+            f"FROM report GROUP BY {', '.join(['year(period_date)', *columns[:keys]])}")
+
+
+INCOME_STATEMENT_SQL = f"WITH {REPORT_CTE}\n" + "\nUNION ALL\n".join(
+    _statement_level(level, keys) for level, keys in (("concept", 3), ("category", 2), ("unit", 1), ("year", 0)))
+
+REVENUE_PRICE_VOLUME_SQL = f"""WITH cur AS ({CURRENT_REVENUE_LINES_SQL}),
+months AS (SELECT DISTINCT period_id FROM calendar WHERE period_id - 100 IN (SELECT period_id FROM calendar)),
+s AS (
+  SELECT m.period_id, c.account,
+    CAST(coalesce(sum(carried) FILTER (c.period_id = m.period_id), 0) AS HUGEINT) AS quantity,
+    CAST(coalesce(sum(carried) FILTER (c.period_id < m.period_id), 0) AS HUGEINT) AS prior_quantity,
+    CAST(coalesce(sum(amount) FILTER (c.period_id = m.period_id), 0) AS HUGEINT) AS revenue,
+    CAST(coalesce(sum(amount) FILTER (c.period_id < m.period_id), 0) AS HUGEINT) AS prior_revenue
+  FROM months m JOIN cur c ON c.period_id IN (m.period_id, m.period_id - 100)
+  WHERE c.account IS NOT NULL GROUP BY m.period_id, c.account),
+e AS (SELECT *, revenue - prior_revenue AS change, (quantity - prior_quantity) * prior_revenue AS product FROM s),
+v AS (SELECT *, CASE WHEN prior_quantity = 0 THEN change
+        ELSE sign(product) * sign(prior_quantity) * (abs(product) // abs(prior_quantity)) END AS volume_effect FROM e)
+SELECT period_id, account, CAST(quantity AS BIGINT) AS quantity, CAST(prior_quantity AS BIGINT) AS prior_quantity,
+  CAST(revenue AS BIGINT) AS revenue, CAST(prior_revenue AS BIGINT) AS prior_revenue, CAST(change AS BIGINT) AS change,
+  CAST(volume_effect AS BIGINT) AS volume_effect, CAST(change - volume_effect AS BIGINT) AS price_effect
+FROM v"""
+
+_USABLE_SHEET = f"""SELECT DISTINCT * FROM cost_matrix
+  WHERE cost_center <> '' AND cost_center NOT IN ({_SUBTOTALS}) AND position IS NOT NULL
+    AND period IN (SELECT period FROM calendar)"""
+_USABLE_LINES = f"""SELECT * FROM ({CURRENT_REVENUE_LINES_SQL})
+  WHERE regexp_full_match(account, '[0-9]{{10}}') AND amount IS NOT NULL
+    AND period_id IN (SELECT period_id FROM calendar)"""
+
+MONTH_END_CLOSE_SQL = (f"WITH sheet AS ({_USABLE_SHEET}),\nrev AS ({_USABLE_LINES}),\n"
+                       + REPORT_CTE.replace("FROM cost_matrix", "FROM sheet").replace("FROM revenue ", "FROM rev ")
+                       + "\nSELECT * FROM report")
+
+_PLAIN = r"trim(regexp_replace(lower(strip_accents({0})), '[\s\x{{A0}}\x{{2000}}-\x{{200A}}\x{{3000}}]+', ' ', 'g'))"
+
+
+def _suggestions(kind: str, lines: str, label: str, lookup: str, likeness: str) -> str:
+    return f"""SELECT '{kind}' AS kind, u.label, k.suggestion, u.lines, u.amount
+FROM (SELECT {label} AS label, count(*) AS lines, CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount FROM {lines}
+      WHERE {label} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {lookup} k WHERE k.{label} = {lines}.{label})
+      GROUP BY {label}) u
+LEFT JOIN (SELECT DISTINCT {label} AS suggestion FROM {lookup} WHERE {label} IS NOT NULL) k
+  ON {likeness.format('u.label')} = {likeness.format('k.suggestion')}"""
+
+
+LABEL_MATCH_SUGGESTIONS_SQL = (
+    f"WITH {COST_LEDGER_CTE},\n{ALLOCATED_CTE}\n" + _suggestions("center", "cost_ledger", "cost_center", "centers", _PLAIN)
+    + "\nUNION ALL\n" + _suggestions("account", "allocated", "account", "accounts",
+                                      f"regexp_replace({_PLAIN}, '[.]0$', '')"))

@@ -1,6 +1,6 @@
 """Runnable jobs over a folder of input tables: the ledgers and their steps.
 
-Each job takes a ``SparkSession`` and the folder holding the six input
+Each job takes a ``SparkSession`` and the folder holding the input
 tables (``<folder>/<table>.parquet``) and returns a lazy DataFrame.
 """
 

@@ -50,6 +50,13 @@ def financial_report_restart(spark: SparkSession, folder: str) -> DataFrame:
     return again.read("report")
 
 
+def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the books: publish the report over usable rows, with its exception
+    list and the rejected rows; returns the published report read back."""
+    tables = _tables(spark, folder)
+    return report_plan.close_month(tables, output_root(spark, "month_end_close", folder)).read("report")
+
+
 def exception_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Store the unclassified-account list, replacing the previous one."""
     table = PublishedTable(spark, output_root(spark, "exception_sink", folder))

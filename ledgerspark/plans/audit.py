@@ -18,6 +18,8 @@ from ledgerspark.operators.setops import repeated_rows
 from ledgerspark.plans.allocation import allocated_total
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
 
+COPIES_AT_ONCE = 10_000
+
 
 def lookup_duplicate_audit(calendar: DataFrame, centers: DataFrame, concepts: DataFrame,
                            accounts: DataFrame) -> DataFrame:
@@ -53,16 +55,9 @@ def _first_reason(checks: list[tuple[str, F.Column]]) -> F.Column:
     return out
 
 
-def cost_matrix_validation(wide: DataFrame, calendar: DataFrame,
-                           rules: CostRules = DEFAULT_COST_RULES) -> DataFrame:
-    """Cost-sheet rows the ledger cannot use, each with its first failing check.
-
-    Of k identical rows that pass the other checks, k - 1 are reported as
-    repeated. Repeats are found through a row hash first (see
-    ``repeated_rows``), so full sheet rows are shuffled only when they may
-    be repeats, and a row repeated a million times is combined on the map
-    side instead of being gathered in one task.
-    """
+def checked_cost_rows(wide: DataFrame, calendar: DataFrame, rules: CostRules = DEFAULT_COST_RULES) -> DataFrame:
+    """The cost sheet with ``reason``, the first check that a row fails; null
+    for usable rows. Repeats are not looked for."""
     known = maybe_broadcast(calendar.select(F.col("period").alias("__p")).distinct())
     flagged = wide.join(known, wide["period"] == known["__p"], "left").withColumn(
         "__known", F.col("__p").isNotNull()).drop("__p")
@@ -76,19 +71,34 @@ def cost_matrix_validation(wide: DataFrame, calendar: DataFrame,
         ("unknown_period", ~F.col("__known")),
         ("null_position", F.col("position").isNull()),
     ])
-    checked = flagged.withColumn("reason", reason)
+    return flagged.withColumn("reason", reason).drop("__known")
+
+
+def cost_matrix_validation(wide: DataFrame, calendar: DataFrame,
+                           rules: CostRules = DEFAULT_COST_RULES) -> DataFrame:
+    """Cost-sheet rows the ledger cannot use, each with its first failing check.
+
+    Of k identical rows that pass the other checks, k - 1 are reported as
+    repeated. Repeats are found through a row hash first (see
+    ``repeated_rows``), so full sheet rows are shuffled only when they may
+    be repeats, and a row repeated a million times is combined on the map
+    side instead of being gathered in one task.
+    """
+    checked = checked_cost_rows(wide, calendar, rules)
     failed = checked.filter(F.col("reason").isNotNull()).select("period", "position", "cost_center", "reason")
-    passing = checked.filter(F.col("reason").isNull()).drop("reason", "__known")
-    repeats = repeated_rows(passing, "__n")
-    repeated = repeats.select("period", "position", "cost_center",
-                              F.explode(F.sequence(F.lit(2), F.col("__n"))).alias("__i")).select(
-        "period", "position", "cost_center", F.lit("repeated").alias("reason"))
+    repeats = repeated_rows(checked.filter(F.col("reason").isNull()).drop("reason"), "__n")
+    # One row per extra copy, dealt in blocks so that no array grows with their number.
+    blocks = repeats.select("period", "position", "cost_center", "__n",
+                            F.explode(F.sequence(F.lit(2), F.col("__n"), F.lit(COPIES_AT_ONCE))).alias("__from"))
+    last = F.least(F.col("__n"), F.col("__from") + (COPIES_AT_ONCE - 1))
+    repeated = blocks.select("period", "position", "cost_center", F.lit("repeated").alias("reason"),
+                             F.explode(F.sequence("__from", last)).alias("__i")).drop("__i")
     return failed.unionByName(repeated)
 
 
-def revenue_validation(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Revenue rows with an unusable account, month or amount, with the first
-    failing check."""
+def checked_revenue(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Revenue rows with ``reason``, the first check of account, month and
+    amount that a row fails; null for usable rows."""
     known = maybe_broadcast(calendar.select(F.col("period_id").alias("__pid")).distinct())
     flagged = revenue.join(known, revenue["period_id"] == known["__pid"], "left")
     account = F.col("account")
@@ -99,7 +109,13 @@ def revenue_validation(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
         ("unknown_period", F.col("__pid").isNull()),
         ("null_amount", F.col("amount").isNull()),
     ])
-    return flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+    return flagged.withColumn("reason", reason).drop("__pid")
+
+
+def revenue_validation(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Revenue rows with an unusable account, month or amount, with the first
+    failing check."""
+    return checked_revenue(revenue, calendar).filter(F.col("reason").isNotNull()).select(
         "line_id", "loaded_at", "account", "period_id", "reason")
 
 

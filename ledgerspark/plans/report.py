@@ -9,13 +9,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.setops import union_all
-from ledgerspark.plans import cost, revenue
+from ledgerspark.operators.setops import distinct_rows, union_all
+from ledgerspark.plans import audit, cost, history, revenue
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
-from ledgerspark.session import as_utc
+from ledgerspark.session import as_utc, use_shared_checkpoint_dir
 from ledgerspark.sources.store import PublishedSet, split_value_in, without_values
 from ledgerspark.sources.tables import Tables
 
+
 def financial_report(cost_ledger: DataFrame, revenue_ledger: DataFrame) -> DataFrame:
     """Cost lines and revenue lines stacked, no aggregation or order."""
     return union_all(cost_ledger, revenue_ledger)
@@ -56,6 +57,35 @@ def publish_financial_report(tables: Tables, root: str, loaded_before: dt.dateti
     return out
 
 
+def close_month(tables: Tables, root: str, cost_rules: CostRules = DEFAULT_COST_RULES,
+                revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> PublishedSet:
+    """Publish the report over usable rows, each counted once.
+
+    Of every revenue line the latest version counts; if that one is unusable,
+    no older version takes its place. Of identical cost rows one counts. The
+    result has the tables ``report`` (split by period), ``exceptions``,
+    ``rejected_revenue`` and ``rejected_costs``, the last two with reasons.
+    All four become current in one step, so a run that fails leaves the
+    earlier ones as they were.
+    """
+    use_shared_checkpoint_dir(tables.spark)
+    out = PublishedSet(tables.spark, root)
+    # Three outputs need the latest versions: they are picked once.
+    lines = audit.checked_revenue(history.latest_versions(tables.revenue), tables.calendar).checkpoint()
+    sheet = audit.checked_cost_rows(tables.cost_matrix, tables.calendar, cost_rules)
+    usable_lines = lines.where(F.col("reason").isNull()).drop("reason")
+    usable_sheet = distinct_rows(sheet.where(F.col("reason").isNull()).drop("reason"))
+    report, exceptions = build_report(tables, usable_lines, usable_sheet, cost_rules, revenue_rules)
+    rejected = lines.where(F.col("reason").isNotNull())
+    out.commit({
+        "report": [out.write_split(report, "period")],
+        "exceptions": [out.write(exceptions)],
+        "rejected_revenue": [out.write(rejected)],
+        "rejected_costs": [out.write(audit.cost_matrix_validation(tables.cost_matrix, tables.calendar, cost_rules))],
+    })
+    return out
+
+
 def refresh_report_periods(tables: Tables, root: str,
                            cost_rules: CostRules = DEFAULT_COST_RULES,
                            revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> int:

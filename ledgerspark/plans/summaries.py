@@ -203,3 +203,71 @@ def unit_cost_per_service(current_revenue: DataFrame, cost_ledger: DataFrame, ac
     return joined.select(
         "period_date", "cost_center", n.alias("services"), cost.alias("cost"),
         F.when(n != 0, cost.cast("double") / n.cast("double")).alias("cost_per_service"))
+
+
+def budget_variance(cost_ledger: DataFrame, budget: DataFrame) -> DataFrame:
+    """Actual cost against budget per month, unit and category.
+
+    Both sides are stacked and summed in one grouping, so that null keys meet
+    and a group found on one side only still appears.
+    """
+    key, nothing = ["period", "functional_unit", "category"], F.lit(None).cast("long")
+    actual = cost_ledger.select(*key, F.col("amount").alias("actual"), nothing.alias("budget"))
+    planned = budget.select(*key, nothing.alias("actual"), F.col("amount").alias("budget"))
+    sums = actual.unionByName(planned).groupBy(*key).agg(
+        sum_or_zero("actual").alias("actual"), sum_or_zero("budget").alias("budget"))
+    variance = F.col("actual") - F.col("budget")
+    return sums.select(*key, "actual", "budget", variance.alias("variance"),
+                       (variance.cast("double") / F.nullif(F.col("budget"), F.lit(0)).cast("double")).alias("variance_ratio"))
+
+
+def income_statement(report: DataFrame) -> DataFrame:
+    """Signed amounts per year with the months side by side, at four levels:
+    concept, category, functional unit and year.
+
+    The report is summed once per concept; the subtotals are rolled up from
+    those few rows. Undated lines have a null year and count in ``total`` only.
+    """
+    key = ["year", "functional_unit", "category", "concept"]
+    months = {f"m{m:02}": F.when(F.month("period_date") == m, F.col("signed_amount")) for m in range(1, 13)}
+    per_concept = report.withColumn("year", F.year("period_date")).groupBy(*key).agg(
+        *[sum_or_zero(amount).alias(m) for m, amount in months.items()], sum_or_zero("signed_amount").alias("total"))
+    rolled = per_concept.rollup(*key).agg(F.grouping_id().alias("__finer"),
+                                          *[sum_or_zero(c).alias(c) for c in [*months, "total"]])
+    # One bit for each key column that a subtotal leaves out; all four make the grand total.
+    level = (F.when(F.col("__finer") == 0, "concept").when(F.col("__finer") == 1, "category")
+             .when(F.col("__finer") == 3, "unit").when(F.col("__finer") == 7, "year"))
+    return rolled.withColumn("level", level).where(F.col("level").isNotNull()).select(
+        "year", "level", *key[1:], *months, "total")
+
+
+def revenue_price_volume(current_lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each account's revenue change against the same month a year earlier, as
+    a volume effect (more or fewer services at last year's price) and a price
+    effect (the rest).
+
+    ``current_lines`` has one row per revenue line. Lines are summed per month
+    and account first; each sum then counts for its own month and as the prior
+    value of the month a year later, if the calendar knows both.
+    """
+    months = calendar.select("period_id").where(F.col("period_id").isNotNull()).distinct()
+    compared = months.join(months.select((F.col("period_id") + 100).alias("period_id")), "period_id")
+    uses = compared.select("period_id", F.explode(F.array(
+        F.struct(F.col("period_id").alias("source"), F.lit(False).alias("prior")),
+        F.struct((F.col("period_id") - 100).alias("source"), F.lit(True).alias("prior")))).alias("use"))
+    uses = uses.select("period_id", "use.*")
+    monthly = (current_lines.where(F.col("account").isNotNull()).groupBy(F.col("period_id").alias("source"), "account")
+               .agg(sum_or_zero("carried").alias("quantity"), sum_or_zero("amount").alias("revenue")))
+
+    def total(of: str, prior: bool):
+        return sum_or_zero(F.when(F.col("prior") == prior, F.col(of)))
+
+    both = monthly.join(uses, "source").groupBy("period_id", "account").agg(
+        total("quantity", False).alias("quantity"), total("quantity", True).alias("prior_quantity"),
+        total("revenue", False).alias("revenue"), total("revenue", True).alias("prior_revenue"))
+    changed = both.withColumn("change", F.col("revenue") - F.col("prior_revenue"))
+    # Decimals keep the product exact; "div" truncates toward zero.
+    volume = F.expr("CAST(quantity - prior_quantity AS DECIMAL(19, 0)) * CAST(prior_revenue AS DECIMAL(19, 0)) "
+                    "div CAST(nullif(prior_quantity, 0) AS DECIMAL(19, 0))")
+    return (changed.withColumn("volume_effect", F.coalesce(volume, F.col("change")))
+            .withColumn("price_effect", F.col("change") - F.col("volume_effect")))

@@ -1,4 +1,4 @@
-"""Declared schemas of the six input tables and typed Parquet readers.
+"""Declared schemas of the input tables and typed Parquet readers.
 
 Reading with a declared schema, instead of inferring one, keeps account codes
 as text and fails early when a file holds a column of another type. Parquet
@@ -58,6 +58,14 @@ ACCOUNTS_SCHEMA = T.StructType([
     T.StructField("cost_center", _S),
 ])
 
+BUDGET_SCHEMA = T.StructType([
+    T.StructField("budget_id", _L),
+    T.StructField("period", _S),
+    T.StructField("functional_unit", _S),
+    T.StructField("category", _S),
+    T.StructField("amount", _L),
+])
+
 SCHEMAS = {
     "cost_matrix": COST_MATRIX_SCHEMA,
     "revenue": REVENUE_SCHEMA,
@@ -65,6 +73,7 @@ SCHEMAS = {
     "centers": CENTERS_SCHEMA,
     "concepts": CONCEPTS_SCHEMA,
     "accounts": ACCOUNTS_SCHEMA,
+    "budget": BUDGET_SCHEMA,
 }
 
 
@@ -87,7 +96,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The six input tables of one data folder, read lazily by name."""
+    """The input tables of one data folder, read lazily by name."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

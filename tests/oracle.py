@@ -9,7 +9,7 @@ import os
 import duckdb
 import pyarrow as pa
 
-INPUT_TABLES = ("cost_matrix", "revenue", "calendar", "centers", "concepts", "accounts")
+INPUT_TABLES = ("cost_matrix", "revenue", "calendar", "centers", "concepts", "accounts", "budget")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -37,6 +37,11 @@ CASES = [
     (analysis.capitation_cost_per_enrolee, asql.CAPITATION_COST_PER_ENROLEE_SQL),
     (analysis.unit_cost_per_service, asql.UNIT_COST_PER_SERVICE_SQL),
     (analysis.capitation_weight_drift, asql.CAPITATION_WEIGHT_DRIFT_SQL),
+    (analysis.budget_variance, asql.BUDGET_VARIANCE_SQL),
+    (analysis.income_statement, asql.INCOME_STATEMENT_SQL),
+    (analysis.revenue_price_volume, asql.REVENUE_PRICE_VOLUME_SQL),
+    (analysis.label_match_suggestions, asql.LABEL_MATCH_SUGGESTIONS_SQL),
+    (publishing.month_end_close, asql.MONTH_END_CLOSE_SQL),
     (versions.revenue_ledger_current, asql.REVENUE_LEDGER_CURRENT_SQL),
     (publishing.dropped_cost_lines, asql.DROPPED_COST_LINES_SQL),
     (publishing.cost_matrix_validation, asql.COST_MATRIX_VALIDATION_SQL),
