@@ -5,9 +5,11 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.jobs.ledger import _tables
 from ledgerspark.jobs.publishing import output_root
+from ledgerspark.operators.columns import rename_columns
 from ledgerspark.plans import report as report_plan
 from ledgerspark.rules import MAX_SHEET_ROWS, REPORT_COLUMNS, REPORT_HEADERS
 from ledgerspark.sources.store import PublishedSet, PublishedTable, new_version_id
@@ -27,8 +29,10 @@ def export_report(report: DataFrame, root: str, max_rows: int = MAX_SHEET_ROWS)
     store.commit({"report": [store.write_split(report.select(*REPORT_COLUMNS), "period")]})
     table = store.read("report")
     folder = posixpath.join(root, "workbooks", new_version_id())
-    summary = write_workbooks(table, folder, ["period", "functional_unit"],
-                              headers=REPORT_HEADERS, sheet="Informe", max_rows=max_rows)
+    headers = dict(zip(REPORT_COLUMNS, REPORT_HEADERS))
+    keys = ["period", "functional_unit"]
+    keyed = rename_columns(table, headers).withColumns({k: F.col(headers[k]) for k in keys})
+    summary = write_workbooks(keyed, folder, keys, sheet="Informe", max_rows=max_rows, columns=REPORT_HEADERS)
     index = PublishedTable(spark, posixpath.join(root, "workbook_index"))
     index.publish(summary)
     return table, index

@@ -196,18 +196,15 @@ def _part(value) -> str:
 WRITE_SUMMARY = "path string, rows long, sheets int"
 
 
-def write_workbooks(df: DataFrame, root: str, by: Sequence[str], headers: Sequence[str] | None = None,
+def write_workbooks(df: DataFrame, root: str, by: Sequence[str],
                     sheet: str = "Hoja1", max_rows: int = MAX_SHEET_ROWS,
                     num_tasks: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Write one workbook per distinct value of ``by`` (nulls included) below
-    ``root``, with ``headers`` over ``columns`` (all columns of ``df`` by
-    default). Returns a lazy summary (one row per workbook: path, rows,
-    sheets); the files are written when it is evaluated.
+    ``root``, with ``columns`` (all columns of ``df`` by default) under their
+    names. Returns a lazy summary (one row per workbook: path, rows, sheets);
+    the files are written when it is evaluated.
     """
     cols = list(columns) if columns is not None else df.columns
-    heads = list(headers) if headers is not None else cols
-    if len(heads) != len(cols):
-        raise ValueError("one header per column is needed")
     n = num_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     root = root.rstrip("/")
     parted = df.repartition(n, *by).sortWithinPartitions(*by)
@@ -242,7 +239,7 @@ def write_workbooks(df: DataFrame, root: str, by: Sequence[str], headers: Sequen
                     fs.create_dir(inner_folder, recursive=True)
                     tmp = posixpath.join(inner_folder, f"_workbook.xlsx.{attempt}.tmp")
                     state.update(key=key, path=path, fs=fs, tmp=tmp, stream=fs.open_output_stream(tmp))
-                    state["writer"] = xlsx.WorkbookWriter(state["stream"], heads, sheet, max_rows)
+                    state["writer"] = xlsx.WorkbookWriter(state["stream"], cols, sheet, max_rows)
                 state["writer"].write([row[c] for c in cols])
         finish()
         if done:

@@ -8,13 +8,16 @@ import zipfile
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerspark.jobs import ledger
+from ledgerspark.jobs.exports import export_report
 from ledgerspark.plans import report as report_plan
 from ledgerspark.sources import xlsx
 from ledgerspark.sources.store import PublishedSet, PublishedTable, without_values
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workbook import read_workbooks, write_workbooks
+from tests.builders import GOLDEN_REPORT
 from tests.conftest import data_root
 from tests.oracle import spark_rows
 
@@ -45,6 +48,18 @@ def test_workbook_round_trip(spark):
     assert spark_rows(back) == spark_rows(want)
 
 
+def test_exported_workbooks_have_report_headers_groups_and_dates(spark, tmp_path):
+    report = spark.createDataFrame(GOLDEN_REPORT, "period_date date, period string, functional_unit string, "
+                                   "cost_center string, concept string, amount long, category string, signed_amount long")
+    table, index = export_report(report, str(tmp_path))
+    assert spark_rows(table) == spark_rows(report)
+    assert index.read().count() == len({row[1:3] for row in GOLDEN_REPORT})  # one for each month and unit
+    back = read_workbooks(spark, str(tmp_path / "workbooks"), "Informe", T.StructType.fromDDL(
+        "FECHA date, MES string, `UNIDAD FUNCIONAL` string, `CENTRO DE COSTOS` string, ATRIBUTO string, VALOR long, "
+        "CLASIFICACION string, `VALOR PERSONALIZADO` long"))
+    assert spark_rows(back)[1] == spark_rows(report)[1]
+
+
 def test_workbook_rolls_over_to_new_sheets(spark):
     out = tempfile.mkdtemp(prefix="wb-")
     df = spark.range(7).select(F.lit("k").alias("book"), F.col("id"))

@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerspark.plans import summaries
+from ledgerspark.plans import audit, summaries
 from ledgerspark.plans.labels import label_suggestions, plain_label
 from ledgerspark.plans.report import close_month
 from ledgerspark.sources.store import PublishedSet
@@ -120,3 +120,28 @@ def test_month_end_counts_rows_once_and_publishes_all_or_nothing(spark, tmp_path
         with pytest.raises(RuntimeError):
             close_month(tables, str(tmp_path))
     assert {name: out.parts(name) for name in before} == before
+
+
+def test_running_results_changes_and_margins(spark):
+    jan, feb, mar = (dt.date(2025, m, 1) for m in (1, 2, 3))
+    report = spark.createDataFrame([
+        (jan, "a", "U", "c", "X", 10, "Ingresos", 10), (jan, "a", "U", "c", "Y", 4, "DIRECTO", -4),
+        (mar, "c", "U", "c", "Y", 5, "DIRECTO", -5), (feb, "b", "V", "c", "Y", 1, "DIRECTO", -1),
+        (dt.date(2026, 1, 1), "d", "U", "c", "X", 2, "Ingresos", 2), (None, "z", "U", "c", "X", 9, "Ingresos", 9)], REPORT)
+    ytd = summaries.year_to_date_result(report).where("functional_unit = 'U'").orderBy("period_date")
+    assert [(r.month, r.ytd) for r in ytd.collect()] == [(6, 6), (-5, 1), (2, 2)]
+    change = summaries.month_over_month_change(report.where("category = 'DIRECTO'")).where("functional_unit = 'U'")
+    # No cost in February: March has no previous month to compare with.
+    assert sorted((r.period_date, r.amount, r.previous) for r in change.collect()) == [(jan, 4, None), (mar, 5, None)]
+    margins = summaries.unit_margin_by_year(report).orderBy("year", "rank").collect()
+    assert [(r.year, r.functional_unit, r.margin, r.margin_ratio) for r in margins] == [
+        (2025, "U", 1, 0.1), (2025, "V", -1, None), (2026, "U", 2, 1.0)]
+
+
+def test_restated_months_count_corrected_lines_only(spark):
+    first, later = dt.datetime(2025, 2, 1, tzinfo=UTC), dt.datetime(2025, 2, 2, tzinfo=UTC)
+    loads = spark.createDataFrame([
+        (1, 1, "a", 1, 100, first), (1, 2, "a", 1, 70, later),  # corrected, and moved to month 2
+        (2, 1, "a", 1, 50, first), (2, 1, "a", 1, 50, first),   # a copy is no correction
+        (3, 2, "a", 1, None, first), (3, 2, "a", 1, 5, later)], REVENUE_SCHEMA)
+    assert [tuple(r) for r in audit.restated_periods(loads).collect()] == [(2, 2, 100, 75, -25)]

@@ -1,8 +1,10 @@
 """Streaming jobs over files that arrive in several batches, with restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -98,3 +100,27 @@ def test_stream_jobs_read_part_files_and_go_on_where_they_ended(spark, tmp_path,
     for part in (early, late):
         part.repartition(2).write.mode("append").parquet(target)
         assert spark_rows(job(spark, folder)) == spark_rows(batch(spark, folder))
+
+
+def test_weekly_totals_drop_rows_behind_the_watermark(spark, tmp_path):
+    """Deliveries made up for the test. The second one moves the watermark past
+    January, the third closes that week, and the last brings a row for it."""
+
+    def deliver(i, *days):
+        at = [dt.datetime(2025, month, day, tzinfo=dt.timezone.utc) for month, day in days]
+        n = len(at)
+        table = pa.table({"line_id": pa.array(range(n), pa.int64()), "period_id": pa.array([202501] * n, pa.int64()),
+                          "account": ["a"] * n, "carried": pa.array([1] * n, pa.int64()),
+                          "amount": pa.array([10 ** i] * n, pa.int64()), "loaded_at": pa.array(at, pa.timestamp("us", "UTC"))})
+        path = tmp_path / f"revenue-{i}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # files are taken oldest first
+
+    deliver(0, (1, 3), (1, 4))
+    deliver(1, (3, 1))
+    deliver(2, (3, 2))
+    deliver(3, (1, 4), (4, 20))
+    weekly = ls.weekly_load_totals(ls.read_table_stream(spark, str(tmp_path), "revenue", max_files_per_trigger=1))
+    ls.run_to_files(weekly, str(tmp_path / "out"), str(tmp_path / "checkpoint")).awaitTermination()
+    got = spark.read.schema(weekly.schema).parquet(str(tmp_path / "out"))
+    assert sorted((r.amount, r.lines) for r in got.collect()) == [(2, 2), (110, 2)]
