@@ -1,11 +1,13 @@
 """Benchmark passages in training texts, found by the q-gram lemma.
 
-A copy of a passage of ``n`` characters with at most ``k`` edits shares at
-least ``n + 1 - q (k + 1)`` of its q-grams, and they lie on nearly the same
-diagonal (place in the text minus place in the passage). So shared q-grams
-are counted in overlapping bands of diagonals; only bands that reach the
-bound are aligned, and only within the band. Nothing within the edit budget
-is missed, and a text without a copy is read once.
+Long passages are cut into overlapping segments, so that a text which copies
+only a part of one is found too. A copy of a segment of ``n`` characters with
+``k`` edits shares at least ``n + 1 - q (k + 1)`` of its q-grams, and they lie
+on nearly the same diagonal (place in the text minus place in the segment).
+So shared q-grams are counted in overlapping bands of diagonals; only bands
+that reach the bound are aligned, and only within the band. The bound allows
+for scattered edits. Edits next to each other, as in a replaced word, cost
+fewer q-grams, so more of them are accepted.
 
 The benchmark is searched in blocks of bounded size, each sent to all tasks.
 """
@@ -24,7 +26,10 @@ from ledgerspark.llm.ngrams import code_points, ngram_codes
 
 Q = 12
 TABLE_BITS = 22
-MAX_EDITS = 0.05  # of a passage's characters
+SEGMENT = 80  # characters; longer passages are searched by segments of this length
+STEP = 40  # from one segment to the next
+MAX_EDITS = 0.05  # of the characters; so many are found wherever they stand
+MAX_REPLACED = 0.15  # of the characters; so many are accepted, as in replaced words
 SHORTEST_PASSAGE = 40  # shorter ones occur by chance; they are not searched
 BLOCK_CHARACTERS = 5_000_000
 FOUND = "array<struct<item_id:long,edits:int>>"
@@ -51,57 +56,81 @@ def edits_within_band(passage: np.ndarray, text: np.ndarray, low: int, width: in
     return int(row.min())
 
 
+def segment_starts(length: int) -> list[int]:
+    """Where the segments of a passage start; the last one ends with it."""
+    last = max(0, length - SEGMENT)
+    return [*range(0, last, STEP), last]
+
+
 class PassageIndex:
-    """The q-grams of a block of passages, by code."""
+    """The q-grams of the segments of a block of passages, by code."""
 
     def __init__(self, passages: dict[int, str], max_edits: float):
-        self.items = sorted(passages)
-        self.letters = [code_points(passages[i]) for i in self.items]
-        self.budgets = np.array([int(max_edits * len(p)) for p in self.letters])
-        self.bounds = np.maximum(1, [len(p) + 1 - Q * (k + 1) for p, k in zip(self.letters, self.budgets)])
-        self.half = int(self.budgets.max(initial=0)) + 1  # bands are two halves wide and overlap by one
-        codes = [c for i in self.items for _, _, c in ngram_codes(passages[i], (Q,), 32)]
-        counts = [len(p) - Q + 1 for p in self.letters]
-        item = np.repeat(np.arange(len(counts)), counts)
-        place = np.concatenate([np.arange(n) for n in counts])
-        every = np.concatenate(codes)
+        self.passages = sorted(passages.items())
+        segments = [(i, start, text[start:start + SEGMENT]) for i, (_, text) in enumerate(self.passages)
+                    for start in segment_starts(len(text))]
+        self.owner = np.array([i for i, _, _ in segments], np.int32)
+        self.start = np.array([start for _, start, _ in segments], np.int32)
+        lengths = np.array([len(text) for _, _, text in segments], np.int32)
+        self.bounds = np.maximum(1, lengths + 1 - Q * ((max_edits * lengths).astype(int) + 1))
+        self.half = int(MAX_REPLACED * SEGMENT) + 1  # bands are two halves wide and overlap by one
+        counts = lengths - Q + 1
+        segment = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        place = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
+        every = np.concatenate([c for _, _, text in segments for _, _, c in ngram_codes(text, (Q,), 32)])
         order = np.argsort(every, kind="stable")
-        self.codes, self.item, self.place = every[order], item[order], place[order]
+        self.codes, self.segment, self.place = every[order], segment[order], place[order]
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self.codes >> np.uint32(32 - TABLE_BITS)] = True
 
     def shared(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """(passage number, diagonal) of every q-gram that text and passages share."""
-        items, diagonals = [], []
+        """(segment number, diagonal) of every q-gram that text and segments share."""
+        segments, diagonals = [], []
         for _, start, codes in ngram_codes(text, (Q,), 32):
             at = np.flatnonzero(self.known[codes >> np.uint32(32 - TABLE_BITS)])
             first = np.searchsorted(self.codes, codes[at], "left")
             counts = np.searchsorted(self.codes, codes[at], "right") - first
             entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            items.append(self.item[entry])
+            segments.append(self.segment[entry])
             diagonals.append(np.repeat(at + start, counts) - self.place[entry])
-        return np.concatenate(items), np.concatenate(diagonals)
+        return np.concatenate(segments), np.concatenate(diagonals)
+
+    def edits_at(self, segment: int, low: int, text: str, letters: np.ndarray) -> int | None:
+        """The edits of the passage whose segment lies in the band from
+        diagonal ``low``: of the whole passage if the text holds it all,
+        otherwise of the segment; None if the text holds neither."""
+        passage, start = self.passages[self.owner[segment]][1], int(self.start[segment])
+        if passage in text:
+            return 0
+        part = passage[start:start + SEGMENT]
+        edits = edits_within_band(code_points(part), letters, low, 2 * self.half)
+        if edits > int(MAX_REPLACED * len(part)):
+            return None
+        if len(part) < len(passage):
+            budget = int(MAX_REPLACED * len(passage))
+            whole = edits_within_band(code_points(passage), letters, low - start - budget, 2 * (self.half + budget))
+            return whole if whole <= budget else edits
+        return edits
 
     def find(self, text: str) -> list[tuple[int, int]]:
-        """(item_id, edits) of every passage that the text holds within its budget."""
+        """(item_id, edits) of every passage that the text holds in full or in part."""
         if len(text) < Q:
             return []
-        items, diagonals = self.shared(text)
-        if not len(items):
+        segments, diagonals = self.shared(text)
+        if not len(segments):
             return []
-        band = diagonals // self.half
-        both = np.concatenate([np.stack([items, band]), np.stack([items, band - 1])], axis=1)
-        regions, counts = np.unique(both, axis=1, return_counts=True)
-        likely = np.flatnonzero(counts >= self.bounds[regions[0]])
+        band = diagonals // self.half + (1 << 31)  # not negative, so that both numbers fit in one
+        region = (segments.astype(np.int64) << 32) + band
+        regions, counts = np.unique(np.concatenate([region, region - 1]), return_counts=True)
+        likely = np.flatnonzero(counts >= self.bounds[regions >> 32])
         found: dict[int, int] = {}
         letters = code_points(text) if len(likely) else None
         for r in likely[np.argsort(-counts[likely], kind="stable")]:
-            item, low = int(regions[0, r]), int(regions[1, r]) * self.half
-            if item not in found:
-                edits = edits_within_band(self.letters[item], letters, low, 2 * self.half)
-                if edits <= self.budgets[item]:
-                    found[item] = edits
-        return sorted((self.items[i], e) for i, e in found.items())
+            segment, low = int(regions[r] >> 32), (int(regions[r] & 0xFFFFFFFF) - (1 << 31)) * self.half
+            owner = int(self.owner[segment])
+            if owner not in found and (edits := self.edits_at(segment, low, text, letters)) is not None:
+                found[owner] = edits
+        return sorted((self.passages[i][0], e) for i, e in found.items())
 
 
 def passage_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[dict[int, str]]:
@@ -122,6 +151,8 @@ def passage_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTER
 def passages_in(text: Column, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> Column:
     """The benchmark passages that a text column holds, as (item_id, edits).
 
+    A passage counts if the text has all of it or a segment of it. Where only
+    a part was copied, ``edits`` are those within the segment that agrees most.
     Case and the kind of white space do not count as edits. Null and empty
     texts, and an empty benchmark, give an empty array.
     """
