@@ -7,13 +7,16 @@ on nearly the same diagonal (place in the text minus place in the segment).
 So shared q-grams are counted in overlapping bands of diagonals; only bands
 that reach the bound are aligned, and only within the band. The bound allows
 for scattered edits. Edits next to each other, as in a replaced word, cost
-fewer q-grams, so more of them are accepted.
+fewer q-grams, so more of them are accepted. Short passages are found as
+exact copies between word borders, by a code of their first letters.
 
 The benchmark is searched in blocks of bounded size, each sent to all tasks.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -26,13 +29,17 @@ from ledgerspark.llm.ngrams import code_points, ngram_codes
 
 Q = 12
 TABLE_BITS = 22
+SHORT_TABLE_BITS = 16
 SEGMENT = 80  # characters; longer passages are searched by segments of this length
 STEP = 40  # from one segment to the next
 MAX_EDITS = 0.05  # of the characters; so many are found wherever they stand
 MAX_REPLACED = 0.15  # of the characters; so many are accepted, as in replaced words
-SHORTEST_PASSAGE = 40  # shorter ones occur by chance; they are not searched
+EXACT_BELOW = 40  # characters; a shorter passage with edits can be another one
 BLOCK_CHARACTERS = 5_000_000
 FOUND = "array<struct<item_id:long,edits:int>>"
+# A letter or digit of a script that puts spaces between words (not Thai, Lao,
+# Burmese, Khmer, Chinese or Japanese).
+_LETTER = r"[^\W\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\U00020000-\U0003FFFF]"
 
 
 def plain(text: str | None) -> str:
@@ -40,6 +47,15 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def has_words(text: str, passage: str) -> bool:
+    """Whether ``text`` holds ``passage`` without cutting a word at its ends."""
+    if passage not in text:
+        return False
+    before = f"(?<!{_LETTER})" if re.match(_LETTER, passage) else ""
+    after = f"(?!{_LETTER})" if re.match(_LETTER, passage[-1]) else ""
+    return re.search(before + re.escape(passage) + after, text) is not None
+
+
 def edits_within_band(passage: np.ndarray, text: np.ndarray, low: int, width: int) -> int:
     """The fewest edits that turn ``passage`` into some part of ``text``,
     using diagonals ``low`` to ``low + width - 1`` only."""
@@ -63,12 +79,12 @@ def segment_starts(length: int) -> list[int]:
 
 
 class PassageIndex:
-    """The q-grams of the segments of a block of passages, by code."""
+    """The q-grams of the segments of a block of passages (item_id, text), by code."""
 
-    def __init__(self, passages: dict[int, str], max_edits: float):
-        self.passages = sorted(passages.items())
-        segments = [(i, start, text[start:start + SEGMENT]) for i, (_, text) in enumerate(self.passages)
-                    for start in segment_starts(len(text))]
+    def __init__(self, passages: list[tuple[int | None, str]], max_edits: float):
+        self.passages = passages
+        segments = [(i, start, text[start:start + SEGMENT]) for i, (_, text) in enumerate(passages)
+                    if len(text) >= EXACT_BELOW for start in segment_starts(len(text))]
         self.owner = np.array([i for i, _, _ in segments], np.int32)
         self.start = np.array([start for _, start, _ in segments], np.int32)
         lengths = np.array([len(text) for _, _, text in segments], np.int32)
@@ -76,12 +92,30 @@ class PassageIndex:
         self.half = int(MAX_REPLACED * SEGMENT) + 1  # bands are two halves wide and overlap by one
         counts = lengths - Q + 1
         segment = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-        place = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
-        every = np.concatenate([c for _, _, text in segments for _, _, c in ngram_codes(text, (Q,), 32)])
+        place = np.concatenate([np.zeros(0, np.int32), *[np.arange(n, dtype=np.int32) for n in counts]])
+        every = np.concatenate([np.zeros(0, np.uint32),
+                                *[c for _, _, text in segments for _, _, c in ngram_codes(text, (Q,), 32)]])
         order = np.argsort(every, kind="stable")
         self.codes, self.segment, self.place = every[order], segment[order], place[order]
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self.codes >> np.uint32(32 - TABLE_BITS)] = True
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, (_, text) in enumerate(passages):
+            if len(text) < EXACT_BELOW:
+                n = min(len(text), Q)
+                self.short[n][next(int(c[0]) for _, _, c in ngram_codes(text[:n], (n,), 32))].append(i)
+        self.short = {n: dict(by_code) for n, by_code in self.short.items()}
+        self.short_known = {n: np.zeros(1 << SHORT_TABLE_BITS, bool) for n in self.short}
+        for n, by_code in self.short.items():
+            self.short_known[n][np.array(list(by_code), np.uint32) >> np.uint32(32 - SHORT_TABLE_BITS)] = True
+
+    def short_passages(self, text: str) -> list[int]:
+        """The numbers of the short passages that the text holds."""
+        begun = set()
+        for n, _, codes in ngram_codes(text, tuple(sorted(self.short)), 32) if self.short else ():
+            likely = codes[self.short_known[n][codes >> np.uint32(32 - SHORT_TABLE_BITS)]]
+            begun.update(i for code in np.unique(likely).tolist() for i in self.short[n].get(code, ()))
+        return [i for i in begun if has_words(text, self.passages[i][1])]
 
     def shared(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """(segment number, diagonal) of every q-gram that text and segments share."""
@@ -112,13 +146,18 @@ class PassageIndex:
             return whole if whole <= budget else edits
         return edits
 
-    def find(self, text: str) -> list[tuple[int, int]]:
+    def find(self, text: str) -> list[tuple[int | None, int]]:
         """(item_id, edits) of every passage that the text holds in full or in part."""
+        found = dict.fromkeys(self.short_passages(text), 0) | self.long_passages(text)
+        return sorted({(self.passages[i][0], e) for i, e in found.items()}, key=lambda f: (f[0] is None, f[0] or 0, f[1]))
+
+    def long_passages(self, text: str) -> dict[int, int]:
+        """The edits of the passages found by their segments, by passage number."""
         if len(text) < Q:
-            return []
+            return {}
         segments, diagonals = self.shared(text)
         if not len(segments):
-            return []
+            return {}
         band = diagonals // self.half + (1 << 31)  # not negative, so that both numbers fit in one
         region = (segments.astype(np.int64) << 32) + band
         regions, counts = np.unique(np.concatenate([region, region - 1]), return_counts=True)
@@ -130,21 +169,21 @@ class PassageIndex:
             owner = int(self.owner[segment])
             if owner not in found and (edits := self.edits_at(segment, low, text, letters)) is not None:
                 found[owner] = edits
-        return sorted((self.passages[i][0], e) for i, e in found.items())
+        return found
 
 
-def passage_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[dict[int, str]]:
+def passage_blocks(benchmark: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Iterator[list[tuple[int | None, str]]]:
     """The distinct passages (item_id, text), read in blocks of bounded size.
 
-    Passages without an id or shorter than ``SHORTEST_PASSAGE`` are left out.
+    Texts that share an id, or have none, are passages of their own. Only
+    empty ones are left out.
     """
-    usable = benchmark.where(F.col("item_id").isNotNull() & (F.length("text") >= SHORTEST_PASSAGE)).select("item_id", "text")
+    usable = benchmark.where(F.length("text") > 0).select("item_id", "text")
     characters = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-characters // block_characters)
     for b in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()
-        passages = {r["item_id"]: plain(r["text"]) for r in rows}
-        if kept := {i: p for i, p in passages.items() if len(p) >= SHORTEST_PASSAGE}:
+        if kept := [(i, p) for i, p in dict.fromkeys((r["item_id"], plain(r["text"])) for r in rows) if p]:
             yield kept
 
 
@@ -153,12 +192,14 @@ def passages_in(text: Column, benchmark: DataFrame, max_edits: float = MAX_EDITS
 
     A passage counts if the text has all of it or a segment of it. Where only
     a part was copied, ``edits`` are those within the segment that agrees most.
+    Passages under ``EXACT_BELOW`` characters must stand there unedited, as
+    whole words; so a benchmark item of one common word is found in many texts.
     Case and the kind of white space do not count as edits. Null and empty
     texts, and an empty benchmark, give an empty array.
     """
     spark = benchmark.sparkSession
 
-    def search(passages: dict[int, str]) -> Column:
+    def search(passages: list[tuple[int | None, str]]) -> Column:
         index = spark.sparkContext.broadcast(PassageIndex(passages, max_edits))
 
         @F.arrow_udf(FOUND)
@@ -169,4 +210,4 @@ def passages_in(text: Column, benchmark: DataFrame, max_edits: float = MAX_EDITS
         return find(text)
 
     parts = [search(passages) for passages in passage_blocks(benchmark)]
-    return reduce(F.concat, parts) if parts else F.array().cast(FOUND)
+    return F.array_distinct(reduce(F.concat, parts)) if parts else F.array().cast(FOUND)
