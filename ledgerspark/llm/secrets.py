@@ -5,7 +5,8 @@ runs. Beyond them, a string is taken for random when a tokenizer vocabulary
 made from natural text needs many tokens for it: such vocabularies hold
 common letter runs, so ordinary words give several characters per token and
 random strings hardly more than one. Digests of known lengths, UUIDs and
-plain identifiers are left out of that test.
+numbers are left out of that test; identifiers and paths are judged by the
+letters between their separators.
 """
 
 from __future__ import annotations
@@ -25,12 +26,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_LONG_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Strings with a known, harmless meaning: digests (MD5 to SHA-512), UUIDs,
-# numbers, and identifiers or paths whose parts are plain words or numbers.
+SHORTEST_STRING = 20
+_LONG_STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST_STRING},}}")
+# Strings with a known, harmless meaning: digests (MD5 to SHA-512), UUIDs and numbers.
 _KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|"
-                    r"[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|"
-                    r"[/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[/_=-]+(?:[A-Za-z]+|[0-9]+))+[/_=-]*)")
+                    r"[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+)")
+# The shape of identifiers and paths: parts of letters only or digits only.
+_PARTED = re.compile(r"[/_=-]*(?:[A-Za-z]+|[0-9]+)(?:[/_=-]+(?:[A-Za-z]+|[0-9]+))+[/_=-]*")
+_LETTERS = re.compile(r"[A-Za-z]{2,}")
 # How a byte-level vocabulary splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CHARS_PER_TOKEN = 1.7  # random strings stay below, words above
@@ -46,6 +49,17 @@ def vocabulary(path: str):
     return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def is_random(string: str, vocabulary_path: str) -> bool:
+    """Whether a string takes too many tokens to consist of words."""
+    if _KNOWN.fullmatch(string):
+        return False
+    parts = _LETTERS.findall(string) if _PARTED.fullmatch(string) else [string]
+    # Vocabularies hold few words in capitals: those are judged in lower case.
+    parts = [p.lower() if p.isupper() and p.isalpha() else p for p in parts]
+    tokens = sum(len(vocabulary(vocabulary_path).encode_ordinary(p)) for p in parts)
+    return sum(map(len, parts)) < MAX_CHARS_PER_TOKEN * tokens
+
+
 def spans_of(text: str, vocabulary_path: str) -> list[tuple[int, int, int]]:
     """``(start, kind index, end)`` of every secret, in order."""
     known = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -59,14 +73,14 @@ def spans_of(text: str, vocabulary_path: str) -> list[tuple[int, int, int]]:
             covered.append([start, end])
     found, at = [], 0
     for m in _LONG_STRING.finditer(text):
-        while at < len(covered) and covered[at][1] <= m.start():
-            at += 1
-        if at < len(covered) and covered[at][0] < m.end() or _KNOWN.fullmatch(m[0]):
-            continue
-        # Vocabularies hold few words in capitals: those are judged in lower case.
-        string = m[0].lower() if m[0].isupper() and m[0].isalpha() else m[0]
-        if len(string) < MAX_CHARS_PER_TOKEN * len(vocabulary(vocabulary_path).encode_ordinary(string)):
-            found.append((m.start(), 3, m.end()))
+        start = m.start()
+        while start < m.end():  # judge what the patterns leave of the string
+            while at < len(covered) and covered[at][1] <= start:
+                at += 1
+            cut, resume = covered[at] if at < len(covered) and covered[at][0] < m.end() else (m.end(), m.end())
+            if cut - start >= SHORTEST_STRING and is_random(text[start:cut], vocabulary_path):
+                found.append((start, 3, cut))
+            start = resume
     return sorted(known + found)
 
 
