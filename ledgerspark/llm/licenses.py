@@ -27,21 +27,70 @@ PHRASES = {
     "mit": "mit license",
 }
 
-# License: a notice in its usual words, and the phrase that must be there in full.
+_GNU_HEADER = "you can redistribute it and or modify it under the terms of the "
+_LATER = " of the license or at your option any later version"
+
+
+def _gnu(name: str, version: str, date: str) -> list[tuple[str, str]]:
+    """The file headers and the title of a GNU license."""
+    published = f"{name} as published by the free software foundation"
+    return [(f"licensed under the {name} version {version}", f"{name} version {version}"),
+            (f"{_GNU_HEADER}{published} either version {version}{_LATER}", f"{published} either version {version} of"),
+            (f"{_GNU_HEADER}{published} version {version} of the license", f"{published} version {version} of"),
+            (f"{_GNU_HEADER}{name} version {version} as published by the free software foundation", f"{name} version {version} as published"),
+            (f"{name} version {version} {date}", f"{name} version {version} {date}")]
+
+
+def _creative_commons(terms: str, name: str) -> list[tuple[str, str]]:
+    return [(f"licensed under cc {terms} 4 0", f"cc {terms} 4 0"),
+            (f"licensed under a creative commons {name} 4 0 international license", f"creative commons {name} 4 0 international")]
+
+
+# License: its usual notices, headers and opening words, each with the phrase
+# that must be there in full.
 NOTICES = {
-    "agpl-3.0": ("licensed under the gnu affero general public license version 3", "gnu affero general public license version 3"),
-    "apache-2.0": ("licensed under the apache license version 2 0", "apache license version 2 0"),
-    "bsd": ("redistribution and use in source and binary forms with or without modification are permitted",
-            "redistribution and use in source and binary forms"),
-    "cc-by-4.0": ("licensed under cc by 4 0", "cc by 4 0"),
-    "cc-by-nc-4.0": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
-    "cc-by-sa-4.0": ("licensed under cc by sa 4 0", "cc by sa 4 0"),
-    "gpl-2.0": ("licensed under the gnu general public license version 2", "gnu general public license version 2"),
-    "gpl-3.0": ("licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    "mit": ("permission is hereby granted free of charge to any person obtaining a copy of this software",
-            "permission is hereby granted free of charge"),
-    "mpl-2.0": ("subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    "0bsd": [("distribute this software for any purpose with or without fee is hereby granted the software is provided as is",
+              "with or without fee is hereby granted the software is provided")],
+    "agpl-3.0": _gnu("gnu affero general public license", "3", "19 november 2007"),
+    "apache-2.0": [("licensed under the apache license version 2 0", "apache license version 2 0"),
+                   ("licenses this file to you under the apache license version 2 0", "apache license version 2 0"),
+                   ("apache license version 2 0 january 2004", "apache license version 2 0 january 2004")],
+    "bsd": [("redistribution and use in source and binary forms with or without modification are permitted",
+             "redistribution and use in source and binary forms"),
+            ("governed by a bsd style license that can be found in the license file", "bsd style license")],
+    "bsl-1.0": [("permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation",
+                 "to any person or organization obtaining a copy of the software"),
+                ("distributed under the boost software license version 1 0", "boost software license version 1 0")],
+    "cc-by-4.0": _creative_commons("by", "attribution"),
+    "cc-by-nc-4.0": _creative_commons("by nc", "attribution noncommercial"),
+    "cc-by-nc-nd-4.0": _creative_commons("by nc nd", "attribution noncommercial noderivatives"),
+    "cc-by-nc-sa-4.0": _creative_commons("by nc sa", "attribution noncommercial sharealike"),
+    "cc-by-nd-4.0": _creative_commons("by nd", "attribution noderivatives"),
+    "cc-by-sa-4.0": _creative_commons("by sa", "attribution sharealike"),
+    "cc0-1.0": [("cc0 1 0 universal", "cc0 1 0 universal")],
+    "epl-1.0": [("made available under the terms of the eclipse public license v1 0", "eclipse public license v1 0"),
+                ("eclipse public license v 1 0", "eclipse public license v 1 0")],
+    "epl-2.0": [("made available under the terms of the eclipse public license 2 0", "eclipse public license 2 0"),
+                ("made available under the terms of the eclipse public license v2 0", "eclipse public license v2 0"),
+                ("eclipse public license v 2 0", "eclipse public license v 2 0")],
+    "gpl-2.0": _gnu("gnu general public license", "2", "june 1991"),
+    "gpl-3.0": _gnu("gnu general public license", "3", "29 june 2007"),
+    "isc": [("distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice "
+             "and this permission notice appear in all copies", "with or without fee is hereby granted provided that the above copyright notice")],
+    "lgpl-2.0": _gnu("gnu library general public license", "2", "june 1991"),
+    "lgpl-2.1": _gnu("gnu lesser general public license", "2 1", "february 1999"),
+    "lgpl-3.0": _gnu("gnu lesser general public license", "3", "29 june 2007"),
+    "mit": [("permission is hereby granted free of charge to any person obtaining a copy of this software",
+             "permission is hereby granted free of charge")],
+    "mpl-2.0": [("subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+                ("mozilla public license version 2 0", "mozilla public license version 2 0")],
+    "unlicense": [("this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain")],
+    "zlib": [("in no event will the authors be held liable for any damages arising from the use of this software",
+              "will the authors be held liable for any damages arising from the use of this software")],
 }
+for _label, _notices in NOTICES.items():  # the machine-readable header of source files
+    _identifier = "spdx license identifier " + " ".join(_label.replace(".", "-").split("-"))
+    _notices.append((_identifier, _identifier))
 LOOKED_UP = 2  # rarest words of a notice that a file is looked up by
 MIN_SCORE = 0.7
 
@@ -63,7 +112,7 @@ def _places(words: Column, phrase: str) -> Column:
 def word_weights(words: DataFrame) -> dict[str, float]:
     """Inverse document frequency of every notice word over all files, given
     as arrays ``words``. The result has one entry for each notice word."""
-    vocabulary = sorted({w for notice, _ in NOTICES.values() for w in notice.split()})
+    vocabulary = sorted({w for notices in NOTICES.values() for notice, _ in notices for w in notice.split()})
     counted = (words.select(F.explode(F.array_intersect("words", F.lit(vocabulary))).alias("word"))
                .groupBy("word").count())
     files = {row["word"]: row["count"] for row in counted.collect()}
@@ -112,10 +161,18 @@ def scan(docs: DataFrame) -> DataFrame:
     words = F.col("words")
     none_placed, none_found = "array<struct<label:string,at:int>>", "array<struct<label:string,score:double>>"
     placed = F.flatten(F.array(*[_labelled(words, label, phrase) for label, phrase in PHRASES.items()]))
+    # Few texts hold all words of a phrase; only those are looked up.
+    vocabulary = sorted({w for notices in NOTICES.values() for _, phrase in notices for w in phrase.split()})
+    worded = worded.withColumn("known", F.array_intersect("words", F.lit(vocabulary)))
+
+    def score(notice: str, phrase: str) -> Column:
+        missing = F.array_except(F.lit(sorted(set(phrase.split()))), "known")
+        likely = F.array_contains("known", _rarest(phrase, weights)) & (F.size(missing) == 0)
+        return F.when(likely, _notice_score(words, notice, phrase, weights)).otherwise(0.0)
+
     found = F.filter(F.array(*[
-        F.struct(F.lit(label).alias("label"), F.when(F.array_contains(words, _rarest(phrase, weights)),
-                                                     _notice_score(words, notice, phrase, weights)).otherwise(0.0).alias("score"))
-        for label, (notice, phrase) in NOTICES.items()]), lambda n: n.score >= MIN_SCORE)
+        F.struct(F.lit(label).alias("label"), F.greatest(F.lit(0.0), *[score(*n) for n in notices]).alias("score"))
+        for label, notices in NOTICES.items()]), lambda n: n.score >= MIN_SCORE)
     names_one = F.arrays_overlap(words, F.lit(sorted({p.split()[0] for p in PHRASES.values()})))
     return worded.select("doc_id", F.size(words).cast("long").alias("n_words"),
                          F.when(names_one, placed).otherwise(F.array().cast(none_placed)).alias("places"),
