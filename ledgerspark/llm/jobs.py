@@ -1,19 +1,22 @@
 """Corpus jobs: each reads the tables of a folder and returns its result.
 
 ``folder`` holds ``documents`` (doc_id, text, ...), ``benchmark`` (item_id,
-text) and ``labels`` (doc_id, quality, toxic) as Parquet. Tokenizer files are
+text), ``labels`` (doc_id, quality, toxic) and ``embeddings`` (vec_id,
+embedding) as Parquet. Tokenizer files are
 found through the environment variable ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (decontamination, licenses, packing, pseudonyms, quality, secrets, shards, simhash,
-                             substrings, toxicity)
+from ledgerspark.llm import (clusters, decontamination, licenses, merkle, minhash, packing, pseudonyms, quality, secrets,
+                             shards, simhash, substrings, toxicity)
 from ledgerspark.sources.tables import table_path
 
 N_SHARDS = 8
@@ -129,3 +132,46 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     sequences of 35 words that stand elsewhere too are removed."""
     left = substrings.without_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents by language, and whether each document
+    still leads to its root. One in seven has been tampered with on purpose:
+    its ``n_chars`` is one too high."""
+    docs = _table(spark, folder, "documents")
+    n_chars = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    digests = [merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text")]) for n in (F.col("n_chars"), n_chars)]
+    manifest = merkle.build(docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("key"),
+                                        digests[0].alias("digest"), digests[1].alias("current")))
+
+    def text(digest: Column) -> Column:
+        return F.lower(F.hex(digest))
+
+    root = F.lit(manifest.root.hex() if manifest.root else None)
+    proof = F.sha2(F.array_join(F.transform("siblings", text), ""), 256)
+    return merkle.climbed(manifest).select(
+        F.col("key").alias("doc_id"), text(F.col("digest")).alias("leaf"), text(F.col("subroot")).alias("subroot"), root.alias("root"),
+        proof.alias("proof_sha256"), text(F.col("folded")).alias("folded_root"), (text(F.col("folded")) == root).alias("verified"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, by shared word shingles."""
+    groups = minhash.near_copies(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid, and how
+    tight the clusters are."""
+    vectors = clusters.integer_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding")
+    start = clusters.starting_vectors(vectors, "vec_id")
+    if not len(start):
+        start = np.zeros((1, 64), np.int64)  # no vectors: the result is empty whatever the centroid
+    centroids = clusters.centroids_of(vectors, start)
+    placed = vectors.select("vec_id", clusters.assigned(F.col("components"), centroids).alias("place")).select("vec_id", "place.*")
+    # One row for each centroid.
+    inertia = {r["cluster"]: r["inertia"] for r in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    of_cluster = F.lit([inertia.get(k, 0) for k in range(len(centroids))]).cast("array<long>")
+    return placed.select("vec_id", "cluster", "distance", F.get(of_cluster, F.col("cluster")).alias("cluster_inertia"),
+                         F.lit(sum(inertia.values())).cast("long").alias("inertia"), F.get(F.lit(digests), F.col("cluster")).alias("centroid_sha256"))
