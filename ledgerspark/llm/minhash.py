@@ -16,12 +16,15 @@ that connect near copies rather than for all pairs:
    together cannot be linked to any and drops out.
 3. In each group of candidates, all are compared with the one that has the
    fewest shingles of its own: it lies in the middle of the near copies.
-4. Pairs of a group that are not connected yet are compared too, unless their
-   sizes and the shingles that only they have rule a link out.
+4. Groups that are not connected by then are compared in full, in blocks of
+   bounded size inside the tasks. Only links that connect something new leave
+   a task, so no list of pairs comes up however large a group is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,6 +33,8 @@ from pyspark.sql import functions as F
 from ledgerspark.llm.components import components
 from ledgerspark.session import use_shared_checkpoint_dir
 
+BLOCK = 256  # texts of a group that a task takes from each of two sides
+_COLUMNS = 4096  # shingles compared at once
 BANDS, BAND_SIZE = 48, 8  # at a similarity of 0.85, one link in four million shares no band
 _ROUND_BITS = np.uint64(54)  # the bits above hold the round in which a coordinate was filled
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -95,26 +100,48 @@ def _digest() -> Column:
     return F.md5(F.coalesce("text", F.lit("")))
 
 
-def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(digest, shingles) of the ``wanted`` digests, read from their texts."""
+def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``sets`` (sorted, distinct) reach the similarity with which other."""
+    sizes = np.array([len(s) for s in sets])
+    values, codes, texts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    common = texts[codes] > 1
+    codes, owner = (np.cumsum(texts > 1) - 1)[codes[common]], owner[common]
+    order = np.argsort(codes, kind="stable")
+    codes, owner = codes[order], owner[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for first in range(0, int(codes[-1]) + 1 if len(codes) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(codes, [first, first + _COLUMNS]))
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[owner[part], codes[part] - first] = 1
+        shared += holds @ holds.T
+    return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+
+def connecting(roots: np.ndarray, similar: np.ndarray) -> Iterable[tuple[int, int]]:
+    """Positions (a, b) of similar sets that connect what ``roots`` keeps apart."""
+    groups = np.unique(roots, return_inverse=True)[1]
+    for a in range(len(groups)):
+        for b in np.flatnonzero(similar[a] & (groups != groups[a])):
+            if groups[a] != groups[b]:
+                groups[groups == groups[b]] = groups[a]
+                yield a, int(b)
+
+
+def _shingle_sets(docs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(text_id, shingles) of ``texts`` (text_id, digest), read from ``docs``."""
 
     @F.arrow_udf("array<long>")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingles_of(t.as_py(), shingle_words).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
-    texts = docs.select(_digest().alias("digest"), "text").join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
-    return texts.select("digest", shingles("text").alias("shingles"))
-
+    found = docs.select(_digest().alias("digest"), "text").join(texts, "digest").dropDuplicates(["text_id"])
+    return found.select("text_id", shingles("text").alias("shingles"))
 
-def _may_link(share: float, a: Column, b: Column, own_a: Column, own_b: Column) -> Column:
-    """Whether sets of sizes ``a`` and ``b``, with so many shingles that no
-    other set has, can reach the similarity ``share``."""
-    shared = F.least(a - own_a, b - own_b)
-    return shared >= share * (a + b - shared)
 
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar enough."""
+def _links_to_middle(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the texts of each band and the one with the fewest
+    shingles of its own."""
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -124,36 +151,60 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
         return pa.array([enough(x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(a, b)], pa.bool_())
 
-    sides = [sets.select(F.col("digest").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab"]
-    return pairs.distinct().join(sides[0], "a").join(sides[1], "b").where(similar("of_a", "of_b")).select("a", "b")
-
-
-def near_copy_links(docs: DataFrame, candidates: DataFrame, percent: int = 85, shingle_words: int = 5) -> DataFrame:
-    """Links (a, b) that connect all texts whose sets have a similarity of
-    ``percent`` or more. ``candidates`` are rows (band, digest), each band
-    with two texts or more."""
-    share = percent / 100
-    sets = _shingle_sets(docs, candidates.select("digest").distinct(), shingle_words).checkpoint()
-    own = (sets.select("digest", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.count(F.lit(1)).alias("texts"), F.min("digest").alias("digest")).where("texts = 1")
-           .groupBy("digest").agg(F.count(F.lit(1)).alias("own")))
-    counted = (sets.select("digest", F.size("shingles").cast("long").alias("size")).join(own, "digest", "left")
-               .select("digest", "size", F.coalesce("own", F.lit(0)).alias("own")))
-    dealt = candidates.join(counted.where(F.col("size") - F.col("own") >= share * F.col("size")), "digest").checkpoint()
-    middle = dealt.groupBy("band").agg(F.min(F.struct("own", "digest", "size")).alias("middle"))
-    stars = (dealt.join(middle, "band").where(F.col("digest") != F.col("middle.digest"))
-             .where(_may_link(share, F.col("size"), F.col("middle.size"), F.col("own"), F.col("middle.own")))
-             .select(F.col("digest").alias("a"), F.col("middle.digest").alias("b")))
-    links = _linked(stars, sets, percent).checkpoint()
+    middle = dealt.groupBy("band").agg(F.min(F.struct("own", "text_id", "size")).alias("middle"))
+    shared = F.least(F.col("size") - F.col("own"), F.col("middle.size") - F.col("middle.own"))
+    pairs = (dealt.join(middle, "band").where(F.col("text_id") != F.col("middle.text_id"))
+             .where(100 * shared >= percent * (F.col("size") + F.col("middle.size") - shared))
+             .select(F.col("text_id").alias("a"), F.col("middle.text_id").alias("b")).distinct())
+    sides = [sets.select(F.col("text_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(similar("of_a", "of_b")).select("a", "b")
+
+
+def _links_across(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of a band with different ``root``.
+
+    The texts of a band are dealt to blocks, and each two blocks meet in one row.
+    """
+
+    @F.arrow_udf("array<struct<a:long,b:long>>")
+    def link(groups: pa.Array) -> pa.Array:
+        rows = []
+        for group in groups:
+            ids, roots = (group.values.field(name).to_numpy() for name in ("text_id", "root"))
+            members = [s.values.to_numpy() for s in group.values.field("shingles")]
+            rows.append([{"a": int(ids[a]), "b": int(ids[b])} for a, b in connecting(roots, similar_pairs(members, percent))])
+        return pa.array(rows, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    # A text needs enough shingles in common with the one that has the fewest of its own.
+    least_own = dealt.groupBy("band").agg(F.min("own").alias("least_own"))
+    likely = dealt.join(least_own, "band").where(100 * (F.col("size") - F.col("own")) >= percent * (F.col("size") + F.col("least_own")))
+    apart = (likely.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("texts"))
+             .where("low < high").select("band", F.ceil(F.col("texts") / BLOCK).cast("int").alias("blocks")))
+    own_block = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least(own_block, other), F.greatest(own_block, other)))
+    groups = (likely.join(apart, "band").join(sets, "text_id").select("band", F.explode(meets).alias("blocks"), "text_id", "root", "shingles")
+              .groupBy("band", "blocks").agg(F.collect_list(F.struct("text_id", "root", "shingles")).alias("members")))
+    return groups.select(F.explode(link("members")).alias("link")).select("link.*")
+
+
+def near_copy_links(docs: DataFrame, texts: DataFrame, percent: int = 85, shingle_words: int = 5) -> DataFrame:
+    """Links (a, b) that connect all ``texts`` (text_id, digest, bands) whose
+    sets have a similarity of ``percent`` or more."""
+    each = texts.select("text_id", F.explode("bands").alias("band"))
+    common = each.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("band")
+    candidates = each.join(common, "band", "left_semi").checkpoint()
+    named = texts.select("text_id", "digest").join(candidates, "text_id", "left_semi")
+    sets = _shingle_sets(docs, named, shingle_words).checkpoint()
+    own = (sets.select("text_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+           .agg(F.count(F.lit(1)).alias("texts"), F.min("text_id").alias("text_id")).where("texts = 1")
+           .groupBy("text_id").agg(F.count(F.lit(1)).alias("own")))
+    counted = (sets.select("text_id", F.size("shingles").cast("long").alias("size")).join(own, "text_id", "left")
+               .select("text_id", "size", F.coalesce("own", F.lit(0)).alias("own")))
+    dealt = candidates.join(counted.where(100 * (F.col("size") - F.col("own")) >= percent * F.col("size")), "text_id").checkpoint()
+    links = _links_to_middle(dealt, sets, percent).checkpoint()
     roots = components(links, "a", "b")
-    rooted = dealt.join(roots, dealt["digest"] == roots["node"], "left").select(*dealt.columns, F.coalesce("root", "digest").alias("root"))
-    apart = rooted.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    left = rooted.join(apart, "band", "left_semi")
-    other = left.select("band", *[F.col(c).alias(f"other_{c}") for c in ("digest", "size", "own", "root")])
-    across = (left.join(other, "band").where((F.col("digest") < F.col("other_digest")) & (F.col("root") != F.col("other_root")))
-              .where(_may_link(share, F.col("size"), F.col("other_size"), F.col("own"), F.col("other_own")))
-              .select(F.col("digest").alias("a"), F.col("other_digest").alias("b")))
-    return links.unionByName(_linked(across, sets, percent))
+    rooted = dealt.join(roots, dealt["text_id"] == roots["node"], "left").select(*dealt.columns, F.coalesce("root", "text_id").alias("root"))
+    return links.unionByName(_links_across(rooted, sets, percent))
 
 
 def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5) -> DataFrame:
@@ -167,15 +218,15 @@ def near_copies(docs: DataFrame, percent: int = 85, shingle_words: int = 5) -> D
     table gives an empty result.
     """
     use_shared_checkpoint_dir(docs.sparkSession)
-    signed = docs.select("doc_id", _digest().alias("digest"), _signatures(F.col("text"), shingle_words).alias("s")).checkpoint()
-    texts = signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("s").alias("s"))
-    dealt = texts.select("digest", F.explode("s.bands").alias("band"))
-    common = dealt.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("band")
-    candidates = dealt.join(common, "band", "left_semi").checkpoint()
-    roots = components(near_copy_links(docs, candidates, percent, shingle_words), "a", "b")
-    rooted = texts.join(roots, texts["digest"] == roots["node"], "left").select("digest", "first_id", F.coalesce("root", "digest").alias("root"))
+    signed = docs.select("doc_id", _digest().alias("digest"), _signatures(F.col("text"), shingle_words).alias("s"))
+    # The checkpoint fixes the numbers of the texts.
+    texts = (signed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("s").alias("s"))
+             .select(F.monotonically_increasing_id().alias("text_id"), "digest", "first_id", "s.*").checkpoint())
+    roots = components(near_copy_links(docs, texts, percent, shingle_words), "a", "b")
+    rooted = (texts.join(roots, texts["text_id"] == roots["node"], "left")
+              .select("digest", "size", "first_id", F.coalesce("root", "text_id").alias("root")))
     first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(first, "root").select("digest", "component_id")
-    size = F.col("s.size")
-    return signed.join(groups, "digest").select(
-        "doc_id", size.alias("n_shingles"), F.when(size > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    groups = rooted.join(first, "root").select("digest", "size", "component_id")
+    component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return docs.select("doc_id", _digest().alias("digest")).join(groups, "digest").select(
+        "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tests.llm.conftest import prose
 
@@ -54,7 +55,9 @@ def test_groups_equal_comparing_all_pairs(odd_docs, odd_rows):
     assert near_copies_of(odd_docs) == simple_groups(odd_rows)
 
 
-def test_families_of_edited_copies(spark):
+@pytest.mark.parametrize("block", [256, 7])
+def test_families_of_edited_copies(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "BLOCK", block)
     pick = random.Random(4)
     rows = []
     for family in range(6):
@@ -69,6 +72,18 @@ def test_families_of_edited_copies(spark):
     assert 6 < len({c for _, _, c in expected}) < len(rows)
 
 
+def test_blocks_find_what_connects_their_sets():
+    pick = np.random.default_rng(8)
+    base = np.unique(pick.integers(0, 2**60, 6000))
+    sets = [np.unique(np.append(pick.choice(base, 5800, replace=False), pick.integers(0, 2**60, n))) for n in (0, 100, 300, 900, 5000)]
+    similar = minhash.similar_pairs(sets, 85)
+    exact = np.array([[100 * len(np.intersect1d(a, b)) >= 85 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    others = ~np.eye(5, dtype=bool)
+    assert (similar[others] == exact[others]).all() and 0 < exact[others].sum() < 20
+    assert list(minhash.connecting(np.array([1, 1, 1]), np.ones((3, 3), bool))) == []
+    assert len(list(minhash.connecting(np.arange(5), np.ones((5, 5), bool)))) == 4
+
+
 def test_every_coordinate_is_filled_and_agreement_follows_similarity():
     shingles = np.random.default_rng(2).integers(0, 2**63, 1200).astype(np.uint64)
     for count in (1, 2, 30, 1000):
