@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from secrets import token_hex
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,8 +107,14 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
                          "base_failed", "kept")
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "documents") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms."""
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms.
+
+    The key is the session setting ``spark.ledgerspark.pseudonym.key``. Without
+    it each call draws a new one and forgets it: pseudonyms then link the
+    documents of this result only, and nobody can reverse them.
+    """
+    key = spark.conf.get("spark.ledgerspark.pseudonym.key", None) or token_hex(32)
     return pseudonyms.pseudonymized(_table(spark, folder, "documents"), key)
 
 

@@ -25,10 +25,15 @@ _PHONE = "|".join([
     r"(?:\+|00)3[34](?:[ .-]?[0-9]){9}(?![0-9A-Za-z])",
     rf"(?:\+|00)[1-9](?:(?: ?[/-] ?|[ .])?(?!(?:{_DATE})(?![0-9]))\(?[0-9]\)?){{7,14}}",
     r"0[1-9](?:[ .-]?[0-9]{2}){4}",  # 01 42 68 53 00
-    r"[6-9][0-9]{2}(?:[ -][0-9]{3}[ -][0-9]{3}|(?:[ -][0-9]{2}){3})",  # 612 345 678, 612 34 56 78
+    r"[6-9][0-9]{2}(?:-[0-9]{3}-[0-9]{3}|(?:[ -][0-9]{2}){3})",  # 612-345-678, 612 34 56 78
     # 030 1234567, 0171/1234567, (089) 12 34 56
     r"(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))(?:[0-9]{5,9}|[0-9]{2,4}(?:[ -][0-9]{2,4}){1,3})",
 ])
+# 612 345 678 is written like an amount of money, so it needs a word before it that tells a phone number.
+_SPACED_PHONE = "[6-9][0-9]{2} [0-9]{3} [0-9]{3}"
+_PHONE_WORDS = ("tel|tél|telf|tfno|tlf|telefon|telefono|teléfono|telephone|téléphone|phone|mobil|mobile|movil|móvil|portable|handy|"
+                "fax|whatsapp|call|llame|llamar|appeler|anrufen")
+_AFTER_PHONE_WORD = rf"(?<=(?<!\p{{L}})(?i:{_PHONE_WORDS})(?: (?:al|au|is|es|est|ist|unter))?[ .:=]{{1,3}})"
 _ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _CARD = r"[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
 # Countries by the length of their IBANs.
@@ -37,12 +42,22 @@ _IBAN_LENGTHS = {
     22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
     25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
     29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU", 31: "MT|SC", 32: "LC", 33: "RU"}
-_IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_LENGTHS.items())
+# Those whose account numbers have digits only.
+_DIGIT_IBANS = set("AE AT BA BE BI CZ DE DK EE EG ES FI FO GL HR HU IL IS LT LY ME NO PL PT RS SD SE SI SK ST TL TN VA XK".split())
+
+
+def _iban_shape(country: str, length: int) -> str:
+    mark = "[0-9]" if country in _DIGIT_IBANS else "[A-Z0-9]"
+    return f"{country}[0-9]{{2}}(?:[ -]?{mark}){{{length - 4}}}"
+
+
+_IBAN = "|".join(_iban_shape(country, length) for length, countries in _IBAN_LENGTHS.items() for country in countries.split("|"))
 _US_ID = r"(?!000|666|9)[0-9]{3}(?:-(?!00)[0-9]{2}-| (?!00)[0-9]{2} )(?!0000)[0-9]{4}"
 _FRENCH_ID = r"[12] ?[0-9]{2} ?(?:0[1-9]|1[0-2]) ?(?:[0-9]{2}|2[AB]) ?[0-9]{3} ?[0-9]{3} ?[0-9]{2}"
 _SPANISH_ID = r"(?:[0-9]{8}|[XYZ]-?[0-9]{7})[ -]?[A-Z]"
 _SPANISH_LETTERS = "TRWAGMYFPDXBNJZSQVHLCKE"
-_ANY = (rf"{_EMAIL}|(?<![0-9A-Za-z.])(?=[0-9A-Z+(])(?:{_IBAN}|{_US_ID}|{_FRENCH_ID}|{_SPANISH_ID}|{_DATE}|{_ADDRESS}|{_CARD}|{_PHONE})"
+_ANY = (rf"{_EMAIL}|(?<![0-9A-Za-z.])(?=[0-9A-Z+(])(?:{_IBAN}|{_US_ID}|{_FRENCH_ID}|{_SPANISH_ID}|{_DATE}|{_ADDRESS}|{_CARD}|{_PHONE}|"
+        rf"{_AFTER_PHONE_WORD}{_SPACED_PHONE})"
         r"(?![0-9A-Za-z])")
 _FIRST_DAY, _ROOT_DAYS = "1900-01-01", 270  # 270 x 270 days, to August 2099; other dates are left as they are
 
@@ -71,10 +86,11 @@ def _digits(value: Column) -> Column:
 
 
 def _permuted_digits(digits: Column, key: str) -> Column:
-    """Up to 18 digits, permuted among the strings of their length."""
+    """Up to 18 digits, permuted among the strings of their length; none stay none."""
     half = F.floor(F.length(digits) / 2)
     power = [F.pow(F.lit(10.0), n).cast("long") for n in (half, F.length(digits) - half)]
-    return F.lpad(permuted(digits.cast("long"), *power, key).cast("string"), F.length(digits), "0")
+    other = F.lpad(permuted(digits.cast("long"), *power, key).cast("string"), F.length(digits), "0")
+    return F.when(F.length(digits) > 0, other).otherwise(digits)
 
 
 def _in_format(value: Column, digits: Column) -> Column:
@@ -202,13 +218,15 @@ def pseudonymized(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text) with personal data replaced, and ``n_replaced``.
 
     Values that fail their check (a card number with a wrong check digit, an
-    address part over 255, no such day) are not personal data and stay. The
+    address part over 255, no such day) are not personal data and stay. So do
+    nine digits in groups of three, unless a word such as "tel" stands before them. The
     same ``key`` always gives the same pseudonyms. A null text stays null with
     0 replacements; other columns are left out.
     """
 
     def pseudonym(value: Column) -> Column:
-        kinds = ((_IBAN, _iban), (_US_ID, _us_id), (_FRENCH_ID, _french_id), (_SPANISH_ID, _spanish_id), (_CARD, _card), (_PHONE, _phone))
+        kinds = ((_IBAN, _iban), (_US_ID, _us_id), (_FRENCH_ID, _french_id), (_SPANISH_ID, _spanish_id), (_CARD, _card),
+                 (f"{_PHONE}|{_SPACED_PHONE}", _phone))
         return (F.when(value.contains("@"), _email(value, key))
                 .when(value.rlike(f"^(?:{_DATE})$"), _date(value, key))
                 .when(value.rlike(f"^(?:{_ADDRESS})$"), _address(value, key))
