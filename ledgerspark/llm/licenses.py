@@ -1,18 +1,20 @@
 """License scan with a positional index of rare words.
 
-Notices of known licenses are indexed by word and position. A file is looked
-up by the license words that are rarest among all files (highest inverse
-document frequency): each of their places in the file, set against their
-place in a notice, says where the notice would start. There the other words
-are compared position by position, and the license is reported if enough of
-the notice's weight agrees and its key phrase stands in full.
+Notices of known licenses are indexed by the word of their key phrase that is
+rarest among all files (highest inverse document frequency), with its place in
+the notice. A file is walked once: each of its words with postings says where
+notices would start. There the key phrase must stand in full; then the other
+words are compared position by position, and the license is reported if enough
+of the notice's weight agrees.
 
 Everything here is DataFrame expressions, evaluated inside the scan.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +93,6 @@ NOTICES = {
 for _label, _notices in NOTICES.items():  # the machine-readable header of source files
     _identifier = "spdx license identifier " + " ".join(_label.replace(".", "-").split("-"))
     _notices.append((_identifier, _identifier))
-LOOKED_UP = 2  # rarest words of a notice that a file is looked up by
 MIN_SCORE = 0.7
 
 
@@ -120,33 +121,70 @@ def word_weights(words: DataFrame) -> dict[str, float]:
     return {w: math.log((total + 1) / (files.get(w, 0) + 0.5)) for w in vocabulary}
 
 
-def _notice_score(words: Column, notice: str, phrase: str, weights: dict[str, float]) -> Column:
-    """The best share of the notice's weight found in line with it, 0 where
-    its phrase is not complete."""
-    template = notice.split()
-    total = sum(weights[w] for w in template)
-    rarest = sorted(set(template), key=lambda w: (-weights[w], w))
-    postings = F.array(*[F.struct(F.lit(w).alias("word"), F.lit(i).alias("place"), F.lit(weights[w] / total).alias("share"))
-                         for i, w in enumerate(template)])
-    key, key_at = phrase.split(), len(notice[:notice.index(phrase)].split())
-    looked_up = F.slice(F.filter(F.lit(rarest), lambda w: F.array_contains(words, w)), 1, LOOKED_UP)
+class _Notice(NamedTuple):
+    """A notice as a row of the index: its words with their share of its
+    weight, and the key phrase with its place among them."""
 
-    def starts_by(chosen: Column) -> Column:
-        return F.flatten(F.transform(
-            F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda x: F.array_contains(chosen, x.word)),
-            lambda x: F.transform(F.filter(postings, lambda p: p.word == x.word), lambda p: x.at - p.place)))
+    label: str
+    words: list[str]
+    shares: list[float]
+    phrase: list[str]
+    phrase_at: int
 
-    # One transform over a single value: the words to look up are chosen once
-    # for a file and not again for each of its words.
-    starts = F.flatten(F.transform(F.array(looked_up), starts_by))
 
-    def agreement(start: Column) -> Column:
-        complete = F.slice(words, F.greatest(start + key_at + 1, F.lit(1)), len(key)) == F.lit(key)
-        found = F.aggregate(postings, F.lit(0.0), lambda sum_, p: sum_ + F.when(
-            F.get(words, start + p.place) == p.word, p.share).otherwise(0.0))
-        return F.when(complete, found).otherwise(0.0)
+_NOTICE_TYPE = "struct<label:string,words:array<string>,shares:array<double>,phrase:array<string>,phrase_at:int>"
+_POSTING_TYPE = "struct<word:string,notice:int,place:int>"
 
-    return F.least(F.coalesce(F.array_max(F.transform(F.array_distinct(starts), agreement)), F.lit(0.0)), F.lit(1.0))
+
+def posting_index(weights: dict[str, float]) -> tuple[list[_Notice], list[tuple[str, int, int]]]:
+    """All notices, and the postings (word, notice, place) of their rare words.
+
+    A notice is posted under the rarest word of its key phrase. A find must
+    have the whole phrase, so none can be missed by that word.
+    """
+    notices, postings = [], []
+    for label, of_label in NOTICES.items():
+        for notice, phrase in of_label:
+            words, key = notice.split(), phrase.split()
+            total = sum(weights[w] for w in words)
+            at = len(notice[:notice.index(phrase)].split())
+            rarest = max(key, key=lambda w: (weights[w], w))
+            postings.append((rarest, len(notices), at + key.index(rarest)))
+            notices.append(_Notice(label, words, [weights[w] / total for w in words], key, at))
+    return notices, postings
+
+
+def _constant(rows: list, kind: str) -> Column:
+    """``rows`` as one literal array, so that the plan does not grow with them."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<{kind}>")
+
+
+def _finds(words: Column, weights: dict[str, float]) -> Column:
+    """(label, score) of every place where a notice's key phrase stands in
+    full: the share of the notice's weight found in line with it."""
+    notices, postings = posting_index(weights)
+    index = _constant([n._asdict() for n in notices], _NOTICE_TYPE)
+    posted = _constant([dict(zip(("word", "notice", "place"), p)) for p in postings], _POSTING_TYPE)
+    rare = F.lit(sorted({word for word, _, _ in postings}))
+
+    def starts(word: Column, at: Column) -> Column:
+        """Where the notices posted under ``word`` would start."""
+        return F.transform(F.filter(posted, lambda p: p.word == word),
+                           lambda p: F.struct(F.get(index, p.notice).alias("notice"), (at - p.place).alias("start")))
+
+    def complete(find: Column) -> Column:
+        at = find.start + find.notice.phrase_at
+        return (at >= 0) & (F.slice(words, F.greatest(at + 1, F.lit(1)), F.size(find.notice.phrase)) == find.notice.phrase)
+
+    def score(find: Column) -> Column:
+        agreed = F.transform(find.notice.words, lambda w, i: F.when(F.get(words, find.start + i) == w, F.get(find.notice.shares, i)).otherwise(0.0))
+        return F.least(F.aggregate(agreed, F.lit(0.0), lambda a, b: a + b), F.lit(1.0))
+
+    places = F.filter(F.transform(words, lambda w, i: F.when(F.array_contains(rare, w), F.struct(w.alias("word"), i.alias("at")))),
+                      lambda place: place.isNotNull())
+    found = F.filter(F.flatten(F.transform(places, lambda place: starts(place.word, place.at))), complete)
+    scored = F.transform(found, lambda find: F.struct(find.notice.label.alias("label"), score(find).alias("score")))
+    return F.when(F.arrays_overlap(words, rare), scored).otherwise(F.array().cast("array<struct<label:string,score:double>>"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -154,33 +192,23 @@ def scan(docs: DataFrame) -> DataFrame:
 
     One row per document: ``n_words``, ``places`` (label, word number) of the
     known phrases, ``notices`` (label, score) found by the index. Texts that
-    are null or empty have no words and no finds.
+    are null or empty have no words and no finds; long ones are read in full.
+    An empty table gives an empty result.
     """
     worded = docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("words"))
     weights = word_weights(worded)
     words = F.col("words")
-    none_placed, none_found = "array<struct<label:string,at:int>>", "array<struct<label:string,score:double>>"
     placed = F.flatten(F.array(*[_labelled(words, label, phrase) for label, phrase in PHRASES.items()]))
-    # Few texts hold all words of a phrase; only those are looked up.
-    vocabulary = sorted({w for notices in NOTICES.values() for _, phrase in notices for w in phrase.split()})
-    worded = worded.withColumn("known", F.array_intersect("words", F.lit(vocabulary)))
-
-    def score(notice: str, phrase: str) -> Column:
-        missing = F.array_except(F.lit(sorted(set(phrase.split()))), "known")
-        likely = F.array_contains("known", _rarest(phrase, weights)) & (F.size(missing) == 0)
-        return F.when(likely, _notice_score(words, notice, phrase, weights)).otherwise(0.0)
-
-    found = F.filter(F.array(*[
-        F.struct(F.lit(label).alias("label"), F.greatest(F.lit(0.0), *[score(*n) for n in notices]).alias("score"))
-        for label, notices in NOTICES.items()]), lambda n: n.score >= MIN_SCORE)
     names_one = F.arrays_overlap(words, F.lit(sorted({p.split()[0] for p in PHRASES.values()})))
-    return worded.select("doc_id", F.size(words).cast("long").alias("n_words"),
-                         F.when(names_one, placed).otherwise(F.array().cast(none_placed)).alias("places"),
-                         found.cast(none_found).alias("notices"))
+    found = worded.select("doc_id", F.size(words).cast("long").alias("n_words"),
+                          F.when(names_one, placed).otherwise(F.array().cast("array<struct<label:string,at:int>>")).alias("places"),
+                          F.filter(_finds(words, weights), lambda n: n.score >= MIN_SCORE).alias("finds"))
 
+    def best(label: Column) -> Column:
+        return F.array_max(F.transform(F.filter("finds", lambda n: n.label == label), lambda n: n.score))
 
-def _rarest(phrase: str, weights: dict[str, float]) -> str:
-    return max(phrase.split(), key=lambda w: (weights[w], w))
+    labels = F.array_sort(F.array_distinct(F.col("finds.label")))
+    return found.select("doc_id", "n_words", "places", F.transform(labels, lambda l: F.struct(l.alias("label"), best(l).alias("score"))).alias("notices"))
 
 
 def _labelled(words: Column, label: str, phrase: str) -> Column:
