@@ -1,11 +1,11 @@
 """Lookup joins of facts against dimension tables.
 
 Lookups (calendar, centres, concepts, chart of accounts) are small next to
-the facts, so the fact side should never shuffle for them. A lookup is
-broadcast only after its row count is checked against a bound; above the
-bound the join is left to Spark's planner (sort-merge or shuffled hash join,
-re-planned at runtime by adaptive execution), so a lookup that grows with the
-business never takes an executor down.
+the facts, so the fact side should not shuffle for them. Which lookups are
+small is left to Spark: it knows the size of their files when it plans a join
+and broadcasts those below ``spark.sql.autoBroadcastJoinThreshold``, without
+running a job. A lookup that has outgrown it is shuffled, and adaptive
+execution splits keys with many facts.
 """
 
 from __future__ import annotations
@@ -13,36 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.operators.columns import quoted, require_columns
 
-# Lookup rows are a few short strings; 500k of them is well under the
-# default 8 GB broadcast limit and the memory of any executor.
-DEFAULT_BROADCAST_MAX_ROWS = 500_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    Every call counts anew (up to the limit), because a stored lookup may have
-    grown since. Meant for stored lookups only: counting a computed frame
-    would run its whole input while the plan is built.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(dim: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` with a broadcast hint when its size is proven small.
-
-    ``max_rows=None`` leaves the choice to Spark's own size estimate.
-    """
-    if max_rows is None:
-        return dim
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
-
 def _kind(dt: T.DataType) -> str:
     if isinstance(dt, (T.StringType, T.VarcharType, T.CharType)):
         return "text"
@@ -57,7 +31,6 @@ def lookup_join(
     on: Sequence[tuple[str, str]] | str,
     add: Iterable[str | tuple[str, str]],
     how: str = "left",
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Attach ``add`` columns of ``dim`` to ``fact`` by exact key equality.
 
@@ -84,7 +57,6 @@ def lookup_join(
     keys = [f"__k{i}" for i in range(len(pairs))]
     right = dim.select(*[quoted(d).alias(k) for (_, d), k in zip(pairs, keys)],
                        *[quoted(a).alias(o) for a, o in adds])
-    right = maybe_broadcast(right, broadcast_max_rows)
     cond = [fact[f"`{f}`"] == right[k] for (f, _), k in zip(pairs, keys)]
     joined = fact.join(right, cond, how)
     return joined.select(*[fact[f"`{c}`"] for c in fact.columns], *[right[o] for _, o in adds])

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import strict_long, sum_or_zero, weighted_share, weights_at_most_one
-from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.plans.revenue import capitation_shares, inline_weights
 from ledgerspark.rules import DEFAULT_REVENUE_RULES, RevenueRules
 
@@ -116,7 +115,7 @@ def capitation_weight_drift(current_revenue: DataFrame, calendar: DataFrame,
             ])).alias("__t"))
             .select("year", "__t.account", "__t.weight"))
     earned = (current_revenue.filter(F.col("account").isin([a for a, _ in targets]))
-              .join(maybe_broadcast(months), "period_id")
+              .join(months, "period_id")
               .groupBy("year", "account").agg(sum_or_zero("amount").alias("revenue")))
     joined = grid.join(earned, ["year", "account"], "left").withColumn(
         "revenue", F.coalesce(F.col("revenue"), F.lit(0).cast("long")))

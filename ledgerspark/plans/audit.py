@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import sum_or_zero
-from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.operators.setops import repeated_rows
 from ledgerspark.plans.allocation import allocated_total
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
@@ -38,8 +37,8 @@ def lookup_duplicate_audit(calendar: DataFrame, centers: DataFrame, concepts: Da
 
 def unmatched_periods(cost_lines: DataFrame, revenue: DataFrame, calendar: DataFrame) -> DataFrame:
     """Month keys of the facts that are null or unknown to the calendar."""
-    known_periods = maybe_broadcast(calendar.select("period").distinct())
-    known_ids = maybe_broadcast(calendar.select("period_id").distinct())
+    known_periods = calendar.select("period").distinct()
+    known_ids = calendar.select("period_id").distinct()
     cost = cost_lines.join(known_periods, "period", "left_anti").select(
         F.lit("cost").alias("source"), F.col("period").alias("key"), "amount")
     rev = revenue.select("period_id", "amount").join(known_ids, "period_id", "left_anti").select(
@@ -58,7 +57,7 @@ def _first_reason(checks: list[tuple[str, F.Column]]) -> F.Column:
 def checked_cost_rows(wide: DataFrame, calendar: DataFrame, rules: CostRules = DEFAULT_COST_RULES) -> DataFrame:
     """The cost sheet with ``reason``, the first check that a row fails; null
     for usable rows. Repeats are not looked for."""
-    known = maybe_broadcast(calendar.select(F.col("period").alias("__p")).distinct())
+    known = calendar.select(F.col("period").alias("__p")).distinct()
     flagged = wide.join(known, wide["period"] == known["__p"], "left").withColumn(
         "__known", F.col("__p").isNotNull()).drop("__p")
     center = F.col("cost_center")
@@ -99,7 +98,7 @@ def cost_matrix_validation(wide: DataFrame, calendar: DataFrame,
 def checked_revenue(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
     """Revenue rows with ``reason``, the first check of account, month and
     amount that a row fails; null for usable rows."""
-    known = maybe_broadcast(calendar.select(F.col("period_id").alias("__pid")).distinct())
+    known = calendar.select(F.col("period_id").alias("__pid")).distinct()
     flagged = revenue.join(known, revenue["period_id"] == known["__pid"], "left")
     account = F.col("account")
     reason = _first_reason([

@@ -4,7 +4,7 @@ The chain is lazy and shuffle-free up to the pharmacy pool: the scan, the
 detail-row filter, the unpivot, the zero filter and the truncating cast all
 fuse into one code-generated stage. The pool is one grouped sum (partial
 aggregation on the map side, so a month with many drug lines sends one row
-per task over the network). Lookups are broadcast after a size check.
+per task over the network). Small lookups are broadcast.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import negate, strict_long
 from ledgerspark.operators.columns import quoted, require_columns
-from ledgerspark.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join, maybe_broadcast
+from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.reshape import unpivot_measures
 from ledgerspark.operators.setops import union_all
 from ledgerspark.rules import DEFAULT_COST_RULES, REPORT_COLUMNS, CostRules
@@ -108,19 +108,17 @@ def pool_costs(lines: DataFrame, rules: CostRules = DEFAULT_COST_RULES,
 
 
 def attach_cost_lookups(lines: DataFrame, calendar: DataFrame, centers: DataFrame,
-                        concepts: DataFrame,
-                        broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                        concepts: DataFrame) -> DataFrame:
     """Left lookups of month date, functional unit and category (exact keys)."""
-    out = lookup_join(lines, calendar, "period", ["period_date"], broadcast_max_rows=broadcast_max_rows)
-    out = lookup_join(out, centers, "cost_center", ["functional_unit"], broadcast_max_rows=broadcast_max_rows)
-    return lookup_join(out, concepts, "concept", ["category"], broadcast_max_rows=broadcast_max_rows)
+    out = lookup_join(lines, calendar, "period", ["period_date"])
+    out = lookup_join(out, centers, "cost_center", ["functional_unit"])
+    return lookup_join(out, concepts, "concept", ["category"])
 
 
-def classify_costs(lines: DataFrame, calendar: DataFrame, centers: DataFrame, concepts: DataFrame,
-                   broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def classify_costs(lines: DataFrame, calendar: DataFrame, centers: DataFrame, concepts: DataFrame) -> DataFrame:
     """Pooled lines with date, unit and category; lines without a category are
     dropped, lines with an unknown month or centre stay with nulls."""
-    out = attach_cost_lookups(lines, calendar, centers, concepts, broadcast_max_rows)
+    out = attach_cost_lookups(lines, calendar, centers, concepts)
     return out.filter(F.col("category").isNotNull())
 
 
@@ -128,7 +126,7 @@ def uncategorized_lines(lines: DataFrame, concepts: DataFrame) -> DataFrame:
     """Pooled lines whose concept has no category: no concepts row, or only
     rows with a null category. Each line appears once."""
     categorized = concepts.filter(F.col("category").isNotNull()).select("concept").distinct()
-    return lines.join(maybe_broadcast(categorized), "concept", "left_anti").select(*LINE_COLUMNS)
+    return lines.join(categorized, "concept", "left_anti").select(*LINE_COLUMNS)
 
 
 def with_signed_amount(classified: DataFrame, sign: int = -1) -> DataFrame:
@@ -143,8 +141,7 @@ def to_report_columns(df: DataFrame) -> DataFrame:
 
 
 def cost_ledger(wide: DataFrame, calendar: DataFrame, centers: DataFrame, concepts: DataFrame,
-                rules: CostRules = DEFAULT_COST_RULES,
-                broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                rules: CostRules = DEFAULT_COST_RULES) -> DataFrame:
     """Signed, classified cost lines in the report schema.
 
     Same lines as ``pool_costs(normalize_cost_matrix(wide))``, but the two
@@ -158,5 +155,5 @@ def cost_ledger(wide: DataFrame, calendar: DataFrame, centers: DataFrame, concep
         "period", F.lit(rules.pool_position).cast("long").alias("position"),
         F.lit(rules.pool_center).alias("cost_center"), F.lit(rules.pool_concept).alias("concept"), "amount")
     lines = union_all(kept.select(*LINE_COLUMNS), pool.select(*LINE_COLUMNS))
-    classified = classify_costs(lines, calendar, centers, concepts, broadcast_max_rows)
+    classified = classify_costs(lines, calendar, centers, concepts)
     return to_report_columns(with_signed_amount(classified, -1))

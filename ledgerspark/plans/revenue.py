@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import weighted_share, weights_at_most_one
 from ledgerspark.operators.columns import select_columns
-from ledgerspark.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, lookup_join, maybe_broadcast
+from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.setops import union_all
 from ledgerspark.plans.cost import to_report_columns
 from ledgerspark.rules import DEFAULT_REVENUE_RULES, RevenueRules
@@ -45,10 +45,10 @@ def other_rows(revenue: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RULES)
 def pair_with_weights(capitation: DataFrame, weights: DataFrame) -> DataFrame:
     """Each capitation row paired with each weight.
 
-    The weight table has one row per target account; it is broadcast after
-    its size is checked, so the pairing is a map-side nested loop with no
-    shuffle of the capitation rows."""
-    return capitation.crossJoin(maybe_broadcast(weights.select("target_account", "weight")))
+    The weight table has one row per target account, so Spark broadcasts it
+    and the pairing is a map-side nested loop with no shuffle of the
+    capitation rows."""
+    return capitation.crossJoin(weights.select("target_account", "weight"))
 
 
 def capitation_shares(capitation: DataFrame, weights: DataFrame, weight_at_most_one: bool = False) -> DataFrame:
@@ -77,12 +77,10 @@ def allocate_by_weights(revenue: DataFrame, rules: RevenueRules = DEFAULT_REVENU
     return union_all(sheet_columns(other_rows(revenue, rules)), shares.select(*SHEET_COLUMNS))
 
 
-def attach_accounts(allocated: DataFrame, accounts: DataFrame,
-                    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def attach_accounts(allocated: DataFrame, accounts: DataFrame) -> DataFrame:
     """Left lookup of description, unit and centre by exact account text."""
     return lookup_join(allocated, accounts, "account",
-                       ["concept", "functional_unit", "cost_center"],
-                       broadcast_max_rows=broadcast_max_rows)
+                       ["concept", "functional_unit", "cost_center"])
 
 
 def unclassified_lines(with_accounts: DataFrame) -> DataFrame:
@@ -95,19 +93,16 @@ def classified_lines(with_accounts: DataFrame) -> DataFrame:
     return with_accounts.filter(F.col("functional_unit").isNotNull())
 
 
-def unclassified_accounts(allocated: DataFrame, accounts: DataFrame,
-                          broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def unclassified_accounts(allocated: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct (account, concept, cost_center) of the unclassified lines."""
-    lines = unclassified_lines(attach_accounts(allocated, accounts, broadcast_max_rows))
+    lines = unclassified_lines(attach_accounts(allocated, accounts))
     return lines.select("account", "concept", "cost_center").distinct()
 
 
-def classify_revenue(allocated: DataFrame, accounts: DataFrame, calendar: DataFrame,
-                     broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def classify_revenue(allocated: DataFrame, accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Classified lines with month label and date from the calendar."""
-    lines = classified_lines(attach_accounts(allocated, accounts, broadcast_max_rows))
-    return lookup_join(lines, calendar, "period_id", ["period", "period_date"],
-                       broadcast_max_rows=broadcast_max_rows)
+    lines = classified_lines(attach_accounts(allocated, accounts))
+    return lookup_join(lines, calendar, "period_id", ["period", "period_date"])
 
 
 def tag_revenue(classified: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RULES) -> DataFrame:
@@ -117,9 +112,8 @@ def tag_revenue(classified: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RUL
 
 
 def revenue_ledger(revenue: DataFrame, accounts: DataFrame, calendar: DataFrame,
-                   rules: RevenueRules = DEFAULT_REVENUE_RULES,
-                   broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                   rules: RevenueRules = DEFAULT_REVENUE_RULES) -> DataFrame:
     """Allocated, classified revenue lines in the report schema."""
     allocated = allocate_by_weights(revenue, rules)
-    classified = classify_revenue(allocated, accounts, calendar, broadcast_max_rows)
+    classified = classify_revenue(allocated, accounts, calendar)
     return to_report_columns(tag_revenue(classified, rules))

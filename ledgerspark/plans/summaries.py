@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import sum_or_zero
-from ledgerspark.operators.joins import maybe_broadcast
 from ledgerspark.rules import REVENUE_CATEGORY
 
 
@@ -161,7 +160,7 @@ def capitation_cost_per_enrolee(current_revenue: DataFrame, cost_ledger: DataFra
     """
     cap = current_revenue.filter(F.col("account") == F.lit(source_account)).groupBy("period_id").agg(
         sum_or_zero("carried").alias("enrolees"), sum_or_zero("amount").alias("capitation"))
-    dated = cap.join(maybe_broadcast(calendar.select("period_id", "period_date")), "period_id")
+    dated = cap.join(calendar.select("period_id", "period_date"), "period_id")
     costs = cost_ledger.filter(F.col("period_date").isNotNull()).groupBy("period_date").agg(
         F.sum("amount").cast("long").alias("cost"))
     joined = dated.join(costs, "period_date", "left")
@@ -192,8 +191,8 @@ def unit_cost_per_service(current_revenue: DataFrame, cost_ledger: DataFrame, ac
                    .groupBy("period_id", "account").agg(sum_or_zero("carried").alias("__services")))
     chart = (accounts.filter(F.col("functional_unit").isNotNull() & F.col("cost_center").isNotNull())
              .select("account", "cost_center").distinct())
-    dated = (per_account.join(maybe_broadcast(chart), "account")
-             .join(maybe_broadcast(calendar.select("period_id", "period_date")), "period_id"))
+    dated = (per_account.join(chart, "account")
+             .join(calendar.select("period_id", "period_date"), "period_id"))
     services = dated.groupBy("period_date", "cost_center").agg(F.sum("__services").alias("services"))
     costs = (cost_ledger.filter(F.col("period_date").isNotNull() & F.col("cost_center").isNotNull())
              .groupBy("period_date", "cost_center").agg(F.sum("amount").cast("long").alias("cost")))

@@ -82,27 +82,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema.
-
-    A column stored with another type than declared makes the scan fail
-    instead of silently converting it. Only declared columns that the files
-    really hold, under exactly that name, are there: a job that needs an
-    absent one fails instead of reading nulls.
-    """
-    path = table_path(folder, name)
-    stored = set(spark.read.parquet(path).columns)
-    return spark.read.schema(T.StructType([f for f in SCHEMAS[name] if f.name in stored])).parquet(path)
+def stored_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The columns that the files of table ``name`` really hold."""
+    return spark.read.parquet(table_path(folder, name)).columns
 
 
 class Tables:
-    """The input tables of one data folder, read lazily by name."""
+    """The input tables of one data folder, read lazily by name.
+
+    Tables are read with their declared schema: a column stored with another
+    type makes the scan fail instead of silently converting it. Only declared
+    columns that the files really hold, under exactly that name, are there: a
+    job that needs an absent one fails instead of reading nulls. Which ones
+    they hold is looked up once for each table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._schemas: dict[str, T.StructType] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._schemas:
+            stored = stored_columns(self.spark, self.folder, name)
+            self._schemas[name] = T.StructType([f for f in SCHEMAS[name] if f.name in stored])
+        return self.spark.read.schema(self._schemas[name]).parquet(table_path(self.folder, name))

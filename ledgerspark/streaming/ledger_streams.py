@@ -1,7 +1,7 @@
 """Structured Streaming versions of the ledgers and their monitors.
 
 Facts arrive as files in a folder; lookups are static tables joined to each
-micro-batch (stream-static joins, broadcast after a size check). Progress
+micro-batch (stream-static joins; small lookups are broadcast). Progress
 and aggregation state live in each query's checkpoint folder, so a restarted
 query resumes after the last committed micro-batch: file sinks skip batches
 they already committed, and the keyed tables below are replaced per key, so

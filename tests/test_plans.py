@@ -34,6 +34,17 @@ def test_report_plan(spark, folder):
     assert tree.count("Exchange") - tree.count("BroadcastExchange") == 1
 
 
+def test_planning_the_cost_ledger_only_reads_schemas(spark, folder):
+    sc = spark.sparkContext
+    sc.setJobGroup("planning", "cost ledger")
+    try:
+        _plan(ledger.cost_ledger(spark, folder))
+        jobs = sc.statusTracker().getJobIdsForGroup("planning")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 4  # one footer of each of its four tables
+
+
 def test_pool_branch_reads_only_pooled_columns(spark, folder):
     plan = _plan(ledger.cost_ledger(spark, folder))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]

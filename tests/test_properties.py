@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerspark.jobs import analysis, ledger
-from ledgerspark.operators.joins import fits_broadcast
+from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.rank import ordinal_rank
 from ledgerspark.plans import history, planning
 from ledgerspark.plans.allocation import largest_remainder_allocation
@@ -176,11 +176,23 @@ def test_stored_loads_survive_a_stopped_merge(spark, tmp_path):
         loads.compact()
 
 
-def test_a_lookup_that_grew_is_checked_again(spark, tmp_path):
-    spark.range(10).write.parquet(str(tmp_path / "t"))
-    assert fits_broadcast(spark.read.schema("id long").parquet(str(tmp_path / "t")), 100)
-    spark.range(1000).write.mode("append").parquet(str(tmp_path / "t"))
-    assert not fits_broadcast(spark.read.schema("id long").parquet(str(tmp_path / "t")), 100)
+def test_a_lookup_is_shuffled_once_it_has_grown(spark, tmp_path, monkeypatch):
+    spark.range(10).withColumn("name", F.lit("x")).write.parquet(str(tmp_path / "t"))
+    spark.range(5).write.parquet(str(tmp_path / "facts"))
+
+    def plan():
+        lookup = spark.read.schema("id long, name string").parquet(str(tmp_path / "t"))
+        facts = spark.read.schema("id long").parquet(str(tmp_path / "facts"))
+        return lookup_join(facts, lookup, "id", ["name"])._jdf.queryExecution().sparkPlan().toString()
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        assert "BroadcastHashJoin" in plan()
+        spark.range(200_000).withColumn("name", F.lit("y")).write.mode("append").parquet(str(tmp_path / "t"))
+        assert "BroadcastHashJoin" not in plan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_forecast_follows_a_linear_trend(spark):
