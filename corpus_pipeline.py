@@ -30,8 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(table_path(folder, "benchmark"))
-    return docs.where(F.size(decontamination.passages_in(F.col("text"), benchmark)) == 0)
+    return decontamination.without_passages(docs, spark.read.parquet(table_path(folder, "benchmark")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -94,10 +94,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage found in a document, with its number of edits."""
-    text, benchmark = F.col("text"), _table(spark, folder, "benchmark")
-    found = _table(spark, folder, "documents").select(
-        "doc_id", F.explode(decontamination.passages_in(text, benchmark)).alias("leak"))
-    return found.select("doc_id", "leak.item_id", "leak.edits")
+    return decontamination.passages_found(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
