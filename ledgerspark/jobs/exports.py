@@ -12,7 +12,8 @@ from ledgerspark.jobs.publishing import output_root
 from ledgerspark.operators.columns import rename_columns
 from ledgerspark.plans import report as report_plan
 from ledgerspark.rules import MAX_SHEET_ROWS, REPORT_COLUMNS, REPORT_HEADERS
-from ledgerspark.sources.store import PublishedSet, PublishedTable, new_version_id
+from ledgerspark.sources.runs import RunTables
+from ledgerspark.sources.store import PublishedTable, new_version_id
 from ledgerspark.sources.workbook import write_workbooks
 
 
@@ -25,10 +26,10 @@ def export_report(report: DataFrame, root: str, max_rows: int = MAX_SHEET_ROWS)
     each workbook). The index is stored, so the workbooks are written once.
     """
     spark = report.sparkSession
-    store = PublishedSet(spark, posixpath.join(root, "table"))
-    store.commit({"report": [store.write_split(report.select(*REPORT_COLUMNS), "period")]})
-    table = store.read("report")
-    folder = posixpath.join(root, "workbooks", new_version_id())
+    store, run = RunTables(spark, posixpath.join(root, "table")), new_version_id()
+    store.finish(run, store.write_by_period(run, "report", report.select(*REPORT_COLUMNS)) | store.periods() | {None})
+    table = report_plan.stored_report(store)
+    folder = posixpath.join(root, "workbooks", run)
     headers = dict(zip(REPORT_COLUMNS, REPORT_HEADERS))
     keys = ["period", "functional_unit"]
     keyed = rename_columns(table, headers).withColumns({k: F.col(headers[k]) for k in keys})

@@ -20,7 +20,8 @@ from ledgerspark.plans import report as report_plan
 from ledgerspark.plans import revenue as rev_plan
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as rules
 from ledgerspark.session import new_run_path, work_path
-from ledgerspark.sources.store import PublishedSet, PublishedTable
+from ledgerspark.sources.runs import RunTables
+from ledgerspark.sources.store import PublishedTable, new_version_id
 
 
 def output_root(spark: SparkSession, job: str, folder: str) -> str:
@@ -35,7 +36,7 @@ def financial_report(spark: SparkSession, folder: str) -> DataFrame:
     root = output_root(spark, "financial_report", folder)
     tables = _tables(spark, folder)
     out = report_plan.publish_financial_report(tables, root)
-    return out.read("report")
+    return report_plan.stored_report(out)
 
 
 def financial_report_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,18 +44,17 @@ def financial_report_restart(spark: SparkSession, folder: str) -> DataFrame:
     same run again and once more: the published report is one complete copy."""
     root = new_run_path(spark, "financial_report_restart")
     tables = _tables(spark, folder)
-    # The stopped run had written its cost lines but never committed them.
-    PublishedSet(spark, root).write_split(ledger.cost_ledger(spark, folder), "period")
+    # The stopped run had written its cost lines but never finished.
+    RunTables(spark, root).write_by_period(new_version_id(), "report", ledger.cost_ledger(spark, folder))
     report_plan.publish_financial_report(tables, root)
-    again = report_plan.publish_financial_report(tables, root)
-    return again.read("report")
+    return report_plan.stored_report(report_plan.publish_financial_report(tables, root))
 
 
 def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close the books: publish the report over usable rows, with its exception
     list and the rejected rows; returns the published report read back."""
     tables = _tables(spark, folder)
-    return report_plan.close_month(tables, output_root(spark, "month_end_close", folder)).read("report")
+    return report_plan.stored_report(report_plan.close_month(tables, output_root(spark, "month_end_close", folder)))
 
 
 def exception_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +94,11 @@ def report_period_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresh the report stored by the first one."""
     root = output_root(spark, "report_period_refresh", folder)
     tables = _tables(spark, folder)
-    stored = PublishedSet(spark, root)
-    if not stored.parts("report"):
+    stored = RunTables(spark, root)
+    if not stored.periods():
         report_plan.publish_financial_report(tables, root, loaded_before=REFRESH_CUTOFF)
     report_plan.refresh_report_periods(tables, root)
-    return stored.read("report")
+    return report_plan.stored_report(stored)
 
 
 def revenue_only_report(spark: SparkSession, folder: str) -> DataFrame:

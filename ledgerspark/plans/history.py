@@ -8,7 +8,7 @@ new loads batch by batch:
   line, or every version with its validity interval;
 * ``IncrementalLedger`` appends the ledger lines of newly loaded rows.
 
-A merge writes only its own batch and then commits it. Versions are told apart
+A merge writes only its own batch. Versions are told apart
 when the table is read, so merging a batch again, or again after a stop, gives
 the same result, and a stopped merge loses nothing.
 """
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerspark.session import as_utc
-from ledgerspark.sources.store import PublishedSet
+from ledgerspark.sources.runs import RunTables
+from ledgerspark.sources.store import new_version_id
 
 REVENUE_COLUMNS = ("line_id", "period_id", "account", "carried", "amount", "loaded_at")
 
@@ -60,53 +61,49 @@ class StoredLoads:
     """All loaded revenue rows, batch by batch, as one stored table."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = PublishedSet(spark, root)
+        self.store = RunTables(spark, root)
 
     def merge(self, batch: DataFrame) -> None:
-        """Add a batch of loaded rows. Only the batch is written; until its
-        commit no reader sees it, so a stopped merge is simply run again."""
-        part = self.store.write(batch.select(*REVENUE_COLUMNS))
-        self.store.commit({"loads": [*self.store.parts("loads"), part]})
-
-    def compact(self) -> None:
-        """Write the stored rows as one part, without exact copies."""
-        rows = self.store.read("loads").dropDuplicates(["line_id", "loaded_at"])
-        self.store.commit({"loads": [self.store.write(rows)]})
+        """Add a batch of loaded rows. Only the batch is written; until that
+        is finished no reader sees it, so a stopped merge is simply run again."""
+        run = new_version_id()
+        self.store.write(run, "loads", batch.select(*REVENUE_COLUMNS))
+        self.store.finish(run)
 
     def current(self) -> DataFrame:
         """The latest version of each line."""
-        return latest_versions(self.store.read("loads"))
+        return latest_versions(self.store.all_rows("loads"))
 
     def history(self) -> DataFrame:
         """Every version of each line with its validity interval."""
-        return version_history(self.store.read("loads"))
+        return version_history(self.store.all_rows("loads"))
 
 
 class IncrementalLedger:
     """Ledger lines appended run by run for rows loaded after a high-water mark.
 
-    A run writes its lines as a new part and then commits, in one record, that
-    part and the new mark. A run stopped before its commit leaves nothing
-    visible and is simply run again.
+    A run writes its lines and then, in one step, shows them and moves the
+    mark. A run stopped before that leaves nothing visible and is simply run
+    again. Only one run at a time may extend a ledger.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = PublishedSet(spark, root)
+        self.store = RunTables(spark, root)
 
     def run(self, revenue: DataFrame, to_ledger, upto: dt.datetime | None = None) -> int:
         """Process rows with mark < loaded_at <= ``upto`` (all newer rows
         when None); returns how many rows the run took."""
-        rows, mark = revenue, self.store.note
+        rows, mark = revenue, self.store.read_to()
         if mark is not None:
-            rows = rows.filter(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(mark)))
+            rows = rows.filter(F.col("loaded_at") > F.lit(mark))
         if upto is not None:
             rows = rows.filter(F.col("loaded_at") <= F.lit(upto))
         taken, newest = rows.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
         if taken or mark is None:
-            part = self.store.write(to_ledger(rows))
-            note = as_utc(newest).isoformat() if newest else None
-            self.store.commit({"lines": [*self.store.parts("lines"), part]}, note)
+            run = new_version_id()
+            self.store.write(run, "lines", to_ledger(rows))
+            self.store.finish(run, read_to=as_utc(newest))
         return taken
 
     def read(self) -> DataFrame:
-        return self.store.read("lines")
+        return self.store.all_rows("lines")

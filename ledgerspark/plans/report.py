@@ -13,9 +13,13 @@ from ledgerspark.operators.setops import distinct_rows, union_all
 from ledgerspark.plans import audit, cost, history, revenue
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
 from ledgerspark.session import as_utc, use_shared_checkpoint_dir
-from ledgerspark.sources.store import PublishedSet, split_value_in, without_values
+from ledgerspark.sources.runs import RunTables, in_periods
+from ledgerspark.sources.store import new_version_id
 from ledgerspark.sources.tables import Tables
 
+REPORT_TYPES = ("period_date date, period string, functional_unit string, cost_center string, concept string, "
+                "amount long, category string, signed_amount long")
+
 
 def financial_report(cost_ledger: DataFrame, revenue_ledger: DataFrame) -> DataFrame:
     """Cost lines and revenue lines stacked, no aggregation or order."""
@@ -39,37 +43,42 @@ def build_report(tables: Tables, revenue_rows: DataFrame | None = None, cost_row
 
 def publish_financial_report(tables: Tables, root: str, loaded_before: dt.datetime | None = None,
                              cost_rules: CostRules = DEFAULT_COST_RULES,
-                             revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> PublishedSet:
-    """Write the report split by period and the exception list, then make both
-    current in one step: tables ``report`` and ``exceptions`` of the result.
+                             revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> RunTables:
+    """Write the report split by period and the exception list, then show both
+    in one step: see ``stored_report`` and the table ``exceptions`` of the result.
 
     ``loaded_before`` restricts revenue to rows loaded before that instant;
     the newest load time used is kept as the high-water mark for refreshes.
     """
-    out = PublishedSet(tables.spark, root)
+    out, run = RunTables(tables.spark, root), new_version_id()
     rev = tables.revenue
     if loaded_before is not None:
         rev = rev.filter(F.col("loaded_at") < F.lit(loaded_before))
     report, exceptions = build_report(tables, rev, None, cost_rules, revenue_rules)
-    parts = {"report": [out.write_split(report, "period")], "exceptions": [out.write(exceptions)]}
-    mark = as_utc(rev.agg(F.max("loaded_at")).first()[0])
-    out.commit(parts, mark.isoformat() if mark else None)
+    periods = out.write_by_period(run, "report", report)
+    out.write(run, "exceptions", exceptions)
+    out.finish(run, periods | out.periods() | {None}, as_utc(rev.agg(F.max("loaded_at")).first()[0]))
     return out
 
 
+def stored_report(out: RunTables) -> DataFrame:
+    """The report as the finished runs have left it."""
+    return out.newest_periods("report", REPORT_TYPES)
+
+
 def close_month(tables: Tables, root: str, cost_rules: CostRules = DEFAULT_COST_RULES,
-                revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> PublishedSet:
+                revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> RunTables:
     """Publish the report over usable rows, each counted once.
 
     Of every revenue line the latest version counts; if that one is unusable,
     no older version takes its place. Of identical cost rows one counts. The
     result has the tables ``report`` (split by period), ``exceptions``,
     ``rejected_revenue`` and ``rejected_costs``, the last two with reasons.
-    All four become current in one step, so a run that fails leaves the
+    All four are shown in one step, so a run that fails leaves the
     earlier ones as they were.
     """
     use_shared_checkpoint_dir(tables.spark)
-    out = PublishedSet(tables.spark, root)
+    out, run = RunTables(tables.spark, root), new_version_id()
     # Three outputs need the latest versions: they are picked once.
     lines = audit.checked_revenue(history.latest_versions(tables.revenue), tables.calendar).checkpoint()
     sheet = audit.checked_cost_rows(tables.cost_matrix, tables.calendar, cost_rules)
@@ -77,12 +86,11 @@ def close_month(tables: Tables, root: str, cost_rules: CostRules = DEFAULT_COST_
     usable_sheet = distinct_rows(sheet.where(F.col("reason").isNull()).drop("reason"))
     report, exceptions = build_report(tables, usable_lines, usable_sheet, cost_rules, revenue_rules)
     rejected = lines.where(F.col("reason").isNotNull())
-    out.commit({
-        "report": [out.write_split(report, "period")],
-        "exceptions": [out.write(exceptions)],
-        "rejected_revenue": [out.write(rejected)],
-        "rejected_costs": [out.write(audit.cost_matrix_validation(tables.cost_matrix, tables.calendar, cost_rules))],
-    })
+    periods = out.write_by_period(run, "report", report)
+    out.write(run, "exceptions", exceptions)
+    out.write(run, "rejected_revenue", rejected)
+    out.write(run, "rejected_costs", audit.cost_matrix_validation(tables.cost_matrix, tables.calendar, cost_rules))
+    out.finish(run, periods | out.periods() | {None})
     return out
 
 
@@ -97,10 +105,10 @@ def refresh_report_periods(tables: Tables, root: str,
     change in one step. Returns the number of new rows; with none, nothing is
     written.
     """
-    out = PublishedSet(tables.spark, root)
-    mark = out.note
+    out, run = RunTables(tables.spark, root), new_version_id()
+    mark = out.read_to()
     rev = tables.revenue
-    new_rows = rev if mark is None else rev.filter(F.col("loaded_at") > F.lit(dt.datetime.fromisoformat(mark)))
+    new_rows = rev if mark is None else rev.filter(F.col("loaded_at") > F.lit(mark))
     count, newest = new_rows.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
     if not count:
         return 0
@@ -110,15 +118,14 @@ def refresh_report_periods(tables: Tables, root: str,
     # At most one entry for each month of the calendar, and the null period.
     touched = {r[0] or None for r in
                new_rows.select("period_id").distinct().join(months, "period_id", "left").select("period").distinct().collect()}
-    of_touched = months.where(split_value_in("period", touched)).select("period_id").distinct()
+    of_touched = months.where(in_periods("period", touched)).select("period_id").distinct()
     rows = upto.join(of_touched, "period_id", "left_semi")
     if None in touched:
         rows = rows.unionByName(upto.join(months, "period_id", "left_anti"))
-    costs = tables.cost_matrix.where(split_value_in("period", touched))
+    costs = tables.cost_matrix.where(in_periods("period", touched))
     report, _ = build_report(tables, rows, costs, cost_rules, revenue_rules)
     _, exceptions = build_report(tables, upto, None, cost_rules, revenue_rules)
-    changed = out.write_split(report.where(split_value_in("period", touched)), "period")
-    kept = without_values(out.parts("report"), touched)
-    out.commit({"report": [*kept, changed], "exceptions": [out.write(exceptions)]},
-               new_mark.isoformat() if new_mark else None)
+    out.write_by_period(run, "report", report.where(in_periods("period", touched)))
+    out.write(run, "exceptions", exceptions)
+    out.finish(run, touched, new_mark)
     return count

@@ -14,7 +14,8 @@ from ledgerspark.jobs import ledger
 from ledgerspark.jobs.exports import export_report
 from ledgerspark.plans import report as report_plan
 from ledgerspark.sources import xlsx
-from ledgerspark.sources.store import PublishedSet, PublishedTable, without_values
+from ledgerspark.sources.runs import RunTables
+from ledgerspark.sources.store import PublishedTable
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workbook import read_workbooks, write_workbooks
 from tests.builders import GOLDEN_REPORT
@@ -93,16 +94,32 @@ def test_published_table_shows_only_committed_versions(spark):
     assert table.read().count() == 0 and table.read().columns == ["x", "p"]
 
 
-def test_tables_of_a_set_change_together(spark):
-    store = PublishedSet(spark, tempfile.mkdtemp(prefix="set-"))
-    first = spark.createDataFrame([(1, "a"), (2, ""), (3, None), (4, "b")], "x long, p string")
-    store.commit({"rows": [store.write_split(first, "p")], "list": [store.write(first.limit(1))]}, "first")
-    assert spark_rows(store.read("rows")) == spark_rows(first)  # empty text and null stay apart
-    newer = store.write_split(spark.createDataFrame([(5, "a"), (6, None)], "x long, p string"), "p")
-    assert store.note == "first" and store.read("rows").count() == 4  # written, but not committed
-    store.commit({"rows": [*without_values(store.parts("rows"), ["a", None]), newer]}, "second")
-    assert {r.x for r in store.read("rows").collect()} == {4, 5, 6}
-    assert store.read("list").count() == 1 and store.note == "second"
+def test_readers_take_the_last_finished_run_of_each_period(spark, tmp_path):
+    store = RunTables(spark, str(tmp_path))
+    schema = "x long, period string"
+
+    def run(name, rows, finished=True):
+        written = store.write_by_period(name, "rows", spark.createDataFrame(rows, schema))
+        if finished:
+            store.finish(name, written)
+
+    run("1", [(1, "a"), (2, ""), (3, None), (4, "b")])
+    assert spark_rows(store.newest_periods("rows", schema)) == spark_rows(  # empty text and null stay apart
+        spark.createDataFrame([(1, "a"), (2, ""), (3, None), (4, "b")], schema))
+    run("2", [(9, "b")], finished=False)
+    run("3", [(5, "a"), (6, None)])
+    assert {r.x for r in store.newest_periods("rows", schema).collect()} == {4, 5, 6}
+    store.finish("4", ["b"])  # found the period empty
+    assert {r.x for r in store.newest_periods("rows", schema).collect()} == {5, 6}
+
+
+def test_runs_at_the_same_time_lose_nothing(spark, tmp_path):
+    one, other = RunTables(spark, str(tmp_path)), RunTables(spark, str(tmp_path))
+    one.write("1", "loads", spark.range(3))
+    other.write("2", "loads", spark.range(3, 5))
+    other.finish("2")
+    one.finish("1")
+    assert sorted(r.id for r in one.all_rows("loads").collect()) == [0, 1, 2, 3, 4]
 
 
 def test_lost_files_of_a_committed_version_are_an_error(spark):
@@ -140,14 +157,15 @@ def test_refresh_rewrites_only_touched_periods(spark):
     root = tempfile.mkdtemp(prefix="refresh-")
     cutoff = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
     out = report_plan.publish_financial_report(tables, root, loaded_before=cutoff)
-    before = out.parts("report")[0]
+    files = {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(root) for f in names}
     new_rows = tables.revenue.filter(F.col("loaded_at") >= F.lit(cutoff))
     months = {r.period_id: r.period for r in tables.calendar.collect()}
     touched = {months.get(r.period_id) for r in new_rows.select("period_id").distinct().collect()}
     assert report_plan.refresh_report_periods(tables, root) == new_rows.count()
-    kept, changed = out.parts("report")
-    assert kept["path"] == before["path"] and set(kept["values"]) == set(before["values"]) - touched
-    assert set(changed["values"]) <= touched
+    assert all(os.stat(f).st_mtime_ns == changed for f, changed in files.items())
+    last = out.finished().agg(F.max("run")).first()[0]
+    rewritten = spark.read.schema("in_period string").parquet(f"{root}/report/run={last}").distinct().collect()
+    assert rewritten and {r.in_period for r in rewritten} <= touched
     assert report_plan.refresh_report_periods(tables, root) == 0
-    assert spark_rows(out.read("report")) == spark_rows(ledger.report_rows(spark, folder))
-    assert spark_rows(out.read("exceptions")) == spark_rows(ledger.unclassified_accounts(spark, folder))
+    assert spark_rows(report_plan.stored_report(out)) == spark_rows(ledger.report_rows(spark, folder))
+    assert spark_rows(out.newest_rows("exceptions")) == spark_rows(ledger.unclassified_accounts(spark, folder))

@@ -165,15 +165,13 @@ def test_stored_loads_survive_a_stopped_merge(spark, tmp_path):
 
     loads = history.StoredLoads(spark, str(tmp_path))
     loads.merge(batch((1, 1, 10), (2, 1, 20), (2, 1, 20)))
-    loads.store.write(batch((1, 9, 30)))  # stopped before the commit
+    loads.store.write("0", "loads", batch((1, 9, 30)))  # stopped before the end
     assert sorted((r.line_id, r.amount) for r in loads.current().collect()) == [(1, 10), (2, 20)]
     for rows in ([(1, 9, 30)], [(1, 9, 30)], [(1, 5, 25)]):
         loads.merge(batch(*rows))
-    for _ in range(2):
-        assert sorted((r.line_id, r.amount) for r in loads.current().collect()) == [(1, 30), (2, 20)]
-        assert sorted((r.line_id, r.version, r.amount, r.valid_to and r.valid_to.day, r.is_current) for r in loads.history().collect()) == [
-            (1, 1, 10, 5, False), (1, 2, 25, 9, False), (1, 3, 30, None, True), (2, 1, 20, None, True)]
-        loads.compact()
+    assert sorted((r.line_id, r.amount) for r in loads.current().collect()) == [(1, 30), (2, 20)]
+    assert sorted((r.line_id, r.version, r.amount, r.valid_to and r.valid_to.day, r.is_current) for r in loads.history().collect()) == [
+        (1, 1, 10, 5, False), (1, 2, 25, 9, False), (1, 3, 30, None, True), (2, 1, 20, None, True)]
 
 
 def test_a_lookup_is_shuffled_once_it_has_grown(spark, tmp_path, monkeypatch):

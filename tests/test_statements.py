@@ -7,8 +7,8 @@ import pytest
 
 from ledgerspark.plans import audit, summaries
 from ledgerspark.plans.labels import label_suggestions, plain_label
-from ledgerspark.plans.report import close_month
-from ledgerspark.sources.store import PublishedSet
+from ledgerspark.plans.report import close_month, stored_report
+from ledgerspark.sources.runs import RunTables
 from ledgerspark.sources.tables import BUDGET_SCHEMA, CALENDAR_SCHEMA, REVENUE_SCHEMA
 from tests.builders import cost_sheet, golden_tables
 
@@ -105,21 +105,25 @@ def test_month_end_counts_rows_once_and_publishes_all_or_nothing(spark, tmp_path
     frames |= {"cost_matrix": once.union(once), "revenue": loads.union(loads)}
     tables = _Given(spark, frames)
     out = close_month(tables, str(tmp_path))
-    assert sorted(r.amount for r in out.read("report").collect()) == [500, 1000]
-    assert [r.account for r in out.read("exceptions").collect()] == ["9999999999"]
-    assert [(r.line_id, r.reason) for r in out.read("rejected_revenue").collect()] == [(2, "null_amount")]
-    assert sorted(r.reason for r in out.read("rejected_costs").collect()) == [
+    assert sorted(r.amount for r in stored_report(out).collect()) == [500, 1000]
+    assert [r.account for r in out.newest_rows("exceptions").collect()] == ["9999999999"]
+    assert [(r.line_id, r.reason) for r in out.newest_rows("rejected_revenue").collect()] == [(2, "null_amount")]
+    assert sorted(r.reason for r in out.newest_rows("rejected_costs").collect()) == [
         "null_position", "null_position", "repeated", "unknown_period", "unknown_period"]
 
     def stopped(*_):
-        raise RuntimeError("stopped before the commit")
+        raise RuntimeError("stopped before the end")
 
-    before = {name: out.parts(name) for name in ("report", "exceptions", "rejected_revenue", "rejected_costs")}
+    def shown():
+        tables = [stored_report(out), *[out.newest_rows(name) for name in ("exceptions", "rejected_revenue", "rejected_costs")]]
+        return [sorted(map(str, t.collect())) for t in tables]
+
+    before = shown()
     with monkeypatch.context() as patch:
-        patch.setattr(PublishedSet, "commit", stopped)
+        patch.setattr(RunTables, "finish", stopped)
         with pytest.raises(RuntimeError):
             close_month(tables, str(tmp_path))
-    assert {name: out.parts(name) for name in before} == before
+    assert shown() == before
 
 
 def test_running_results_changes_and_margins(spark):
