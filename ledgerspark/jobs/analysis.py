@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import ledger
 from ledgerspark.jobs.ledger import _tables
-from ledgerspark.plans import allocation, audit, cost, history, labels, planning, revenue, summaries
+from ledgerspark.plans import allocation, audit, closing, cost, history, labels, planning, revenue, summaries
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as REV
 
 AS_OF_CUTOFF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -221,3 +221,22 @@ def label_match_suggestions(spark: SparkSession, folder: str) -> DataFrame:
                                         number_text=True)
     return (centers.select(F.lit("center").alias("kind"), "*")
             .unionByName(accounts.select(F.lit("account").alias("kind"), "*")))
+
+
+def missing_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and cost items that stopped posting."""
+    t = _tables(spark, folder)
+    return closing.missing_postings(history.latest_versions(t.revenue), ledger.normalize_cost_matrix(spark, folder), t.calendar)
+
+
+def year_end_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each unit's yearly cost will end, seen from every month."""
+    t = _tables(spark, folder)
+    return closing.year_end_outlook(ledger.cost_ledger(spark, folder), t.budget, t.calendar)
+
+
+def cost_behavior_by_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixed cost and cost per service of each functional unit."""
+    t = _tables(spark, folder)
+    return closing.cost_behavior_by_unit(history.latest_versions(t.revenue), ledger.cost_ledger(spark, folder), t.accounts, t.calendar,
+                                         REV.source_account)

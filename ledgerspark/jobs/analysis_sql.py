@@ -381,3 +381,50 @@ LABEL_MATCH_SUGGESTIONS_SQL = (
     f"WITH {COST_LEDGER_CTE},\n{ALLOCATED_CTE}\n" + _suggestions("center", "cost_ledger", "cost_center", "centers", _PLAIN)
     + "\nUNION ALL\n" + _suggestions("account", "allocated", "account", "accounts",
                                       f"regexp_replace({_PLAIN}, '[.]0$', '')"))
+
+_CURRENT_CTE = "current_lines AS (SELECT * FROM revenue QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY loaded_at DESC) = 1)"
+
+MISSING_POSTINGS_SQL = f"""WITH {LINES_CTE}, {_CURRENT_CTE},
+postings AS (
+  SELECT 'revenue' AS kind, account AS source, CAST(NULL AS VARCHAR) AS concept, period_date, amount
+  FROM current_lines JOIN calendar USING (period_id) WHERE account IS NOT NULL
+  UNION ALL SELECT 'cost', cost_center, concept, period_date, amount FROM lines JOIN calendar USING (period)),
+monthly AS (SELECT kind, source, concept, period_date, coalesce(sum(amount), 0) AS amount FROM postings GROUP BY ALL)
+SELECT c.kind, k.period, c.source, c.concept, CAST(a.amount + b.amount + c.amount AS BIGINT) AS prior_amount
+FROM monthly c
+JOIN monthly b ON (b.kind, b.source, b.concept) IS NOT DISTINCT FROM (c.kind, c.source, c.concept) AND b.period_date = c.period_date - INTERVAL 1 MONTH
+JOIN monthly a ON (a.kind, a.source, a.concept) IS NOT DISTINCT FROM (c.kind, c.source, c.concept) AND a.period_date = c.period_date - INTERVAL 2 MONTH
+JOIN calendar k ON k.period_date = c.period_date + INTERVAL 1 MONTH
+WHERE NOT EXISTS (SELECT 1 FROM monthly d WHERE (d.kind, d.source, d.concept) IS NOT DISTINCT FROM (c.kind, c.source, c.concept)
+                  AND d.period_date = k.period_date)"""
+
+YEAR_END_OUTLOOK_SQL = f"""WITH {COST_LEDGER_CTE},
+moves AS (
+  SELECT year(period_date) AS y, month(period_date) AS m, functional_unit, category, amount AS actual, NULL AS budget
+  FROM cost_ledger WHERE period_date IS NOT NULL
+  UNION ALL SELECT CAST(period[1:4] AS BIGINT), CAST(period[6:7] AS BIGINT), functional_unit, category, NULL, amount
+  FROM budget WHERE regexp_full_match(period, '[0-9]{{4}}-(0[1-9]|1[0-2])')),
+sums AS (
+  SELECT k.period, functional_unit, category,
+    CAST(coalesce(sum(actual) FILTER (m <= month(k.period_date)), 0) AS BIGINT) AS actual_to_date,
+    CAST(coalesce(sum(budget) FILTER (m > month(k.period_date)), 0) AS BIGINT) AS remaining_budget,
+    CAST(coalesce(sum(budget), 0) AS BIGINT) AS year_budget
+  FROM moves JOIN calendar k ON year(k.period_date) = y GROUP BY ALL)
+SELECT period, functional_unit, category, actual_to_date, remaining_budget, actual_to_date + remaining_budget AS outlook,
+  year_budget, actual_to_date + remaining_budget - year_budget AS overrun
+FROM sums"""
+
+COST_BEHAVIOR_BY_UNIT_SQL = f"""WITH {COST_LEDGER_CTE}, {_CURRENT_CTE},
+services AS (
+  SELECT a.functional_unit, k.period_date, CAST(coalesce(sum(r.carried), 0) AS DOUBLE) AS services
+  FROM current_lines r JOIN accounts a USING (account) JOIN calendar k USING (period_id)
+  WHERE r.account <> {CAP_LITERAL} AND a.functional_unit IS NOT NULL GROUP BY ALL),
+costs AS (SELECT functional_unit, period_date, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS cost FROM cost_ledger GROUP BY ALL),
+fits AS (
+  SELECT functional_unit, count(*) AS months, count(DISTINCT services) > 1 AS varies, count(DISTINCT cost) > 1 AS cost_varies,
+    covar_pop(cost, services) / nullif(var_pop(services), 0) AS slope, avg(cost) AS mean_cost, avg(services) AS mean_services,
+    power(corr(cost, services), 2) AS r2
+  FROM services JOIN costs USING (functional_unit, period_date) GROUP BY functional_unit)
+SELECT functional_unit, months, CASE WHEN varies THEN mean_cost - slope * mean_services END AS fixed_cost,
+  CASE WHEN varies THEN slope END AS cost_per_service, CASE WHEN varies AND cost_varies THEN r2 END AS r_squared
+FROM fits"""

@@ -41,6 +41,9 @@ CASES = [
     (analysis.income_statement, asql.INCOME_STATEMENT_SQL),
     (analysis.revenue_price_volume, asql.REVENUE_PRICE_VOLUME_SQL),
     (analysis.label_match_suggestions, asql.LABEL_MATCH_SUGGESTIONS_SQL),
+    (analysis.missing_postings, asql.MISSING_POSTINGS_SQL),
+    (analysis.year_end_outlook, asql.YEAR_END_OUTLOOK_SQL),
+    (analysis.cost_behavior_by_unit, asql.COST_BEHAVIOR_BY_UNIT_SQL),
     (publishing.month_end_close, asql.MONTH_END_CLOSE_SQL),
     (versions.revenue_ledger_current, asql.REVENUE_LEDGER_CURRENT_SQL),
     (publishing.dropped_cost_lines, asql.DROPPED_COST_LINES_SQL),
