@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ledgerspark.session import use_shared_checkpoint_dir
 
 ANCHOR_WORDS = 8
+SLICE = 20_000  # rows of one key that a task takes
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _ROW = ["id", "digest"]
@@ -110,12 +111,28 @@ def _windows(rows: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     return texts.select(F.explode(hashed("text", "wanted")).alias("w")).select("w.*")
 
 
+def _rows_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is among ``keys`` (key, places), where
+    ``places`` says how many rows have it.
+
+    Keys with more than ``SLICE`` rows are dealt over as many tasks as they
+    need. There is at most one such key for every ``SLICE`` rows, so their
+    list is small enough to send to all tasks.
+    """
+    slices = keys.select(F.col(key).alias("wanted"), F.ceil(F.col("places") / SLICE).alias("slices"))
+    common = F.broadcast(slices.where("slices > 1").select(F.col("wanted").alias("common"), F.col("slices").alias("of")))
+    dealt = rows.join(common, F.col(key) == F.col("common"), "left").withColumn(
+        "slice", F.pmod(F.xxhash64("id", "digest", "start"), F.coalesce("of", F.lit(1))))
+    wanted = slices.select("wanted", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("part"))
+    return dealt.join(wanted, (F.col(key) == F.col("wanted")) & (F.col("slice") == F.col("part")), "left_semi").select(*rows.columns)
+
+
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     """(id, digest, spans): for each text with repeated windows, an array of
     (first window, number of windows)."""
     runs = _runs(rows, window)
-    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("anchor")
-    runs = runs.join(repeated, "anchor", "left_semi").checkpoint()
+    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").checkpoint()
+    runs = _rows_of(runs, repeated, "anchor").checkpoint()
     # Equal runs hold the same words, so any place of theirs will do.
     anyone = [F.first(c).alias(c) for c in ("anchor", *_ROW, "start", "windows")]
     distinct = runs.groupBy("run").agg(F.count(F.lit(1)).alias("copies"), *anyone)

@@ -2,10 +2,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from tests.llm.conftest import prose
 
-from ledgerspark.llm import simhash
+from ledgerspark.llm import simhash, substrings
 from ledgerspark.llm.components import components
 from ledgerspark.llm.substrings import without_repeats
 
@@ -81,7 +82,9 @@ def expected_without_repeats(rows, window):
         yield doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
-def test_repeats_are_removed_wherever_they_stand(spark, odd_docs, odd_rows):
+@pytest.mark.parametrize("rows_of_a_task", [20_000, 3])
+def test_repeats_are_removed_wherever_they_stand(spark, odd_docs, odd_rows, monkeypatch, rows_of_a_task):
+    monkeypatch.setattr(substrings, "SLICE", rows_of_a_task)
     got = Counter(tuple(r) for r in without_repeats(odd_docs).collect())
     assert got == Counter(expected_without_repeats(odd_rows, 35))
     assert sum(n for _, _, n, _ in got) > 0
