@@ -3,8 +3,9 @@
 Toxic texts, near copies and texts with benchmark passages are dropped,
 secrets are masked, and what remains is packed into training sequences. Each
 stage takes (spark, docs, folder) and returns a DataFrame, which ``run``
-writes and reads again before the next stage, so that a failed run loses one
-stage at most and no stage computes its predecessors twice.
+stores and reads again before the next stage, so no stage computes its
+predecessors twice. A run with a folder of its own can be stopped and started
+again: it goes on after its last finished stage.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import decontamination, jobs, packing, secrets, simhash, toxicity
 from ledgerspark.session import new_run_path
+from ledgerspark.sources.store import PublishedTable
 from ledgerspark.sources.tables import table_path
 
 
@@ -53,11 +55,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents``; returns the pieces of the last one."""
+def run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; returns the pieces of the last one.
+
+    ``out`` is the shared folder that keeps the result of each stage. Stages
+    that it holds already are not run again; without it, all are.
+    """
     docs = spark.read.parquet(table_path(folder, "documents"))
-    out = new_run_path(spark, "corpus")
+    out = out or new_run_path(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{out}/{name}")
-        docs = spark.read.parquet(f"{out}/{name}")
+        stored = PublishedTable(spark, f"{out}/{name}")
+        if stored.current() is None:
+            stored.publish(stage(spark, docs, folder))
+        docs = stored.read()
     return docs

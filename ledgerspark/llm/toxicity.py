@@ -9,6 +9,7 @@ the scan, without a shuffle.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,8 +33,13 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    @functools.cached_property
+    def weighted(self) -> np.ndarray:
+        """Which codes have a weight."""
+        return self.weights != 0
+
     def score(self, text: str | None) -> float:
-        found = codes_of(text, self.weights != 0)
+        found = codes_of(text, self.weighted)
         z = self.intercept + float(self.weights[found].sum())
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
@@ -67,7 +73,8 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, max_featu
     """Fit a model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``max_texts`` labels are used, those whose hashed ids come first,
-    each with one text.
+    each with one text: of texts that share an id, the one whose digest comes
+    first.
     The ``max_features`` n-grams with the strongest evidence are kept, among
     those in at least ``min_texts`` texts. Labels other than 0 and 1 are
     ignored. With no usable rows, or one class only, every text gets the
@@ -82,8 +89,9 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, max_featu
     sample = (labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_texts))
     # The sample is sent to the documents: its size is bounded, theirs is not.
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"])
-    found = texts.select("toxic", ngrams("text").alias("codes")).checkpoint()
+    texts = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic")
+             .agg(F.min(F.struct(F.md5("text"), "text")).alias("chosen")))
+    found = texts.select("toxic", ngrams("chosen.text").alias("codes")).checkpoint()
     n_toxic, n_clean = found.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     blank = ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((n_toxic + 1) / (n_clean + 1))))
     if not n_toxic or not n_clean:
