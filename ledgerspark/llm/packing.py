@@ -56,7 +56,7 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
 
@@ -79,6 +79,8 @@ class WordIds(dict):
     def of(self, text: str) -> bytes:
         if len(self) > CACHED_WORDS:
             self.clear()
+        if any(name in text for name in self.special):  # each is one token wherever it stands
+            return self.encode(text)
         if not _UNUSUAL.search(text):
             units = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         elif not re.search(_DOUBTFUL, text):

@@ -13,14 +13,12 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 def whole(text):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(TOKENIZER).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("text", [
     "", " ", "  two  spaces ", "a\n b \n\n c", "don't they'll 'quote'", "5,000.00 ok!!! (x) --", "a  b", "x\x1cy !\x1c!",
-    "\0 \0", "é, ñ. 漢字 ١٢٣!", "\nFirst.\nSecond", "tab\t x", "<|endoftext|> is text"])
+    "\0 \0", "é, ñ. 漢字 ١٢٣!", "\nFirst.\nSecond", "tab\t x", "<|endoftext|> is text", "a<|endoftext|>b <|endoftext|", "x |endoftext|> <|"])
 def test_ids_by_word_equal_ids_of_the_whole_text(text):
     assert np.frombuffer(word_ids(TOKENIZER).of(text), np.uint32).tolist() == whole(text)
 
