@@ -135,8 +135,7 @@ SELECT line_id, period_id, target_account AS account,
 FROM r"""
 
 LOOKUP_DUPLICATE_AUDIT_SQL = """SELECT lookup, key, count(*) AS copies FROM (
-  SELECT 'calendar' AS lookup, period AS key FROM calendar
-  UNION ALL SELECT 'calendar', CAST(period_id AS VARCHAR) FROM calendar
+  SELECT 'calendar' AS lookup, unnest(list_distinct([period, CAST(period_id AS VARCHAR)])) AS key FROM calendar
   UNION ALL SELECT 'centers', cost_center FROM centers
   UNION ALL SELECT 'concepts', concept FROM concepts
   UNION ALL SELECT 'accounts', account FROM accounts)

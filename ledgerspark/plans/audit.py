@@ -22,10 +22,12 @@ COPIES_AT_ONCE = 10_000
 
 def lookup_duplicate_audit(calendar: DataFrame, centers: DataFrame, concepts: DataFrame,
                            accounts: DataFrame) -> DataFrame:
-    """Lookup keys listed in two or more rows of their table."""
+    """Lookup keys listed in two or more rows of their table.
+
+    A calendar row has two keys, and counts once if they read the same."""
+    both = F.array_distinct(F.array("period", F.col("period_id").cast("string")))
     keys = [
-        calendar.select(F.lit("calendar").alias("lookup"), F.col("period").alias("key")),
-        calendar.select(F.lit("calendar").alias("lookup"), F.col("period_id").cast("string").alias("key")),
+        calendar.select(F.lit("calendar").alias("lookup"), F.explode(both).alias("key")),
         centers.select(F.lit("centers").alias("lookup"), F.col("cost_center").alias("key")),
         concepts.select(F.lit("concepts").alias("lookup"), F.col("concept").alias("key")),
         accounts.select(F.lit("accounts").alias("lookup"), F.col("account").alias("key")),

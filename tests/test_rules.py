@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.plans.audit import lookup_duplicate_audit
 from ledgerspark.operators.columns import drop_columns, rename_columns
 from ledgerspark.operators.joins import lookup_join
 from ledgerspark.operators.rank import ordinal_rank
@@ -164,3 +165,9 @@ def test_late_lines_use_utc_instants(spark):
                                       "amount long, loaded_at timestamp")
     got = [(r.line_id, r.days_late) for r in late_revenue_lines(rev).collect()]
     assert got == [(1, 0)]
+
+
+def test_a_calendar_row_with_one_text_for_both_keys_counts_once(spark):
+    calendar = spark.createDataFrame([("202501", 202501), ("2025-02", 202502), ("202502", 202503)], "period string, period_id long")
+    none = [spark.createDataFrame([], f"{key} string") for key in ("cost_center", "concept", "account")]
+    assert [tuple(r) for r in lookup_duplicate_audit(calendar, *none).collect()] == [("calendar", "202502", 2)]
