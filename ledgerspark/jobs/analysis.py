@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.jobs import ledger
 from ledgerspark.jobs.ledger import _tables
-from ledgerspark.plans import allocation, audit, closing, cost, history, labels, planning, revenue, summaries
+from ledgerspark.plans import allocation, audit, closing, cost, full_cost, history, labels, planning, revenue, summaries
 from ledgerspark.rules import DEFAULT_REVENUE_RULES as REV
 
 AS_OF_CUTOFF = dt.datetime(2024, 12, 31, 23, 59, 59, tzinfo=dt.timezone.utc)
@@ -174,6 +174,13 @@ def reciprocal_overhead_allocation(spark: SparkSession, folder: str) -> DataFram
     return planning.overhead_allocation(ledger.pool_costs(spark, folder), t.centers)
 
 
+def full_cost_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly result of every centre once it bears the support centres it uses."""
+    t = _tables(spark, folder)
+    return full_cost.full_cost_result(
+        ledger.cost_ledger(spark, folder), ledger.revenue_ledger(spark, folder), t.support_usage)
+
+
 def capitation_cost_per_enrolee(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cost and capitation per enrolled patient."""
     t = _tables(spark, folder)

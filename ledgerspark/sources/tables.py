@@ -66,6 +66,14 @@ BUDGET_SCHEMA = T.StructType([
     T.StructField("amount", _L),
 ])
 
+SUPPORT_USAGE_SCHEMA = T.StructType([
+    T.StructField("usage_id", _L),
+    T.StructField("period", _S),
+    T.StructField("provider", _S),
+    T.StructField("receiver", _S),
+    T.StructField("quantity", _L),
+])
+
 SCHEMAS = {
     "cost_matrix": COST_MATRIX_SCHEMA,
     "revenue": REVENUE_SCHEMA,
@@ -74,6 +82,7 @@ SCHEMAS = {
     "concepts": CONCEPTS_SCHEMA,
     "accounts": ACCOUNTS_SCHEMA,
     "budget": BUDGET_SCHEMA,
+    "support_usage": SUPPORT_USAGE_SCHEMA,
 }
 
 
