@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import sum_or_zero
+from ledgerspark.operators.medians import lower_medians
 from ledgerspark.operators.setops import repeated_rows
 from ledgerspark.plans.allocation import allocated_total
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
@@ -198,22 +199,15 @@ def cost_outlier_lines(lines: DataFrame, min_lines: int = 6, threshold: float =
     A line is flagged when |amount - median| > threshold x MAD in groups of
     at least ``min_lines`` lines with a non-zero MAD (lower medians).
 
-    Both medians come from running counts over the distinct amounts of a
-    group, so lines with equal amounts are combined before they move; all
-    lines are read once more only to be matched with the outlying amounts.
+    Lines with equal amounts are counted before they move, and no task needs
+    to hold all amounts of a group (see ``lower_medians``).
     """
     groups = ["cost_center", "concept"]
-    group = Window.partitionBy(*groups)
-    up_to_here = (Window.unboundedPreceding, Window.currentRow)
-    middle = F.ceil(F.col("n") / 2)
-    counted = (lines.groupBy(*groups, "amount").agg(F.count(F.lit(1)).alias("copies"))
-               .withColumn("n", F.sum("copies").over(group))
-               .withColumn("below", F.sum("copies").over(group.orderBy("amount").rowsBetween(*up_to_here)))
-               .withColumn("median", F.min(F.when(F.col("below") >= middle, F.col("amount"))).over(group))
-               .withColumn("distance", F.abs(F.col("amount") - F.col("median")))
-               .withColumn("nearer", F.sum("copies").over(group.orderBy("distance").rowsBetween(*up_to_here)))
-               .withColumn("mad", F.min(F.when(F.col("nearer") >= middle, F.col("distance"))).over(group)))
-    far = (F.col("n") >= min_lines) & (F.col("mad") > 0) & (F.col("distance") > F.lit(threshold) * F.col("mad"))
-    outlying = counted.where(far).select(*groups, "amount", "median", "mad", "n")
-    return lines.join(outlying, [*groups, "amount"]).select(
+    counted = lines.groupBy(*groups, "amount").agg(F.count(F.lit(1)).alias("copies"))
+    middles = lower_medians(counted, groups, "amount", "copies")
+    distance = F.abs(F.col("amount") - F.col("median"))
+    distances = counted.join(middles, groups).withColumn("distance", distance)
+    spread = lower_medians(distances, [*groups, "median", "n"], "distance", "copies", "mad", "lines")
+    judged = spread.where((F.col("n") >= min_lines) & (F.col("mad") > 0)).drop("lines")
+    return lines.join(judged, groups).where(distance > F.lit(threshold) * F.col("mad")).select(
         "period", "position", "cost_center", "concept", "amount", "median", "mad", "n")
