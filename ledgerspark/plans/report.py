@@ -41,6 +41,21 @@ def build_report(tables: Tables, revenue_rows: DataFrame | None = None, cost_row
     return financial_report(costs, revenues), exceptions
 
 
+def _write_exceptions(out: RunTables, run: str, new_revenue: DataFrame, tables: Tables,
+                      rules: RevenueRules, extend: bool) -> None:
+    """Store the distinct accounts of ``new_revenue``, with ``extend`` also those
+    of the run before, and the exception list that follows from them.
+
+    The chart of accounts is looked up anew each time, so a changed one counts
+    for old revenue too, though none of it is read again.
+    """
+    seen = revenue.allocate_by_weights(new_revenue, rules).select("account")
+    if extend:
+        seen = seen.unionByName(out.newest_rows("accounts_seen"))
+    out.write(run, "accounts_seen", seen.distinct())
+    out.write(run, "exceptions", revenue.unclassified_accounts(out.rows_of(run, "accounts_seen"), tables.accounts))
+
+
 def publish_financial_report(tables: Tables, root: str, loaded_before: dt.datetime | None = None,
                              cost_rules: CostRules = DEFAULT_COST_RULES,
                              revenue_rules: RevenueRules = DEFAULT_REVENUE_RULES) -> RunTables:
@@ -54,9 +69,9 @@ def publish_financial_report(tables: Tables, root: str, loaded_before: dt.dateti
     rev = tables.revenue
     if loaded_before is not None:
         rev = rev.filter(F.col("loaded_at") < F.lit(loaded_before))
-    report, exceptions = build_report(tables, rev, None, cost_rules, revenue_rules)
+    report, _ = build_report(tables, rev, None, cost_rules, revenue_rules)
     periods = out.write_by_period(run, "report", report)
-    out.write(run, "exceptions", exceptions)
+    _write_exceptions(out, run, rev, tables, revenue_rules, extend=False)
     out.finish(run, periods | out.periods() | {None}, as_utc(rev.agg(F.max("loaded_at")).first()[0]))
     return out
 
@@ -101,9 +116,9 @@ def refresh_report_periods(tables: Tables, root: str,
     high-water mark, writing only the periods that those loads touch.
 
     A new row touches the period its period_id maps to through the calendar,
-    or the null period when it maps to none. Report, exception list and mark
-    change in one step. Returns the number of new rows; with none, nothing is
-    written.
+    or the null period when it maps to none. Older revenue is read for touched
+    periods only. Report, exception list and mark change in one step. Returns
+    the number of new rows; with none, nothing is written.
     """
     out, run = RunTables(tables.spark, root), new_version_id()
     mark = out.read_to()
@@ -118,14 +133,14 @@ def refresh_report_periods(tables: Tables, root: str,
     # At most one entry for each month of the calendar, and the null period.
     touched = {r[0] or None for r in
                new_rows.select("period_id").distinct().join(months, "period_id", "left").select("period").distinct().collect()}
-    of_touched = months.where(in_periods("period", touched)).select("period_id").distinct()
-    rows = upto.join(of_touched, "period_id", "left_semi")
+    # As plain numbers, the months reach the scan, which skips files without them.
+    month_ids = [r[0] for r in months.where(in_periods("period", touched)).select("period_id").distinct().collect()]
+    rows = upto.where(F.col("period_id").isin(month_ids))
     if None in touched:
         rows = rows.unionByName(upto.join(months, "period_id", "left_anti"))
     costs = tables.cost_matrix.where(in_periods("period", touched))
     report, _ = build_report(tables, rows, costs, cost_rules, revenue_rules)
-    _, exceptions = build_report(tables, upto, None, cost_rules, revenue_rules)
     out.write_by_period(run, "report", report.where(in_periods("period", touched)))
-    out.write(run, "exceptions", exceptions)
+    _write_exceptions(out, run, new_rows, tables, revenue_rules, extend=mark is not None)
     out.finish(run, touched, new_mark)
     return count

@@ -82,6 +82,10 @@ class RunTables:
             reader = reader.schema(f"{columns}, run string, in_period string")
         return reader.parquet(posixpath.join(self.root, table))
 
+    def rows_of(self, run: str, table: str) -> DataFrame:
+        """The rows that ``run`` has written, finished or not."""
+        return self.spark.read.parquet(posixpath.join(self.root, table, f"run={run}"))
+
     def all_rows(self, table: str) -> DataFrame:
         """The rows of all finished runs."""
         return self._rows(table).join(self.finished().select("run"), "run", "left_semi").drop("run")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 import zipfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -18,7 +19,7 @@ from ledgerspark.sources.runs import RunTables
 from ledgerspark.sources.store import PublishedTable
 from ledgerspark.sources.tables import Tables
 from ledgerspark.sources.workbook import read_workbooks, write_workbooks
-from tests.builders import GOLDEN_REPORT
+from tests.builders import GOLDEN_REPORT, golden_tables
 from tests.conftest import data_root
 from tests.oracle import spark_rows
 
@@ -169,3 +170,25 @@ def test_refresh_rewrites_only_touched_periods(spark):
     assert report_plan.refresh_report_periods(tables, root) == 0
     assert spark_rows(report_plan.stored_report(out)) == spark_rows(ledger.report_rows(spark, folder))
     assert spark_rows(out.newest_rows("exceptions")) == spark_rows(ledger.unclassified_accounts(spark, folder))
+
+
+def test_refreshed_exceptions_follow_new_loads_and_the_chart(spark, tmp_path):
+    # Made-up loads: an account unknown from the start, one that the chart gains later,
+    # one that it loses, and one that only the second load brings.
+    def load(hour, rows):
+        at = dt.datetime(2025, 2, 1, hour, tzinfo=dt.timezone.utc)
+        return [(hour * 100 + i, 1, account, None, amount, at) for i, (account, amount) in enumerate(rows)]
+
+    first = load(1, [("1111111111", 5), ("2222222222", 6), ("3333333333", 7), (None, 8)])
+    second = load(2, [("4444444444", 9), ("3333333333", 1)])
+    tables = SimpleNamespace(spark=spark, **golden_tables(spark))
+    schema, chart = tables.revenue.schema, tables.accounts.schema
+    tables.revenue = spark.createDataFrame(first, schema)
+    tables.accounts = spark.createDataFrame([("3333333333", "C", "U", "X")], chart)
+    out = report_plan.publish_financial_report(tables, str(tmp_path))
+    assert sorted(r.account for r in out.newest_rows("exceptions").collect()) == ["1111111111", "2222222222"]
+    tables.revenue = spark.createDataFrame(first + second, schema)
+    tables.accounts = spark.createDataFrame([("2222222222", "C", "U", "X"), ("4444444444", "D", None, "Y")], chart)
+    assert report_plan.refresh_report_periods(tables, str(tmp_path)) == 2
+    assert sorted(tuple(r) for r in out.newest_rows("exceptions").collect()) == sorted(
+        [("1111111111", None, None), ("3333333333", None, None), ("4444444444", "D", "Y")], key=str)
