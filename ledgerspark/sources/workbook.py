@@ -2,8 +2,8 @@
 
 Reading: the files of a folder are listed (paths only) and decoded one file
 per task, since a workbook is a zip archive that cannot be split; each task
-streams its sheet's rows out in Arrow batches, converting every cell to the
-declared column type and failing the job on a cell that does not fit.
+streams its sheet's cells out as they are stored. Column expressions then turn
+them into the declared types and fail the job on a cell that does not fit.
 
 Writing: rows are hash-partitioned by the workbook key and sorted within
 each task, so each task streams the rows of one workbook after another into
@@ -15,24 +15,26 @@ any cluster filesystem pyarrow supports (local, HDFS, S3, GCS) works.
 from __future__ import annotations
 
 import datetime as dt
-import math
+import itertools
 import posixpath
-import re
 import urllib.parse
 import zipfile
 from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerspark.rules import MAX_SHEET_ROWS
 from ledgerspark.sources import xlsx
 
 BATCH_ROWS = 8192
-_LONG_MIN, _LONG_MAX = -(2**63), 2**63 - 1
+_DAY = 86_400_000_000  # microseconds
+_SERIAL_OF_1970 = 25_569  # in the date system that starts with 1900
+_CELL_LIST = pa.list_(pa.struct([("kind", pa.string()), ("text", pa.string())]))
+_CELLS = "file string, line long, cells array<struct<kind string, text string>>"
 
 
 def _fs(path: str):
@@ -50,140 +52,105 @@ def list_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> li
     return sorted(r.path for r in files.collect())
 
 
-class CellTypeError(ValueError):
-    """A cell that cannot take its column's declared type."""
-
-
-def _to_long(v):
-    if isinstance(v, bool):
-        raise CellTypeError(f"boolean {v!r} is not an integer")
-    if isinstance(v, int):
-        out = v
-    elif isinstance(v, float):
-        if not math.isfinite(v) or v != math.floor(v):
-            raise CellTypeError(f"{v!r} is not a whole number")
-        out = int(v)
-    elif isinstance(v, str):
-        if not re.fullmatch(r"[+-]?[0-9]+", v.strip()):
-            raise CellTypeError(f"text {v!r} is not an integer")
-        out = int(v)
-    else:
-        raise CellTypeError(f"{v!r} is not an integer")
-    if not _LONG_MIN <= out <= _LONG_MAX:
-        raise CellTypeError(f"{v!r} does not fit 64 bits")
-    return out
-
-
-def _to_double(v):
-    if isinstance(v, bool):
-        raise CellTypeError(f"boolean {v!r} is not a number")
-    if isinstance(v, (int, float)):
-        return float(v)
-    if isinstance(v, str):
-        try:
-            return float(v)
-        except ValueError:
-            raise CellTypeError(f"text {v!r} is not a number") from None
-    raise CellTypeError(f"{v!r} is not a number")
-
-
-def _to_text(v):
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "TRUE" if v else "FALSE"
-    if isinstance(v, float) and v.is_integer():
-        return str(int(v))
-    if isinstance(v, dt.datetime):
-        return v.isoformat(sep=" ")
-    return str(v)
-
-
-def _to_timestamp(v):
-    if isinstance(v, dt.datetime):
-        return v
-    if isinstance(v, (int, float)) and not isinstance(v, bool):
-        return xlsx.serial_to_datetime(float(v))
-    if isinstance(v, str):
-        try:
-            return dt.datetime.fromisoformat(v)
-        except ValueError:
-            raise CellTypeError(f"text {v!r} is not a date-time") from None
-    raise CellTypeError(f"{v!r} is not a date-time")
-
-
-def _to_date(v):
-    ts = _to_timestamp(v)
-    return ts.date() if isinstance(ts, dt.datetime) else ts
-
-
-def _to_bool(v):
-    if isinstance(v, bool):
-        return v
-    raise CellTypeError(f"{v!r} is not a boolean")
-
-
-def _converter(dtype: T.DataType):
-    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return _to_long
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return _to_double
-    if isinstance(dtype, T.StringType):
-        return _to_text
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return _to_timestamp
-    if isinstance(dtype, T.DateType):
-        return _to_date
-    if isinstance(dtype, T.BooleanType):
-        return _to_bool
-    raise TypeError(f"unsupported workbook column type {dtype.simpleString()}")
-
-
-def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.StructType,
-                   glob: str = "*.xlsx") -> DataFrame:
-    """Rows of ``sheet`` of every workbook below ``folder``, typed by ``schema``.
-
-    Header cells name the columns; every schema column must be present.
-    Empty cells and empty text are null. A cell that cannot take its
-    declared type fails the job with the file, row and column named.
-    """
+def _micros(cell: Column) -> Column:
+    """Microseconds since 1970 (UTC) of a date cell, a serial number or ISO text."""
+    text = cell["text"]
+    days = F.when(cell["kind"].isin("date", "number"), text.try_cast("double"))
+    # A serial number is exact to half a microsecond; ties go to the even one,
+    # which whole seconds are.
+    serial = (F.rint(days * _DAY) - _SERIAL_OF_1970 * _DAY).try_cast("long")
+    # Text without a time zone is taken as UTC, whatever the session's zone is.
+    zoned = F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"),
+                       F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"), text.try_cast("timestamp"))
+    dated = (cell["kind"] == "text") & text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return F.coalesce(serial, F.unix_micros(F.when(dated, zoned)))
+
+
+def _wall_clock(micros: Column) -> Column:
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
+
+
+def _whole(cell: Column) -> Column:
+    """The 64-bit integer that a cell holds: digits, or a number without a fraction."""
+    text, number = F.trim(cell["text"]), cell["text"].try_cast("double")
+    digits = cell["kind"].isin("number", "text") & text.rlike("^[+-]?[0-9]+$")
+    return F.when(digits, text.try_cast("long")).when(
+        (cell["kind"] == "number") & (number == F.rint(number)), number.try_cast("long"))
+
+
+def _as_text(cell: Column) -> Column:
+    kind, text = cell["kind"], cell["text"]
+    return (F.when(kind == "text", text)
+            .when(kind == "number", F.coalesce(_whole(cell).cast("string"), text))
+            .when(kind == "date", _wall_clock(_micros(cell)).cast("string"))
+            .when(kind == "boolean", F.when(text == "1", "TRUE").otherwise("FALSE")))
+
+
+def _typed(cell: Column, to: T.DataType) -> tuple[Column, str]:
+    """``cell`` as type ``to``, null if it does not fit, and what it should have been."""
+    kind, text = cell["kind"], cell["text"]
+    if isinstance(to, T.IntegralType):
+        return _whole(cell).try_cast(to), "an integer"
+    if isinstance(to, T.FractionalType):
+        return F.when(kind.isin("number", "text"), text.try_cast(to)), "a number"
+    if isinstance(to, T.StringType):
+        return _as_text(cell), "text"
+    if isinstance(to, T.TimestampType):
+        return F.timestamp_micros(_micros(cell)), "a date-time"
+    if isinstance(to, T.TimestampNTZType):
+        return _wall_clock(_micros(cell)), "a date-time"
+    if isinstance(to, T.DateType):
+        return F.date_from_unix_date(F.floor(_micros(cell) / _DAY).cast("int")), "a date"
+    if isinstance(to, T.BooleanType):
+        return F.when(kind == "boolean", text == "1"), "a boolean"
+    raise TypeError(f"unsupported workbook column type {to.simpleString()}")
+
+
+def read_cells(spark: SparkSession, folder: str, sheet: str, names: Sequence[str], glob: str = "*.xlsx") -> DataFrame:
+    """The cells of the columns ``names`` of ``sheet``, of every workbook below
+    ``folder``, as stored: one row (file, line, cells) per row of a sheet."""
     paths = list_workbooks(spark, folder, glob)
     if not paths:
-        return spark.createDataFrame([], schema)
-    names = schema.names
-    convert = [_converter(f.dataType) for f in schema.fields]
-    arrow_schema = to_arrow_schema(schema)
+        return spark.createDataFrame([], _CELLS)
 
     def decode(batches):
         for batch in batches:
             for i in batch.column(0).to_pylist():
-                path = paths[i]
-                fs, inner = _fs(path)
+                fs, inner = _fs(paths[i])
                 with fs.open_input_file(inner) as f, zipfile.ZipFile(f) as zf:
-                    rows = []
-                    for n, rec in enumerate(xlsx.rows_of_workbook(zf, sheet, names), start=2):
-                        out = {}
-                        for name, conv in zip(names, convert):
-                            v = rec[name]
-                            if v is None or v == "":
-                                out[name] = None
-                                continue
-                            try:
-                                if isinstance(v, xlsx.ErrorCell):
-                                    raise CellTypeError(f"error value {v}")
-                                out[name] = conv(v)
-                            except CellTypeError as err:
-                                raise CellTypeError(f"{path} sheet {sheet!r} row {n} column {name!r}: {err}") \
-                                    from None
-                        rows.append(out)
-                        if len(rows) >= BATCH_ROWS:
-                            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-                            rows = []
-                    if rows:
-                        yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
-    files = spark.range(0, len(paths), 1, numPartitions=len(paths))
-    return files.mapInArrow(decode, schema)
+                    rows = enumerate(xlsx.rows_of_workbook(zf, sheet, names), start=2)
+                    while part := list(itertools.islice(rows, BATCH_ROWS)):
+                        cells = [[c and c._asdict() for c in row] for _, row in part]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([paths[i]] * len(part)), pa.array([n for n, _ in part], pa.int64()),
+                             pa.array(cells, _CELL_LIST)], ["file", "line", "cells"])
+
+    return spark.range(0, len(paths), 1, numPartitions=len(paths)).mapInArrow(decode, _CELLS)
+
+
+def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.StructType,
+                   glob: str = "*.xlsx", keep_empty_text: bool = False) -> DataFrame:
+    """Rows of ``sheet`` of every workbook below ``folder``, typed by ``schema``.
+
+    Header cells name the columns; every schema column must be present.
+    Absent cells are null, and so is empty text, unless ``keep_empty_text`` is
+    set and the column holds text. A cell that cannot take its declared type
+    fails the job with the file, row and column named, if the column is used.
+    """
+    rows = read_cells(spark, folder, sheet, schema.names, glob)
+    columns = []
+    for i, field in enumerate(schema):
+        cell = F.col("cells")[i]
+        value, expected = _typed(cell, field.dataType)
+        keeps = keep_empty_text and isinstance(field.dataType, T.StringType)
+        absent = cell.isNull() if keeps else cell.isNull() | (cell["text"] == "")
+        wrong = F.raise_error(F.format_string(
+            "%s, sheet %s, row %d, column %s: %s '%s' is not %s", "file", F.lit(sheet), "line", F.lit(field.name),
+            cell["kind"], cell["text"], F.lit(expected)))
+        columns.append(F.when(~absent, F.coalesce(value, wrong.cast(field.dataType))).alias(field.name))
+    return rows.select(*columns)
 
 
 def _part(value) -> str:

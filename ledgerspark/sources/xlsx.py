@@ -13,7 +13,8 @@ import datetime as dt
 import math
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from xml.etree.ElementTree import iterparse
 from xml.sax.saxutils import escape
 
@@ -26,7 +27,8 @@ _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _EPOCH = dt.datetime(1899, 12, 30)
 _ILLEGAL = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
-_INTEGER = re.compile("[+-]?[0-9]+")
+# Cell types of the file format that hold their value as it is.
+_CELL_KINDS = {"str": "text", "b": "boolean", "e": "error"}
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 
@@ -258,27 +260,25 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return {i for i, fmt in enumerate(xfs) if is_date(fmt)}
 
 
-class ErrorCell(str):
-    """An error value such as ``#N/A``: it has no type and fits no column."""
+class Cell(NamedTuple):
+    """A cell as the file has it: ``kind`` is text, number, date, boolean or
+    error, and ``text`` its stored form (of a date, its serial number)."""
 
+    kind: str
+    text: str
 
-def serial_to_datetime(serial: float) -> dt.datetime:
-    """Spreadsheet date serial number -> datetime, to the microsecond."""
-    return _EPOCH + dt.timedelta(microseconds=round(serial * 86_400_000_000))
 
-
-def read_sheet(zf: zipfile.ZipFile, sheet: str) -> Iterator[list]:
-    """Rows of ``sheet`` as lists of Python values (str, int, float, bool,
-    datetime or None), the header row first. Numbers written without a
-    fraction or exponent come back as exact ints. Cells are placed by their
-    reference, so sparse rows keep their columns."""
+def read_sheet(zf: zipfile.ZipFile, sheet: str) -> Iterator[list[Cell | None]]:
+    """Rows of ``sheet`` as lists of cells, None where there is none; the
+    header row comes first. Cells are placed by their reference, so sparse
+    rows keep their columns."""
     parts = sheet_names(zf)
     if sheet not in parts:
         raise ValueError(f"workbook has no sheet {sheet!r}; it has {sorted(parts)}")
     strings = _shared_strings(zf)
     dates = _date_styles(zf)
     with zf.open(parts[sheet]) as f:
-        row: dict[int, object] = {}
+        row: dict[int, Cell | None] = {}
         next_col = 0
         for _, el in iterparse(f):
             tag = el.tag
@@ -289,21 +289,17 @@ def read_sheet(zf: zipfile.ZipFile, sheet: str) -> Iterator[list]:
                 kind = el.get("t", "n")
                 v = el.find(f"{_NS}v")
                 raw = v.text if v is not None else None
-                if kind == "s":
-                    value = strings[int(raw)] if raw is not None else None
-                elif kind == "inlineStr":
-                    value = _untext("".join(t.text or "" for t in el.iter(f"{_NS}t")))
-                elif kind in ("str", "e"):
-                    value = ErrorCell(raw) if kind == "e" and raw else raw
-                elif kind == "b":
-                    value = None if raw is None else raw.strip() == "1"
+                if kind == "inlineStr":
+                    cell = Cell("text", _untext("".join(t.text or "" for t in el.iter(f"{_NS}t"))))
                 elif raw is None:
-                    value = None
-                elif int(el.get("s", "0")) in dates:
-                    value = serial_to_datetime(float(raw))
+                    cell = None
+                elif kind == "s":
+                    cell = Cell("text", strings[int(raw)])
+                elif kind in _CELL_KINDS:
+                    cell = Cell(_CELL_KINDS[kind], raw)
                 else:
-                    value = int(raw) if _INTEGER.fullmatch(raw) else float(raw)
-                row[col] = value
+                    cell = Cell("date" if int(el.get("s", "0")) in dates else "number", raw)
+                row[col] = cell
                 el.clear()
             elif tag == f"{_NS}row":
                 width = max(row) + 1 if row else 0
@@ -313,17 +309,17 @@ def read_sheet(zf: zipfile.ZipFile, sheet: str) -> Iterator[list]:
                 el.clear()
 
 
-def rows_of_workbook(zf: zipfile.ZipFile, sheet: str, names: Sequence[str]) -> Iterable[dict]:
-    """Data rows of ``sheet`` as dicts keyed by header, for the ``names``
-    asked for; an asked column missing from the header is an error."""
+def rows_of_workbook(zf: zipfile.ZipFile, sheet: str, names: Sequence[str]) -> Iterator[list[Cell | None]]:
+    """Data rows of ``sheet``, with the cells of the columns ``names`` in that
+    order; an asked column missing from the header is an error."""
     rows = read_sheet(zf, sheet)
     header = next(rows, None)
     if header is None:
         return
-    index = {str(h): i for i, h in enumerate(header) if h is not None}
+    index = {cell.text: i for i, cell in enumerate(header) if cell is not None}
     missing = [n for n in names if n not in index]
     if missing:
         raise ValueError(f"sheet {sheet!r} lacks columns {missing}")
-    picks = [(n, index[n]) for n in names]
-    for values in rows:
-        yield {n: (values[i] if i < len(values) else None) for n, i in picks}
+    picks = [index[n] for n in names]
+    for cells in rows:
+        yield [cells[i] if i < len(cells) else None for i in picks]

@@ -48,6 +48,7 @@ def test_workbook_round_trip(spark):
     back = read_workbooks(spark, out, "Hoja1", df.schema)
     want = df.withColumn("label", F.when(F.col("label") == "", None).otherwise(F.col("label")))
     assert spark_rows(back) == spark_rows(want)
+    assert spark_rows(read_workbooks(spark, out, "Hoja1", df.schema, keep_empty_text=True)) == spark_rows(df)
 
 
 def test_exported_workbooks_have_report_headers_groups_and_dates(spark, tmp_path):
@@ -72,7 +73,7 @@ def test_workbook_rolls_over_to_new_sheets(spark):
         sheets = xlsx.sheet_names(zf)
         assert list(sheets) == ["Informe", "Informe_2", "Informe_3", "Informe_4"]
         data = [row for s in sheets for row in list(xlsx.read_sheet(zf, s))[1:]]
-    assert sorted(r[1] for r in data) == list(range(7))
+    assert sorted(int(r[1].text) for r in data) == list(range(7))
 
 
 def test_cell_of_wrong_type_fails(spark):
@@ -143,13 +144,45 @@ def test_absent_sheet_columns_are_noticed_in_files(spark):
         ledger.drop_columns_job(spark, folder)
 
 
-def test_error_cells_and_loose_integers_fail():
-    from ledgerspark.sources import workbook
+@pytest.fixture(scope="module")
+def cells(spark):
+    """Reads one value, written to a workbook as type ``stored``, back as another type."""
+    def read(value, stored, wanted):
+        out = tempfile.mkdtemp(prefix="wb-")
+        df = spark.createDataFrame([("k", value)], f"book string, v {stored}")
+        write_workbooks(df, out, ["book"]).collect()
+        return read_workbooks(spark, out, "Hoja1", T.StructType.fromDDL(f"v {wanted}")).first()[0]
+    return read
 
-    for text in ("1_000", "12a", "", "1.5"):
-        with pytest.raises(workbook.CellTypeError):
-            workbook._to_long(text)
-    assert workbook._to_long(" -12 ") == -12
+
+NOON = dt.datetime(2025, 3, 1, 12, 0, 5)
+
+
+@pytest.mark.parametrize("value, stored, wanted, expected", [
+    (" -12 ", "string", "long", -12), (3.0, "double", "long", 3), (1e3, "double", "int", 1000), (7, "long", "double", 7.0),
+    ("2.5", "string", "double", 2.5), (12, "long", "string", "12"), (12.0, "double", "string", "12"),
+    (0.5, "double", "string", "0.5"), (True, "boolean", "string", "TRUE"), (False, "boolean", "boolean", False),
+    (NOON, "timestamp_ntz", "string", "2025-03-01 12:00:05"), (NOON, "timestamp_ntz", "timestamp_ntz", NOON),
+    (NOON, "timestamp_ntz", "date", NOON.date()), ("2025-03-01T12:00:05", "string", "timestamp_ntz", NOON),
+    ("2025-03-01", "string", "date", NOON.date()), (dt.date(1950, 1, 2), "date", "date", dt.date(1950, 1, 2))])
+def test_cells_take_the_declared_type(cells, value, stored, wanted, expected):
+    assert cells(value, stored, wanted) == expected
+
+
+def test_whole_seconds_stay_whole(spark):
+    out = tempfile.mkdtemp(prefix="wb-")
+    df = spark.range(20_000).selectExpr("'k' AS book", "timestamp_seconds(1500000000 + id * 12347) AS at")
+    write_workbooks(df, out, ["book"]).collect()
+    assert read_workbooks(spark, out, "Hoja1", df.schema).exceptAll(df).count() == 0
+
+
+@pytest.mark.parametrize("value, stored, wanted", [
+    ("1_000", "string", "long"), ("12a", "string", "long"), ("1.5", "string", "long"), (1.5, "double", "long"),
+    (True, "boolean", "long"), (2**40, "long", "int"), (1e19, "double", "long"), ("x", "string", "double"),
+    (float("nan"), "double", "double"), ("12:30", "string", "timestamp"), (1, "long", "boolean")])
+def test_cells_of_another_type_fail(cells, value, stored, wanted):
+    with pytest.raises(Exception, match="column v: .* is not a"):
+        cells(value, stored, wanted)
 
 
 def test_refresh_rewrites_only_touched_periods(spark):
