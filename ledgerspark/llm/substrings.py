@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from ledgerspark.session import use_shared_checkpoint_dir
 
 ANCHOR_WORDS = 8
 SLICE = 20_000  # rows of one key that a task takes
+MARKS = 1 << 27  # bits of the bitmaps that tasks look hashes up in, 16 MB
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _ROW = ["id", "digest"]
@@ -56,19 +58,53 @@ class WordHashes:
         return h * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def runs_of(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
+def first_smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` consecutive hashes the place of the smallest.
+
+    Their lowest bits give way to the place, so one minimum finds both; the
+    minimum over a long stretch is that of two overlapping shorter ones.
+    """
+    bits = np.uint64(len(values).bit_length())
+    least, covered = values >> bits << bits | np.arange(len(values), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
+def runs_of(hashes: WordHashes, window: int) -> tuple[np.ndarray, ...]:
     """(anchor hash, run hash, first window, number of windows) of each run."""
-    if len(words) < window:
+    n_words = len(hashes.back) - 1
+    if n_words < window:
         return (np.empty(0, np.int64),) * 4
-    hashes = WordHashes(words)
-    anchors = hashes.of(np.arange(len(words) - ANCHOR_WORDS + 1), ANCHOR_WORDS)
-    choices = np.lib.stride_tricks.sliding_window_view(anchors, window - ANCHOR_WORDS + 1)
-    chosen = choices.argmin(axis=1) + np.arange(len(choices))
+    anchors = hashes.of(np.arange(n_words - ANCHOR_WORDS + 1), ANCHOR_WORDS)
+    chosen = first_smallest(anchors, window - ANCHOR_WORDS + 1)
     start = np.flatnonzero(np.append(True, chosen[1:] != chosen[:-1]))
     count = np.diff(np.append(start, len(chosen)))
     return anchors[chosen[start]].view(np.int64), hashes.of(start, count + window - 1).view(np.int64), start, count
 
 
+def _marks(keys: DataFrame, key: str) -> Broadcast:
+    """A bitmap with the bits of all hashes ``key`` set.
+
+    Its size is fixed, so other hashes may share a bit: it spares most rows
+    that a join would drop from being shuffled, and the join decides.
+    """
+    bit = F.pmod(F.col(key), F.lit(MARKS)) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        at = (row["part"] - 1) * len(row["bits"])
+        marks[at:at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(marks)
+
+
+def _marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & (MARKS - 1)
+    return (marks[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """doc_id and text with a key of their content, never null."""
     text = F.coalesce("text", F.lit(""))
@@ -76,16 +112,23 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        "doc_id", text.alias("text"))
 
 
-def _runs(rows: DataFrame, window: int) -> DataFrame:
-    """All runs of all texts, keyed by row."""
+def _runs(rows: DataFrame, window: int, anchors: Broadcast | None = None) -> DataFrame:
+    """All runs of all texts, keyed by row; with ``anchors`` only those whose anchor is marked."""
+
+    def found(text: str) -> tuple[np.ndarray, ...]:
+        runs = runs_of(WordHashes(text.encode().split()), window)
+        if anchors is None:
+            return runs
+        kept = _marked(anchors.value, runs[0])
+        return tuple(part[kept] for part in runs)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [runs_of(t.as_py().encode().split(), window) for t in batch.column(2)]
-            sizes = [len(f[0]) for f in found]
+            runs = [found(t.as_py()) for t in batch.column(2)]
+            sizes = [len(r[0]) for r in runs]
             columns = [pa.array(np.repeat(batch.column(i).to_numpy(zero_copy_only=False), sizes)) for i in (0, 1)]
             columns += [pa.array(np.concatenate(part), t) for part, t in
-                        zip(zip(*found), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
+                        zip(zip(*runs), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "anchor", "run", "start", "windows"])
 
     return rows.select("id", "digest", "text").mapInArrow(
@@ -93,22 +136,29 @@ def _runs(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(rows: DataFrame, runs: DataFrame, window: int) -> DataFrame:
-    """(run, hashes): the hash of every window of ``runs``, read from their texts."""
-    part = pa.struct([("run", pa.int64()), ("hashes", pa.list_(pa.int64()))])
+    """(run, hashes): the hash of every window of ``runs``, each run once.
+
+    The texts are read again where they are, which is cheaper than to send
+    them to the runs."""
+    marks = _marks(runs, "run")
 
-    @F.arrow_udf("array<struct<run:long,hashes:array<long>>>")
-    def hashed(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out = []
-        for text, wanted in zip(texts, runs):
-            hashes = WordHashes(text.as_py().encode().split())
-            out.append([{"run": r["run"], "hashes": hashes.of(r["start"] + np.arange(r["windows"]), window).view(np.int64)}
-                        for r in wanted.as_py()])
-        return pa.array(out, pa.list_(part))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                hashes = WordHashes(text.as_py().encode().split())
+                _, run, start, count = runs_of(hashes, window)
+                kept = _marked(marks.value, run)
+                if kept.any():
+                    start, count = start[kept], count[kept]
+                    ends = np.cumsum(count)
+                    places = np.arange(ends[-1]) + np.repeat(start - ends + count, count)
+                    lists = pa.ListArray.from_arrays(
+                        pa.array(np.append(0, ends), pa.int32()), pa.array(hashes.of(places, window).view(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(run[kept]), lists], ["run", "hashes"])
 
-    wanted = runs.groupBy(*_ROW).agg(F.collect_list(F.struct("run", "start", "windows")).alias("wanted"))
-    # Rows with the same key hold the same text: one of them is enough.
-    texts = rows.join(wanted, _ROW).select(*_ROW, "text", "wanted").dropDuplicates(_ROW)
-    return texts.select(F.explode(hashed("text", "wanted")).alias("w")).select("w.*")
+    # Equal runs hold the same words, so any place of theirs will do.
+    return (rows.select("text").mapInArrow(split, "run long, hashes array<long>").dropDuplicates(["run"])
+            .join(runs, "run", "left_semi"))
 
 
 def _rows_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -130,14 +180,11 @@ def _rows_of(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     """(id, digest, spans): for each text with repeated windows, an array of
     (first window, number of windows)."""
-    runs = _runs(rows, window)
-    repeated = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").checkpoint()
-    runs = _rows_of(runs, repeated, "anchor").checkpoint()
-    # Equal runs hold the same words, so any place of theirs will do.
-    anyone = [F.first(c).alias(c) for c in ("anchor", *_ROW, "start", "windows")]
-    distinct = runs.groupBy("run").agg(F.count(F.lit(1)).alias("copies"), *anyone)
+    repeated = _runs(rows, window).groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1").checkpoint()
+    runs = _rows_of(_runs(rows, window, _marks(repeated, "anchor")), repeated, "anchor").checkpoint()
+    distinct = runs.groupBy("run").agg(F.count(F.lit(1)).alias("copies"), F.first("anchor").alias("anchor"))
     single = distinct.where("copies = 1").select("anchor").distinct()
-    unsettled = distinct.join(single, "anchor", "left_semi")
+    unsettled = distinct.join(single, "anchor", "left_semi").select("run").checkpoint()
     windows = _windows(rows, unsettled, window).checkpoint().select("run", F.posexplode("hashes").alias("at", "hash"))
     twice = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("hash")
     parts = windows.join(twice, "hash", "left_semi").groupBy("run").agg(F.collect_list("at").alias("parts"))

@@ -102,3 +102,22 @@ def test_nothing_in_nothing_out(no_docs):
     assert simhash.near_copies(no_docs).count() == 0
     assert simhash.without_near_copies(no_docs).count() == 0
     assert without_repeats(no_docs).count() == 0
+
+
+def test_only_runs_that_may_repeat_leave_their_task(spark):
+    shared = prose(7, 60)
+    docs = spark.createDataFrame([(i, f"{prose(50 + i, 300)} {shared}") for i in range(4)], "doc_id long, text string")
+    rows = substrings._keyed(docs)
+    runs = substrings._runs(rows, 35)
+    repeated = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    marked = substrings._runs(rows, 35, substrings._marks(repeated, "anchor"))
+    assert Counter(marked.collect()) == Counter(runs.join(repeated, "anchor", "left_semi").select(*runs.columns).collect())
+    assert 0 < marked.count() < runs.count() / 2
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 28])
+def test_smallest_hash_of_each_stretch(width):
+    values = np.random.default_rng(width).integers(0, 1 << 63, 200).astype(np.uint64)
+    values[50:90] = values[50]  # of equal ones the first counts
+    wanted = [i + int(values[i:i + width].argmin()) for i in range(len(values) - width + 1)]
+    assert substrings.first_smallest(values, width).tolist() == wanted
