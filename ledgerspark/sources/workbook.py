@@ -5,10 +5,9 @@ per task, since a workbook is a zip archive that cannot be split; each task
 streams its sheet's cells out as they are stored. Column expressions then turn
 them into the declared types and fail the job on a cell that does not fit.
 
-Writing: rows are hash-partitioned by the workbook key and sorted within
-each task, so each task streams the rows of one workbook after another into
-files, holding only the current row; a workbook rolls over to a new sheet at
-the spreadsheet row limit. Files go through pyarrow's filesystem layer, so
+Writing: rows are grouped by the workbook key, and a task streams the rows of
+one workbook after another into files, a record batch at a time; a workbook
+rolls over to a new sheet at the spreadsheet row limit. Files go through pyarrow's filesystem layer, so
 any cluster filesystem pyarrow supports (local, HDFS, S3, GCS) works.
 """
 
@@ -19,7 +18,7 @@ import itertools
 import posixpath
 import urllib.parse
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -29,12 +28,11 @@ from pyspark.sql import types as T
 
 from ledgerspark.rules import MAX_SHEET_ROWS
 from ledgerspark.sources import xlsx
+from ledgerspark.sources.xlsx import DAY, SERIAL_OF_1970
 
 BATCH_ROWS = 8192
-_DAY = 86_400_000_000  # microseconds
-_SERIAL_OF_1970 = 25_569  # in the date system that starts with 1900
 _CELL_LIST = pa.list_(pa.struct([("kind", pa.string()), ("text", pa.string())]))
-_CELLS = "file string, line long, cells array<struct<kind string, text string>>"
+_CELLS = "file string, sheet string, line long, cells array<struct<kind string, text string>>"
 
 
 def _fs(path: str):
@@ -58,7 +56,7 @@ def _micros(cell: Column) -> Column:
     days = F.when(cell["kind"].isin("date", "number"), text.try_cast("double"))
     # A serial number is exact to half a microsecond; ties go to the even one,
     # which whole seconds are.
-    serial = (F.rint(days * _DAY) - _SERIAL_OF_1970 * _DAY).try_cast("long")
+    serial = (F.rint(days * DAY) - SERIAL_OF_1970 * DAY).try_cast("long")
     # Text without a time zone is taken as UTC, whatever the session's zone is.
     zoned = F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"),
                        F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"), text.try_cast("timestamp"))
@@ -102,15 +100,23 @@ def _typed(cell: Column, to: T.DataType) -> tuple[Column, str]:
     if isinstance(to, T.TimestampNTZType):
         return _wall_clock(_micros(cell)), "a date-time"
     if isinstance(to, T.DateType):
-        return F.date_from_unix_date(F.floor(_micros(cell) / _DAY).cast("int")), "a date"
+        return F.date_from_unix_date(F.floor(_micros(cell) / DAY).cast("int")), "a date"
     if isinstance(to, T.BooleanType):
         return F.when(kind == "boolean", text == "1"), "a boolean"
     raise TypeError(f"unsupported workbook column type {to.simpleString()}")
 
 
-def read_cells(spark: SparkSession, folder: str, sheet: str, names: Sequence[str], glob: str = "*.xlsx") -> DataFrame:
+def _cell_lists(rows: list[list[xlsx.Cell | None]], width: int) -> pa.Array:
+    cells = [cell or (None, None) for row in rows for cell in row]
+    kinds, texts = (pa.array([cell[i] for cell in cells], pa.string()) for i in (0, 1))
+    stored = pa.StructArray.from_arrays([kinds, texts], fields=list(_CELL_LIST.value_type), mask=kinds.is_null())
+    return pa.ListArray.from_arrays(pa.array(range(0, len(cells) + 1, width), pa.int32()), stored)
+
+
+def read_cells(spark: SparkSession, folder: str, sheet: str, names: Sequence[str], glob: str = "*.xlsx",
+               max_rows: int = MAX_SHEET_ROWS) -> DataFrame:
     """The cells of the columns ``names`` of ``sheet``, of every workbook below
-    ``folder``, as stored: one row (file, line, cells) per row of a sheet."""
+    ``folder``, as stored: one row (file, sheet, line, cells) per row of a sheet."""
     paths = list_workbooks(spark, folder, glob)
     if not paths:
         return spark.createDataFrame([], _CELLS)
@@ -120,26 +126,28 @@ def read_cells(spark: SparkSession, folder: str, sheet: str, names: Sequence[str
             for i in batch.column(0).to_pylist():
                 fs, inner = _fs(paths[i])
                 with fs.open_input_file(inner) as f, zipfile.ZipFile(f) as zf:
-                    rows = enumerate(xlsx.rows_of_workbook(zf, sheet, names), start=2)
+                    rows = xlsx.rows_of_workbook(zf, sheet, names, max_rows)
                     while part := list(itertools.islice(rows, BATCH_ROWS)):
-                        cells = [[c and c._asdict() for c in row] for _, row in part]
+                        sheets, lines, cells = zip(*part)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([paths[i]] * len(part)), pa.array([n for n, _ in part], pa.int64()),
-                             pa.array(cells, _CELL_LIST)], ["file", "line", "cells"])
+                            [pa.array([paths[i]] * len(part)), pa.array(sheets), pa.array(lines, pa.int64()),
+                             _cell_lists(cells, len(names))], ["file", "sheet", "line", "cells"])
 
     return spark.range(0, len(paths), 1, numPartitions=len(paths)).mapInArrow(decode, _CELLS)
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.StructType,
-                   glob: str = "*.xlsx", keep_empty_text: bool = False) -> DataFrame:
+                   glob: str = "*.xlsx", keep_empty_text: bool = False, max_rows: int = MAX_SHEET_ROWS) -> DataFrame:
     """Rows of ``sheet`` of every workbook below ``folder``, typed by ``schema``.
 
     Header cells name the columns; every schema column must be present.
     Absent cells are null, and so is empty text, unless ``keep_empty_text`` is
     set and the column holds text. A cell that cannot take its declared type
     fails the job with the file, row and column named, if the column is used.
+    The sheets in which ``write_workbooks`` goes on after ``max_rows`` rows are
+    read too.
     """
-    rows = read_cells(spark, folder, sheet, schema.names, glob)
+    rows = read_cells(spark, folder, sheet, schema.names, glob, max_rows)
     columns = []
     for i, field in enumerate(schema):
         cell = F.col("cells")[i]
@@ -147,7 +155,7 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.Struc
         keeps = keep_empty_text and isinstance(field.dataType, T.StringType)
         absent = cell.isNull() if keeps else cell.isNull() | (cell["text"] == "")
         wrong = F.raise_error(F.format_string(
-            "%s, sheet %s, row %d, column %s: %s '%s' is not %s", "file", F.lit(sheet), "line", F.lit(field.name),
+            "%s, sheet %s, row %d, column %s: %s '%s' is not %s", "file", "sheet", "line", F.lit(field.name),
             cell["kind"], cell["text"], F.lit(expected)))
         columns.append(F.when(~absent, F.coalesce(value, wrong.cast(field.dataType))).alias(field.name))
     return rows.select(*columns)
@@ -174,43 +182,27 @@ def write_workbooks(df: DataFrame, root: str, by: Sequence[str],
     cols = list(columns) if columns is not None else df.columns
     n = num_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     root = root.rstrip("/")
-    parted = df.repartition(n, *by).sortWithinPartitions(*by)
 
-    def encode(batches):
+    def encode(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         attempt = f"{ctx.stageId()}-{ctx.partitionId()}-{ctx.attemptNumber()}" if ctx else "local"
-        state = {"key": None, "writer": None, "stream": None, "path": None, "tmp": None, "fs": None}
-        done = []
-
-        def finish():
-            # Each workbook is written under a name of this task attempt and
-            # moved into place only once complete, so a retried or duplicate
-            # attempt never leaves a half-written file behind.
-            if state["writer"] is not None:
-                sheets = state["writer"].close()
-                state["stream"].close()
-                state["fs"].move(state["tmp"], _fs(state["path"])[1])
-                done.append({"path": state["path"], "rows": state["writer"].rows, "sheets": sheets})
-                state["writer"] = None
-
-        for batch in batches:
-            for row in batch.to_pylist():
-                key = tuple(row[b] for b in by)
-                if state["writer"] is None or key != state["key"]:
-                    finish()
-                    folder = posixpath.join(root, *[f"{b}={_part(v)}" for b, v in zip(by, key)])
-                    path = posixpath.join(folder, "workbook.xlsx")
-                    fs, inner_folder = _fs(folder)
-                    fs.create_dir(inner_folder, recursive=True)
-                    tmp = posixpath.join(inner_folder, f"_workbook.xlsx.{attempt}.tmp")
-                    state.update(key=key, path=path, fs=fs, tmp=tmp, stream=fs.open_output_stream(tmp))
-                    state["writer"] = xlsx.WorkbookWriter(state["stream"], cols, sheet, max_rows)
-                state["writer"].write([row[c] for c in cols])
-        finish()
-        if done:
-            yield pa.RecordBatch.from_pylist(done, schema=pa.schema(
-                [("path", pa.string()), ("rows", pa.int64()), ("sheets", pa.int32())]))
-
-    return parted.mapInArrow(encode, WRITE_SUMMARY)
+        path = posixpath.join(root, *[f"{b}={_part(v.as_py())}" for b, v in zip(by, key)], "workbook.xlsx")
+        fs, inner = _fs(path)
+        folder = posixpath.dirname(inner)
+        fs.create_dir(folder, recursive=True)
+        # Each workbook is written under a name of this task attempt and
+        # moved into place only once complete, so a retried or duplicate
+        # attempt never leaves a half-written file behind.
+        tmp = posixpath.join(folder, f"_workbook.xlsx.{attempt}.tmp")
+        with fs.open_output_stream(tmp) as stream:
+            writer = xlsx.WorkbookWriter(stream, cols, sheet, max_rows)
+            for batch in batches:
+                writer.write(batch.select(cols))
+            sheets = writer.close()
+        fs.move(tmp, inner)
+        yield pa.RecordBatch.from_pylist([{"path": path, "rows": writer.rows, "sheets": sheets}], schema=pa.schema(
+            [("path", pa.string()), ("rows", pa.int64()), ("sheets", pa.int32())]))
+
+    return df.repartition(n, *by).groupBy(*by).applyInArrow(encode, WRITE_SUMMARY)

@@ -1,11 +1,14 @@
 """Workbook source and sink, stored tables and the period refresh."""
 
 import datetime as dt
+import io
 import os
+import re
 import tempfile
 import zipfile
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -76,6 +79,48 @@ def test_workbook_rolls_over_to_new_sheets(spark):
     assert sorted(int(r[1].text) for r in data) == list(range(7))
 
 
+def test_rows_on_further_sheets_are_read(spark, tmp_path):
+    df = spark.range(7).select(F.lit("k").alias("book"), F.col("id"))
+    write_workbooks(df, str(tmp_path), ["book"], max_rows=3).collect()
+    assert spark_rows(read_workbooks(spark, str(tmp_path), "Hoja1", df.schema, max_rows=3)) == spark_rows(df)
+
+
+def test_writer_takes_whole_batches():
+    out = io.BytesIO()
+    writer = xlsx.WorkbookWriter(out, ["n", "text"], max_rows=4)
+    writer.write(pa.RecordBatch.from_pydict({"n": [1, None, 3, 4], "text": ["a & b", "_x0041_\x01", None, ""]}))
+    writer.write(pa.RecordBatch.from_pydict({"n": [5], "text": ["c"]}))
+    assert (writer.close(), writer.rows) == (2, 5)
+    with zipfile.ZipFile(out) as zf:
+        rows = list(xlsx.rows_of_workbook(zf, "Hoja1", ["text", "n"], max_rows=4))
+    assert [(sheet, line, *[c and c.text for c in cells]) for sheet, line, cells in rows] == [
+        ("Hoja1", 2, "a & b", "1"), ("Hoja1", 3, "_x0041_\x01", None), ("Hoja1", 4, None, "3"),
+        ("Hoja1_2", 2, "", "4"), ("Hoja1_2", 3, "c", "5")]
+
+
+@pytest.mark.parametrize("p", ["", "x:"])
+@pytest.mark.parametrize("read_bytes", [7, 1 << 18])
+def test_sheets_of_other_programs_are_read(monkeypatch, p, read_bytes):
+    # A made-up sheet with a formula, an empty cell with a style, rich text, a comment and rows without cells.
+    monkeypatch.setattr(xlsx, "_READ_BYTES", read_bytes)
+    out = io.BytesIO()
+    writer = xlsx.WorkbookWriter(out, ["a"])
+    writer.close()
+    cells = ('<row r="1"><c r="A1" t="str"><v>a</v></c></row><row r="2"><c r="A2"><f>1+1</f><v>2</v></c><c r="C2" s="1"/>'
+             '<c t="inlineStr"><is><r><t>b</t></r><r><t> &lt;c</t></r></is></c></row><!-- no row --><row r="3"></row>'
+             '<row r="4"><c r="B4" s="1"><v>7</v></c></row><row r="5"/>')
+    xml = f'<worksheet xmlns{":x" if p else ""}="{xlsx._NS[1:-1]}"><sheetData>{cells}</sheetData></worksheet>'
+    for name in ("worksheet", "sheetData", "row", "c", "v", "f", "is", "r", "t") if p else ():
+        xml = re.sub(f"<(/?){name}(?=[ />])", rf"<\1{p}{name}", xml)
+    sheet = io.BytesIO()
+    with zipfile.ZipFile(out) as old, zipfile.ZipFile(sheet, "w") as zf:
+        for part in old.namelist():
+            zf.writestr(part, xml if "sheet1" in part else old.read(part))
+    with zipfile.ZipFile(sheet) as zf:
+        assert list(xlsx.read_sheet(zf, "Hoja1")) == [
+            [("text", "a")], [("number", "2"), None, None, ("text", "b <c")], [], [None, ("date", "7")], []]
+
+
 def test_cell_of_wrong_type_fails(spark):
     out = tempfile.mkdtemp(prefix="wb-")
     df = spark.createDataFrame([("a", "12"), ("a", "doce")], "book string, n string")
