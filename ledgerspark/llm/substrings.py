@@ -45,7 +45,7 @@ class WordHashes:
     def __init__(self, words: list[bytes]):
         import xxhash
 
-        each = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
+        each = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         powers = np.full(len(words) + 1, _BASE, np.uint64)
         inverse = np.full(len(words) + 1, _INVERSE, np.uint64)
         powers[0] = inverse[0] = 1
