@@ -14,7 +14,6 @@ any cluster filesystem pyarrow supports (local, HDFS, S3, GCS) works.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 import posixpath
 import urllib.parse
 import zipfile
@@ -30,8 +29,6 @@ from ledgerspark.rules import MAX_SHEET_ROWS
 from ledgerspark.sources import xlsx
 from ledgerspark.sources.xlsx import DAY, SERIAL_OF_1970
 
-BATCH_ROWS = 8192
-_CELL_LIST = pa.list_(pa.struct([("kind", pa.string()), ("text", pa.string())]))
 _CELLS = "file string, sheet string, line long, cells array<struct<kind string, text string>>"
 
 
@@ -106,13 +103,6 @@ def _typed(cell: Column, to: T.DataType) -> tuple[Column, str]:
     raise TypeError(f"unsupported workbook column type {to.simpleString()}")
 
 
-def _cell_lists(rows: list[list[xlsx.Cell | None]], width: int) -> pa.Array:
-    cells = [cell or (None, None) for row in rows for cell in row]
-    kinds, texts = (pa.array([cell[i] for cell in cells], pa.string()) for i in (0, 1))
-    stored = pa.StructArray.from_arrays([kinds, texts], fields=list(_CELL_LIST.value_type), mask=kinds.is_null())
-    return pa.ListArray.from_arrays(pa.array(range(0, len(cells) + 1, width), pa.int32()), stored)
-
-
 def read_cells(spark: SparkSession, folder: str, sheet: str, names: Sequence[str], glob: str = "*.xlsx",
                max_rows: int = MAX_SHEET_ROWS) -> DataFrame:
     """The cells of the columns ``names`` of ``sheet``, of every workbook below
@@ -126,12 +116,11 @@ def read_cells(spark: SparkSession, folder: str, sheet: str, names: Sequence[str
             for i in batch.column(0).to_pylist():
                 fs, inner = _fs(paths[i])
                 with fs.open_input_file(inner) as f, zipfile.ZipFile(f) as zf:
-                    rows = xlsx.rows_of_workbook(zf, sheet, names, max_rows)
-                    while part := list(itertools.islice(rows, BATCH_ROWS)):
-                        sheets, lines, cells = zip(*part)
+                    for part, line, cells in xlsx.blocks_of_workbook(zf, sheet, names, max_rows):
+                        n = len(cells)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([paths[i]] * len(part)), pa.array(sheets), pa.array(lines, pa.int64()),
-                             _cell_lists(cells, len(names))], ["file", "sheet", "line", "cells"])
+                            [pa.repeat(paths[i], n), pa.repeat(part, n), pa.array(range(line, line + n), pa.int64()), cells],
+                            ["file", "sheet", "line", "cells"])
 
     return spark.range(0, len(paths), 1, numPartitions=len(paths)).mapInArrow(decode, _CELLS)
 
@@ -148,6 +137,10 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.Struc
     read too.
     """
     rows = read_cells(spark, folder, sheet, schema.names, glob, max_rows)
+    # The message shows the row. Its transform also keeps Spark from compiling all
+    # columns into one method, which with these many cases gets too long for the
+    # JVM to optimize and then takes several times as long.
+    whole_row = F.array_join(F.transform("cells", lambda cell: cell["text"]), ", ", "")
     columns = []
     for i, field in enumerate(schema):
         cell = F.col("cells")[i]
@@ -155,8 +148,8 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: T.Struc
         keeps = keep_empty_text and isinstance(field.dataType, T.StringType)
         absent = cell.isNull() if keeps else cell.isNull() | (cell["text"] == "")
         wrong = F.raise_error(F.format_string(
-            "%s, sheet %s, row %d, column %s: %s '%s' is not %s", "file", "sheet", "line", F.lit(field.name),
-            cell["kind"], cell["text"], F.lit(expected)))
+            "%s, sheet %s, row %d, column %s: %s '%s' is not %s (%s)", "file", "sheet", "line", F.lit(field.name),
+            cell["kind"], cell["text"], F.lit(expected), whole_row))
         columns.append(F.when(~absent, F.coalesce(value, wrong.cast(field.dataType))).alias(field.name))
     return rows.select(*columns)
 

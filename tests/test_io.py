@@ -121,6 +121,39 @@ def test_sheets_of_other_programs_are_read(monkeypatch, p, read_bytes):
             [("text", "a")], [("number", "2"), None, None, ("text", "b <c")], [], [None, ("date", "7")], []]
 
 
+def test_plain_rows_are_read_like_any_others(monkeypatch):
+    # Made-up rows; shared text, a value without text and references without order are added by hand.
+    out = io.BytesIO()
+    writer = xlsx.WorkbookWriter(out, ["n", "text", "at"])
+    writer.write(pa.RecordBatch.from_pydict({
+        "n": [1.5, None, -3.0], "text": ["a ñ\n", "", None], "at": [NOON, None, dt.datetime(1950, 1, 1)]}))
+    writer.close()
+    more = ('<row r="5"><c r="AB5" t="s"><v>1</v></c><c r="B5" t="b"><v>1</v></c><c r="A5"><v></v></c></row>'
+            '<row r="6"></row></sheetData>')
+    book = io.BytesIO()
+    with zipfile.ZipFile(out) as old, zipfile.ZipFile(book, "w") as zf:
+        for part in old.namelist():
+            zf.writestr(part, old.read(part).decode().replace("</sheetData>", more))
+        zf.writestr("xl/sharedStrings.xml", f'<sst xmlns="{xlsx._NS[1:-1]}"><si><t>x</t></si><si><t>y</t></si></sst>')
+    with zipfile.ZipFile(book) as zf:
+        with monkeypatch.context() as m:
+            m.setattr(xlsx, "_parsed_cells", None)
+            plain = list(xlsx.read_sheet(zf, "Hoja1"))
+        monkeypatch.setattr(xlsx, "_plain_cells", lambda rows: None)
+        assert plain == list(xlsx.read_sheet(zf, "Hoja1"))
+    assert plain[1][:2] == [("number", "1.5"), ("text", "a ñ\n")] and plain[2] == [None, ("text", "")]
+    assert plain[4] == [None, ("boolean", "1"), *[None] * 25, ("text", "y")] and plain[5] == []
+
+
+@pytest.mark.parametrize("width", [1, 6, 12])
+def test_typing_of_cells_is_compiled_by_the_jvm(spark, tmp_path, capsys, width):
+    df = spark.range(1).select(F.lit("k").alias("book"), *[F.col("id").alias(f"n{i}") for i in range(width)])
+    write_workbooks(df, str(tmp_path), ["book"]).collect()
+    read_workbooks(spark, str(tmp_path), "Hoja1", df.schema).explain("codegen")
+    # The JVM leaves methods of more than 8000 bytes to its interpreter.
+    assert all(int(size) <= 8000 for size in re.findall("maxMethodCodeSize:([0-9]+)", capsys.readouterr().out))
+
+
 def test_cell_of_wrong_type_fails(spark):
     out = tempfile.mkdtemp(prefix="wb-")
     df = spark.createDataFrame([("a", "12"), ("a", "doce")], "book string, n string")
