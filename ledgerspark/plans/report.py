report_period_refresh: read new revenue once

Symptom: A refresh of the stored report read all revenue several times: to count the new rows, to find their months, to list their accounts, and twice over for the rows of the months it rewrites.
Evidence: On 3.3 million revenue rows the profiler counted 141.8 million rows read and 908 CPU seconds a GB.
Fix: The new rows are summed up by month and account in one pass, and that small table answers all questions about them. When rows without a known month are among them, one filter on the month takes the place of a filter, an anti join and a union.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1372 -> 870 s, shuffle 2.94 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 28.61 -> 3.56 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 5290 -> 3323 s, shuffle 17.70 -> 21.81 GB, spill 0.00 -> 0.00 GB, read 171.60 -> 21.28 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1289 -> 878 s, shuffle 2.75 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 28.44 -> 3.50 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.money import sum_or_zero
 from ledgerspark.operators.setops import distinct_rows, union_all
 from ledgerspark.plans import audit, cost, history, revenue
 from ledgerspark.rules import DEFAULT_COST_RULES, DEFAULT_REVENUE_RULES, CostRules, RevenueRules
@@ -41,6 +42,16 @@ def build_report(tables: Tables, revenue_rows: DataFrame | None = None, cost_row
     return financial_report(costs, revenues), exceptions
 
 
+def loads_by_account(rows: DataFrame) -> DataFrame:
+    """How many of the revenue ``rows`` each month key and account has, and when
+    the last of them was loaded.
+
+    Months and accounts are few, so this is a small table however many rows
+    there are, and the questions a run has about its new rows need no other.
+    """
+    return rows.groupBy("period_id", "account").agg(F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("newest"))
+
+
 def _write_exceptions(out: RunTables, run: str, new_revenue: DataFrame, tables: Tables,
                       rules: RevenueRules, extend: bool) -> None:
     """Store the distinct accounts of ``new_revenue``, with ``extend`` also those
@@ -118,13 +129,15 @@ def refresh_report_periods(tables: Tables, root: str,
     A new row touches the period its period_id maps to through the calendar,
     or the null period when it maps to none. Older revenue is read for touched
     periods only. Report, exception list and mark change in one step. Returns
-    the number of new rows; with none, nothing is written.
+    the number of new rows; with none, the stored report stays as it is.
     """
     out, run = RunTables(tables.spark, root), new_version_id()
     mark = out.read_to()
     rev = tables.revenue
     new_rows = rev if mark is None else rev.filter(F.col("loaded_at") > F.lit(mark))
-    count, newest = new_rows.agg(F.count(F.lit(1)), F.max("loaded_at")).first()
+    use_shared_checkpoint_dir(tables.spark)
+    loads = loads_by_account(new_rows).checkpoint()  # the new rows are read once for the steps that ask about them
+    count, newest = loads.agg(sum_or_zero("lines"), F.max("newest")).first()
     if not count:
         return 0
     new_mark = as_utc(newest)
@@ -132,15 +145,21 @@ def refresh_report_periods(tables: Tables, root: str,
     months = tables.calendar.select("period_id", "period")
     # At most one entry for each month of the calendar, and the null period.
     touched = {r[0] or None for r in
-               new_rows.select("period_id").distinct().join(months, "period_id", "left").select("period").distinct().collect()}
-    # As plain numbers, the months reach the scan, which skips files without them.
-    month_ids = [r[0] for r in months.where(in_periods("period", touched)).select("period_id").distinct().collect()]
-    rows = upto.where(F.col("period_id").isin(month_ids))
+               loads.select("period_id").distinct().join(months, "period_id", "left").select("period").distinct().collect()}
+    listed = months.select("period_id", in_periods("period", touched).alias("is_touched")).distinct().collect()
+    touched_ids = {r.period_id for r in listed if r.is_touched} - {None}
     if None in touched:
-        rows = rows.unionByName(upto.join(months, "period_id", "left_anti"))
+        # Rows of no known month count as well: all but those of the other months.
+        other_ids = {r.period_id for r in listed} - touched_ids - {None}
+        rows = upto.where(F.col("period_id").isNull() | ~F.col("period_id").isin(other_ids))
+    else:
+        # As plain numbers, the months reach the scan, which skips files without them.
+        rows = upto.where(F.col("period_id").isin(touched_ids))
     costs = tables.cost_matrix.where(in_periods("period", touched))
     report, _ = build_report(tables, rows, costs, cost_rules, revenue_rules)
     out.write_by_period(run, "report", report.where(in_periods("period", touched)))
-    _write_exceptions(out, run, new_rows, tables, revenue_rules, extend=mark is not None)
+    # The list names accounts only, whatever their amounts.
+    no_amounts = loads.withColumns({c: F.lit(None).cast("long") for c in ("carried", "amount")})
+    _write_exceptions(out, run, no_amounts, tables, revenue_rules, extend=mark is not None)
     out.finish(run, touched, new_mark)
     return count

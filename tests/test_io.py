@@ -303,3 +303,45 @@ def test_refreshed_exceptions_follow_new_loads_and_the_chart(spark, tmp_path):
     assert report_plan.refresh_report_periods(tables, str(tmp_path)) == 2
     assert sorted(tuple(r) for r in out.newest_rows("exceptions").collect()) == sorted(
         [("1111111111", None, None), ("3333333333", None, None), ("4444444444", "D", "Y")], key=str)
+
+
+@pytest.mark.parametrize("new", [
+    [(1, "4110102702", 1000)],
+    [(1, "4110102102", 5), (1, "4110102102", 5), (2, None, 3)],
+    [(None, "4110102102", 7)],
+    [(99, "4110102702", None), (5, "9999999999", 1)],
+])
+def test_refresh_equals_a_full_report_whatever_the_keys(spark, tmp_path, new):
+    # Made-up revenue: months that are null, unknown, listed twice or without a name, and repeated rows.
+    old = [(p, a, 10) for p in (1, 2, 3, 5, 77, None) for a in ("4110102102", "4110102702", None)]
+    tables = SimpleNamespace(spark=spark, **golden_tables(spark))
+    calendar = [("ENERO", 1), ("FEBRERO", 2), ("MARZO", 3), ("MARZO BIS", 3), ("", 5), ("ABRIL", None)]
+    tables.calendar = spark.createDataFrame([(p, i, None) for p, i in calendar], tables.calendar.schema)
+
+    def loaded(rows, day):
+        at = dt.datetime(2025, 2, day, tzinfo=dt.timezone.utc)
+        return [(i, p, a, None, amount, at) for i, (p, a, amount) in enumerate(rows)]
+
+    schema = tables.revenue.schema
+    tables.revenue = spark.createDataFrame(loaded(old, 1), schema)
+    out = report_plan.publish_financial_report(tables, str(tmp_path))
+    tables.revenue = spark.createDataFrame(loaded(old, 1) + loaded(new, 2), schema)
+    assert report_plan.refresh_report_periods(tables, str(tmp_path)) == len(new)
+    report, exceptions = report_plan.build_report(tables)
+    assert spark_rows(report_plan.stored_report(out)) == spark_rows(report)
+    assert spark_rows(out.newest_rows("exceptions")) == spark_rows(exceptions)
+
+
+def test_refresh_reads_new_revenue_once(spark, small, tmp_path, monkeypatch):
+    tables, written = Tables(spark, small), {}
+    report_plan.publish_financial_report(tables, str(tmp_path), loaded_before=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc))
+    for name in ("write", "write_by_period"):
+        def recorded(self, run, table, rows, write=getattr(RunTables, name)):
+            written[table] = rows._jdf.queryExecution().optimizedPlan().toString()
+            return write(self, run, table, rows)
+
+        monkeypatch.setattr(RunTables, name, recorded)
+    assert report_plan.refresh_report_periods(tables, str(tmp_path))
+    # The report has one branch for capitation and one for other accounts.
+    assert written["report"].count("Relation [line_id") == 2
+    assert "Relation [line_id" not in written["accounts_seen"]
