revenue_ledger_incremental: broadcast the capitation weights

Symptom: Each run of the incremental ledger read the whole revenue table seven times to write its lines.
Evidence: The plan paired capitation rows with their weights in a CartesianProduct. Spark takes a table made from a list for a large one, so it read revenue again for each of the six partitions that hold the 14 weights. On 3.3 million revenue rows the profiler counted 110.6 million rows read and 656 CPU seconds a GB.
Fix: The weights have a broadcast hint. They have one row for each target account, so the broadcast stays small however much revenue there is. All queries that allocate capitation get the same plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 588 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.03 -> 5.66 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3681 -> 2132 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 162.17 -> 33.96 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 841 -> 557 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.89 -> 5.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,10 +45,11 @@ def other_rows(revenue: DataFrame, rules: RevenueRules = DEFAULT_REVENUE_RULES)
 def pair_with_weights(capitation: DataFrame, weights: DataFrame) -> DataFrame:
     """Each capitation row paired with each weight.
 
-    The weight table has one row per target account, so Spark broadcasts it
-    and the pairing is a map-side nested loop with no shuffle of the
-    capitation rows."""
-    return capitation.crossJoin(weights.select("target_account", "weight"))
+    The weight table has one row per target account, so it is broadcast and
+    the pairing is a map-side nested loop with no shuffle of the capitation
+    rows. Spark can't tell that such a table is small; without the hint it would
+    read all revenue again for each partition of the weights."""
+    return capitation.crossJoin(F.broadcast(weights.select("target_account", "weight")))
 
 
 def capitation_shares(capitation: DataFrame, weights: DataFrame, weight_at_most_one: bool = False) -> DataFrame:

@@ -34,6 +34,18 @@ def test_report_plan(spark, folder):
     assert tree.count("Exchange") - tree.count("BroadcastExchange") == 1
 
 
+def test_weights_are_broadcast_however_large_revenue_is(spark, folder):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "16k")  # less than the revenue of this folder
+    try:
+        plan = _plan(ledger.revenue_ledger(spark, folder))
+    finally:
+        spark.conf.set(limit, before)
+    assert "CartesianProduct" not in plan
+    assert "BroadcastNestedLoopJoin Cross BuildRight" in plan
+
+
 def test_planning_the_cost_ledger_only_reads_schemas(spark, folder):
     sc = spark.sparkContext
     sc.setJobGroup("planning", "cost ledger")
