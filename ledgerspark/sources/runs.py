financial_report_restart: open only the files of the current report

Symptom: Reading a published report back also read the rows of earlier runs that it had replaced, so each new run made every later read dearer.
Evidence: The run that owns each period was found by a join, which filters rows only after the scan. On 3.3 million revenue rows, 14.4 million stored rows were read to return 6.9 million; the profiler counted 61.9 million rows read and 895 CPU seconds a GB in all.
Fix: The owner of each period, one entry for each month, becomes a filter on the folders, so the scan skips replaced files and those of stopped runs. The join is gone.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1417 -> 1080 s, shuffle 4.87 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 2.60 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 6016 -> 4433 s, shuffle 29.22 -> 35.70 GB, spill 0.00 -> 0.00 GB, read 55.98 -> 15.56 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1319 -> 1053 s, shuffle 4.57 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 2.54 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -99,7 +99,9 @@ class RunTables:
         """For each period the rows of the last run that replaced it.
 
         ``columns`` are named with their types, as a table without rows has no files."""
-        newest = self.finished().groupBy(F.col("period").alias("replaced")).agg(F.max("run").alias("newest"))
-        rows = self._rows(table, columns)
-        same = (F.col("run") == F.col("newest")) & F.col("in_period").eqNullSafe(F.col("replaced"))
-        return rows.join(newest, same, "left_semi").drop("run", "in_period")
+        newest = self.finished().groupBy("period").agg(F.max("run").alias("run")).collect()  # one row for each month
+        # As plain values, runs and periods reach the scan, which opens no replaced or unfinished files.
+        shown = F.lit(False)
+        for run in sorted({r.run for r in newest}):
+            shown |= (F.col("run") == run) & in_periods("in_period", {r.period for r in newest if r.run == run})
+        return self._rows(table, columns).where(shown).drop("run", "in_period")

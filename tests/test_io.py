@@ -193,6 +193,18 @@ def test_readers_take_the_last_finished_run_of_each_period(spark, tmp_path):
     assert {r.x for r in store.newest_periods("rows", schema).collect()} == {5, 6}
 
 
+def test_replaced_files_are_not_opened(spark, tmp_path):
+    store, schema = RunTables(spark, str(tmp_path)), "x long, period string"
+    for run, rows in (("1", [(1, "a"), (2, "b"), (3, None)]), ("2", [(4, "a"), (5, None)]), ("3", [(6, "b")])):
+        written = store.write_by_period(run, "rows", spark.createDataFrame(rows, schema))
+        if run != "3":  # the last run stopped before its end
+            store.finish(run, written)
+    for path in ("run=1/in_period=a", "run=1/in_period=__HIVE_DEFAULT_PARTITION__", "run=3/in_period=b"):
+        for file in (tmp_path / "rows" / path).glob("part-*"):
+            file.write_text("unreadable, made up for this test")
+    assert sorted(r.x for r in store.newest_periods("rows", schema).collect()) == [2, 4, 5]
+
+
 def test_runs_at_the_same_time_lose_nothing(spark, tmp_path):
     one, other = RunTables(spark, str(tmp_path)), RunTables(spark, str(tmp_path))
     one.write("1", "loads", spark.range(3))
