financial_report_restart: read revenue once for exceptions and load mark

Symptom: Publishing a report read all revenue three more times after its lines were written: twice for the list of unclassified accounts and once for the newest load time.
Evidence: On 3.3 million revenue rows the profiler counted 54.4 million rows read and 839 CPU seconds a GB.
Fix: One pass gives the newest load of each account, and the list and the load time follow from that small table, as in a refresh.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1417 -> 1080 s, shuffle 4.87 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 2.60 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 6016 -> 4433 s, shuffle 29.22 -> 35.70 GB, spill 0.00 -> 0.00 GB, read 55.98 -> 15.56 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 1319 -> 1053 s, shuffle 4.57 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 2.54 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -42,25 +42,27 @@ def build_report(tables: Tables, revenue_rows: DataFrame | None = None, cost_row
     return financial_report(costs, revenues), exceptions
 
 
-def loads_by_account(rows: DataFrame) -> DataFrame:
-    """How many of the revenue ``rows`` each month key and account has, and when
-    the last of them was loaded.
+def summed_loads(rows: DataFrame, *by: str) -> DataFrame:
+    """How many revenue ``rows`` there are for each account or each month key and
+    account, as ``by`` says, and when the last of them was loaded.
 
     Months and accounts are few, so this is a small table however many rows
     there are, and the questions a run has about its new rows need no other.
     """
-    return rows.groupBy("period_id", "account").agg(F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("newest"))
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.max("loaded_at").alias("newest"))
 
 
-def _write_exceptions(out: RunTables, run: str, new_revenue: DataFrame, tables: Tables,
+def _write_exceptions(out: RunTables, run: str, loads: DataFrame, tables: Tables,
                       rules: RevenueRules, extend: bool) -> None:
-    """Store the distinct accounts of ``new_revenue``, with ``extend`` also those
+    """Store the distinct accounts of ``loads``, with ``extend`` also those
     of the run before, and the exception list that follows from them.
 
     The chart of accounts is looked up anew each time, so a changed one counts
     for old revenue too, though none of it is read again.
     """
-    seen = revenue.allocate_by_weights(new_revenue, rules).select("account")
+    # The list names accounts only, whatever their months and amounts.
+    accounts = loads.withColumns({c: F.lit(None).cast("long") for c in ("period_id", "carried", "amount")})
+    seen = revenue.allocate_by_weights(accounts, rules).select("account")
     if extend:
         seen = seen.unionByName(out.newest_rows("accounts_seen"))
     out.write(run, "accounts_seen", seen.distinct())
@@ -82,8 +84,10 @@ def publish_financial_report(tables: Tables, root: str, loaded_before: dt.dateti
         rev = rev.filter(F.col("loaded_at") < F.lit(loaded_before))
     report, _ = build_report(tables, rev, None, cost_rules, revenue_rules)
     periods = out.write_by_period(run, "report", report)
-    _write_exceptions(out, run, rev, tables, revenue_rules, extend=False)
-    out.finish(run, periods | out.periods() | {None}, as_utc(rev.agg(F.max("loaded_at")).first()[0]))
+    use_shared_checkpoint_dir(tables.spark)
+    loads = summed_loads(rev, "account").checkpoint()  # the exception list and the mark follow from it
+    _write_exceptions(out, run, loads, tables, revenue_rules, extend=False)
+    out.finish(run, periods | out.periods() | {None}, as_utc(loads.agg(F.max("newest")).first()[0]))
     return out
 
 
@@ -136,7 +140,7 @@ def refresh_report_periods(tables: Tables, root: str,
     rev = tables.revenue
     new_rows = rev if mark is None else rev.filter(F.col("loaded_at") > F.lit(mark))
     use_shared_checkpoint_dir(tables.spark)
-    loads = loads_by_account(new_rows).checkpoint()  # the new rows are read once for the steps that ask about them
+    loads = summed_loads(new_rows, "period_id", "account").checkpoint()  # all that the steps below ask about them
     count, newest = loads.agg(sum_or_zero("lines"), F.max("newest")).first()
     if not count:
         return 0
@@ -158,8 +162,6 @@ def refresh_report_periods(tables: Tables, root: str,
     costs = tables.cost_matrix.where(in_periods("period", touched))
     report, _ = build_report(tables, rows, costs, cost_rules, revenue_rules)
     out.write_by_period(run, "report", report.where(in_periods("period", touched)))
-    # The list names accounts only, whatever their amounts.
-    no_amounts = loads.withColumns({c: F.lit(None).cast("long") for c in ("carried", "amount")})
-    _write_exceptions(out, run, no_amounts, tables, revenue_rules, extend=mark is not None)
+    _write_exceptions(out, run, loads, tables, revenue_rules, extend=mark is not None)
     out.finish(run, touched, new_mark)
     return count

@@ -344,16 +344,19 @@ def test_refresh_equals_a_full_report_whatever_the_keys(spark, tmp_path, new):
     assert spark_rows(out.newest_rows("exceptions")) == spark_rows(exceptions)
 
 
-def test_refresh_reads_new_revenue_once(spark, small, tmp_path, monkeypatch):
+def test_reports_read_revenue_once_for_their_lines_and_once_for_the_rest(spark, small, tmp_path, monkeypatch):
     tables, written = Tables(spark, small), {}
-    report_plan.publish_financial_report(tables, str(tmp_path), loaded_before=dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc))
     for name in ("write", "write_by_period"):
         def recorded(self, run, table, rows, write=getattr(RunTables, name)):
             written[table] = rows._jdf.queryExecution().optimizedPlan().toString()
             return write(self, run, table, rows)
 
         monkeypatch.setattr(RunTables, name, recorded)
-    assert report_plan.refresh_report_periods(tables, str(tmp_path))
-    # The report has one branch for capitation and one for other accounts.
-    assert written["report"].count("Relation [line_id") == 2
-    assert "Relation [line_id" not in written["accounts_seen"]
+    cutoff = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    for step in (lambda: report_plan.publish_financial_report(tables, str(tmp_path), loaded_before=cutoff),
+                 lambda: report_plan.refresh_report_periods(tables, str(tmp_path))):
+        written.clear()
+        assert step()
+        # The lines have one branch for capitation and one for other accounts.
+        assert written["report"].count("Relation [line_id") == 2
+        assert "Relation [line_id" not in written["accounts_seen"]
